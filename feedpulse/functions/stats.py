@@ -103,17 +103,24 @@ def mann_whitney_from_sums(sums: DataFrame) -> DataFrame:
                 .withColumn("p_value", F.least(F.lit(1.0), erfc(F.col("z") / math.sqrt(2.0)))))
 
 
-def kolmogorov_p(lam: Column, terms: int = 100) -> Column:
-    """Asymptotic Kolmogorov tail 2 * sum (-1)^(k-1) exp(-2 k^2 lam^2), clamped to [0, 1].
+def kolmogorov_p(lam: Column) -> Column:
+    """Kolmogorov tail P(K > lam) = 2 * sum_k (-1)^(k-1) exp(-2 k^2 lam^2), clamped to [0, 1].
 
-    For lam below 0.1 the tail is 1 to double precision while the series has
-    not converged, so 1 is returned directly.
+    The alternating series converges slowly for small lam, so below 1.18 the
+    equivalent Jacobi-theta form 1 - sqrt(2 pi) / lam * sum_k exp(-(2k-1)^2 pi^2 / (8 lam^2))
+    is summed instead; either needs at most ten terms for double precision.
     """
-    series = F.lit(0.0)
-    for k in range(1, terms + 1):
-        series = series + (1.0 if k % 2 else -1.0) * F.exp(-2.0 * k * k * lam * lam)
-    p = F.least(F.greatest(2.0 * series, F.lit(0.0)), F.lit(1.0))
-    return F.when(lam.isNull(), None).when(lam < 0.1, F.lit(1.0)).otherwise(p)
+    tail = F.lit(0.0)
+    for k in range(1, 11):
+        tail = tail + (1.0 if k % 2 else -1.0) * F.exp(-2.0 * k * k * lam * lam)
+    tail = 2.0 * tail
+    safe = F.when(lam > 0, lam).otherwise(F.lit(1.0))
+    theta = F.lit(0.0)
+    for k in range(1, 6):
+        theta = theta + F.exp(-((2 * k - 1) ** 2) * math.pi ** 2 / (8.0 * safe * safe))
+    head = 1.0 - math.sqrt(2 * math.pi) / safe * theta
+    p = F.when(lam <= 0, F.lit(1.0)).when(lam < 1.18, head).otherwise(tail)
+    return F.when(lam.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def ks_uniform(df: DataFrame, value: str, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
