@@ -18,93 +18,101 @@ final one. The heaviest accounts collapse in map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, as_text, time_in_days
+from feedpulse.functions.columns import as_text, time_in_days, utc_date
 from feedpulse.operators.metrics import is_like, is_view
 from feedpulse.schemas import CUBE_COUNTERS, PROFILE
 
 DIMENSIONS = ("gender", "age", "os")
 
 
-def _on_day(df: DataFrame, day) -> DataFrame:
-    return df.where(time_in_days("time", day, day))
+def _in_days(df: DataFrame, start, end) -> DataFrame:
+    """Rows of the inclusive UTC date range, with their ``event_date``."""
+    return df.where(time_in_days("time", start, end)).withColumn("event_date", utc_date("time"))
 
 
-def _dated(df: DataFrame, day, cols) -> DataFrame:
-    return df.select("user_id", F.lit(as_date(day)).alias("event_date"), *cols)
+def user_feed_daily(feed: DataFrame, day, end=None) -> DataFrame:
+    """Views and likes per (user, date, profile); a NULL attribute is its own group."""
+    return (_in_days(feed, day, end or day)
+            .groupBy("user_id", "event_date", *PROFILE)
+            .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")))
 
 
-def user_feed_daily(feed: DataFrame, day) -> DataFrame:
-    """Views and likes per (user, profile) on ``day``; a NULL attribute is its own group."""
-    agg = _on_day(feed, day).groupBy("user_id", *PROFILE).agg(
-        F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
-    return _dated(agg, day, [*PROFILE, "views", "likes"])
+def user_messages_sent(messages: DataFrame, day, end=None) -> DataFrame:
+    """Messages sent (non-NULL receiver) and distinct receivers per (sender, date, profile)."""
+    return (_in_days(messages, day, end or day)
+            .groupBy("user_id", "event_date", *PROFILE)
+            .agg(F.count("receiver_id").alias("messages_sent"),
+                 F.count_distinct("receiver_id").alias("users_sent")))
 
 
-def user_messages_sent(messages: DataFrame, day) -> DataFrame:
-    """Messages sent (non-NULL receiver) and distinct receivers per (sender, profile) on ``day``."""
-    agg = _on_day(messages, day).groupBy("user_id", *PROFILE).agg(
-        F.count("receiver_id").alias("messages_sent"),
-        F.count_distinct("receiver_id").alias("users_sent"))
-    return _dated(agg, day, [*PROFILE, "messages_sent", "users_sent"])
+def user_messages_received(messages: DataFrame, day, end=None) -> DataFrame:
+    """Messages received and distinct senders per (receiver, date); a message to oneself counts."""
+    return (_in_days(messages, day, end or day).where(F.col("receiver_id").isNotNull())
+            .groupBy(F.col("receiver_id").alias("user_id"), "event_date")
+            .agg(F.count("*").alias("messages_received"),
+                 F.count_distinct("user_id").alias("users_received")))
 
 
-def user_messages_received(messages: DataFrame, day) -> DataFrame:
-    """Messages received and distinct senders per receiver on ``day``; a message to oneself counts."""
-    agg = (_on_day(messages, day).where(F.col("receiver_id").isNotNull())
-           .groupBy(F.col("receiver_id").alias("user_id"))
-           .agg(F.count("*").alias("messages_received"),
-                F.count_distinct("user_id").alias("users_received")))
-    return _dated(agg, day, ["messages_received", "users_received"])
-
-
-def _sent_per_user(messages_day: DataFrame, with_profile: bool) -> DataFrame:
-    extra = [_latest_profile()] if with_profile else []
-    return messages_day.groupBy("user_id").agg(
-        F.count("receiver_id").alias("messages_sent"),
-        F.count_distinct("receiver_id").alias("users_sent"), *extra)
+def _profile_rows(df: DataFrame, start, end, counters=()) -> DataFrame:
+    """Per (user, date, gender, age, os): the latest event time of that profile, plus ``counters``.
 
+    Only fixed-width aggregation buffers, so Spark keeps hash aggregation
+    with map-side combining on the raw rows.
+    """
+    return (_in_days(df, start, end).groupBy("user_id", "event_date", *PROFILE)
+            .agg(F.max(F.unix_micros("time")).alias("last_micros"), *counters))
 
-def user_message_daily(messages: DataFrame, day) -> DataFrame:
-    """Sent and received counters side by side per user on ``day``; a missing side is 0."""
-    rows = _on_day(messages, day)
-    sent = _sent_per_user(rows, with_profile=False)
-    received = user_messages_received(messages, day).drop("event_date")
-    both = sent.join(received, "user_id", "full")
-    return _dated(both, day, [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
-                              ("messages_sent", "users_sent", "messages_received", "users_received")])
 
+def _sent_per_user(messages: DataFrame, start, end) -> DataFrame:
+    return (_in_days(messages, start, end).groupBy("user_id", "event_date")
+            .agg(F.count("receiver_id").alias("messages_sent"),
+                 F.count_distinct("receiver_id").alias("users_sent")))
 
-def _latest_profile() -> Column:
-    """The (gender, age, os) of the user's latest row; on a tie the smallest profile, NULLs first.
 
-    ``min`` over a struct led by the negated event time picks the latest row,
-    and struct ordering puts NULL fields first.
-    """
-    key = F.struct((-F.unix_micros("time")).alias("neg_time"), *PROFILE)
-    return F.min(key).alias("profile")
+def user_message_daily(messages: DataFrame, day, end=None) -> DataFrame:
+    """Sent and received counters side by side per (user, date); a missing side is 0."""
+    end = end or day
+    sent = _sent_per_user(messages, day, end)
+    both = sent.join(user_messages_received(messages, day, end), ["user_id", "event_date"], "full")
+    return both.select("user_id", "event_date", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+                       ("messages_sent", "users_sent", "messages_received", "users_received")])
 
 
-def user_activity_daily(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
-    """One row per user active on ``day`` (feed row, sent or received message).
+def user_activity_daily(feed: DataFrame, messages: DataFrame, day, end=None) -> DataFrame:
+    """One row per (user, date) with a feed row, a sent or a received message.
 
     gender, age and os come from the user's latest own row of the day (feed,
     or message as sender); users who only received messages get NULLs.
+
+    The parts (feed profiles, message profiles, sent and received counters)
+    are each aggregated with map-side combining, then stacked and folded by
+    one aggregation on (user_id, event_date): a single shuffle of per-user
+    rows instead of a chain of outer joins that would each shuffle again.
     """
-    feed_users = _on_day(feed, day).groupBy("user_id").agg(
-        F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
-        _latest_profile().alias("feed_profile"))
-    msg_rows = _on_day(messages, day)
-    sent = _sent_per_user(msg_rows, with_profile=True).withColumnRenamed("profile", "msg_profile")
-    received = user_messages_received(messages, day).drop("event_date")
-    users = feed_users.join(sent, "user_id", "full").join(received, "user_id", "full")
-    profile = F.least(F.col("feed_profile"), F.col("msg_profile"))
-    counters = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in CUBE_COUNTERS]
-    return users.select("user_id", F.lit(as_date(day)).alias("event_date"),
-                        profile["gender"].alias("gender"), profile["age"].alias("age"),
-                        profile["os"].alias("os"), *counters)
+    end = end or day
+    keys = ["user_id", "event_date"]
+    parts = ["views", "likes", "messages_sent", "users_sent", "messages_received", "users_received"]
+
+    def stacked(df: DataFrame, present: list[str], with_profile: bool) -> DataFrame:
+        profile = (F.struct((-F.col("last_micros")).alias("neg_time"), *PROFILE) if with_profile
+                   else F.lit(None).cast("struct<neg_time:bigint,gender:int,age:int,os:string>"))
+        return df.select(*keys, *[F.col(c) if c in present else F.lit(None).cast("long").alias(c) for c in parts],
+                         profile.alias("profile"))
+
+    feed_profiles = _profile_rows(feed, day, end, [F.count_if(is_view()).alias("views"),
+                                                   F.count_if(is_like()).alias("likes")])
+    rows = (stacked(feed_profiles, ["views", "likes"], True)
+            .unionByName(stacked(_profile_rows(messages, day, end), [], True))
+            .unionByName(stacked(_sent_per_user(messages, day, end), ["messages_sent", "users_sent"], False))
+            .unionByName(stacked(user_messages_received(messages, day, end),
+                                 ["messages_received", "users_received"], False)))
+    users = rows.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in parts],
+                                    F.min("profile").alias("profile"))
+    return users.select(*keys, F.col("profile.gender").alias("gender"), F.col("profile.age").alias("age"),
+                        F.col("profile.os").alias("os"), *CUBE_COUNTERS)
 
 
 def _roll_up(per_user: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
@@ -140,30 +148,30 @@ def dimension_slice(per_user: DataFrame, dimension: str) -> DataFrame:
     return agg.select("event_date", F.lit(dimension).alias("dimension"), "dimension_value", *CUBE_COUNTERS)
 
 
-def daily_cube(feed: DataFrame, messages: DataFrame, day, mode: str = "complete") -> DataFrame:
-    """The day's cube: counters per gender, age and OS value in one long table, no grand total."""
+def daily_cube(feed: DataFrame, messages: DataFrame, day, mode: str = "complete", end=None) -> DataFrame:
+    """The cube of ``day`` (or of every date up to ``end``): counters per gender, age and OS value."""
     if mode == "complete":
-        return _roll_up(user_activity_daily(feed, messages, day))
+        return _roll_up(user_activity_daily(feed, messages, day, end))
     if mode == "reference":
-        return _roll_up(reference_user_rows(feed, messages, day))
+        return _roll_up(reference_user_rows(feed, messages, day, end))
     raise ValueError("mode must be 'complete' or 'reference'")
 
 
-def reference_user_rows(feed: DataFrame, messages: DataFrame, day) -> DataFrame:
+def reference_user_rows(feed: DataFrame, messages: DataFrame, day, end=None) -> DataFrame:
     """Per-user rows as the original job built them (see the module notes).
 
     Sent rows per (sender, profile) meet received rows per (receiver, sender's
     profile) on user id alone; unmatched senders keep zeros. Only rows equal to
     a feed row on (user, gender, age, os) survive, NULLs never matching.
     """
-    sent = user_messages_sent(messages, day).drop("event_date")
-    received = (_on_day(messages, day).where(F.col("receiver_id").isNotNull())
-                .groupBy(F.col("receiver_id").alias("rid"), *[F.col(c).alias(f"r_{c}") for c in PROFILE])
+    end = end or day
+    sent = user_messages_sent(messages, day, end)
+    received = (_in_days(messages, day, end).where(F.col("receiver_id").isNotNull())
+                .groupBy(F.col("receiver_id").alias("user_id"), "event_date", *[F.col(c).alias(f"r_{c}") for c in PROFILE])
                 .agg(F.count("*").alias("messages_received"),
                      F.count_distinct("user_id").alias("users_received"))
                 .drop(*[f"r_{c}" for c in PROFILE]))
-    matched = sent.join(received, sent["user_id"] == received["rid"], "left").drop("rid")
-    viewed = user_feed_daily(feed, day)
-    rows = viewed.join(matched, ["user_id", *PROFILE], "inner")
+    matched = sent.join(received, ["user_id", "event_date"], "left")
+    rows = user_feed_daily(feed, day, end).join(matched, ["user_id", "event_date", *PROFILE], "inner")
     counters = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in CUBE_COUNTERS]
     return rows.select("user_id", "event_date", *PROFILE, *counters)

@@ -51,3 +51,16 @@ def daily_cube_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day's cube as the original job computes it."""
     return etl.daily_cube(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), DAY,
                           mode="reference")
+
+
+def cube_tsv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day's cube written as tab-separated text with a header, read back as text.
+
+    The files go to a fresh folder of this run under the session's checkpoint root.
+    """
+    from feedpulse.session import new_run_dir
+    from feedpulse.sources import cube_table
+
+    folder = f"{new_run_dir(spark, 'cube_tsv_export')}/tsv"
+    cube_table.export_tsv(daily_cube(spark, tables_dir), folder)
+    return cube_table.read_tsv(spark, folder)
