@@ -45,3 +45,9 @@ class FileSystem:
     @staticmethod
     def fresh_name() -> str:
         return uuid.uuid4().hex
+
+    def list_names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        if not self._fs.exists(path):
+            return []
+        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(path))

@@ -1,0 +1,48 @@
+"""An exactly-once folder sink for ``foreachBatch``.
+
+Each micro-batch writes its rows to a fresh attempt folder
+``<root>/<part>/batch_id=<n>/attempt=<id>`` and then records the attempt in
+``<root>/_commits/<n>``. A batch replayed after a failure finds its commit
+and writes nothing; readers only see committed attempts. Nothing is ever
+deleted or overwritten.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedpulse.sources.hadoop_fs import FileSystem
+
+
+class CommittedFolders:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fs = FileSystem(spark, self.root)
+
+    def committed(self, batch_id: int) -> bool:
+        return self.fs.exists(f"_commits/{batch_id}")
+
+    def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
+        """Write each part of one batch and commit them together."""
+        if self.committed(batch_id):
+            return
+        attempt = self.fs.fresh_name()
+        for name, df in parts.items():
+            df.write.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
+        self.fs.write_text(f"_commits/{batch_id}", attempt)
+
+    def commits(self) -> DataFrame:
+        rows = [(int(n), self.fs.read_text(f"_commits/{n}").strip()) for n in self.fs.list_names("_commits")
+                if n.isdigit()]
+        return self.spark.createDataFrame(rows, "batch_id long, attempt string")
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """Committed rows of one part, with their batch_id; empty before the first commit."""
+        if not self.fs.exists(name):
+            return self.spark.createDataFrame([], f"{schema}, batch_id long")
+        data = (self.spark.read.schema(f"{schema}, batch_id long, attempt string")
+                .option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}"))
+        # One commit marker per batch: a small table, broadcast to filter the attempts.
+        return data.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi").drop("attempt")
