@@ -28,32 +28,44 @@ def load_daily_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, d
 
 
 def backfill_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, first, last, location: str,
-                  state_dir: str, table: str = "activity_cube") -> DataFrame:
+                  state_dir: str, table: str = "activity_cube", max_days: int | None = None) -> DataFrame:
     """Rebuild the cube for every date in ``[first, last]``, one partition per date.
 
     All dates are rolled up in one distributed job and staged as Parquet
     under ``state_dir``; each date's partition is then replaced from its
     staged rows and marked done. Started again with the same ``state_dir``
     after a stop, the run reuses the finished staging and skips dates already
-    marked, and since each replacement is idempotent, the table ends as after
-    one uninterrupted run. Dates without events end with no rows.
+    marked; each replacement is idempotent, so the table ends as after one
+    uninterrupted run. Dates without events end with no rows. ``max_days``
+    bounds the dates replaced by one call (the rest wait for the next call).
+    A state folder belongs to one range; reusing it for another is an error.
     """
+    first, last = as_date(first), as_date(last)
     fs = FileSystem(spark, state_dir)
+    span = f"{first.isoformat()}..{last.isoformat()}"
+    if fs.exists("range"):
+        if fs.read_text("range").strip() != span:
+            raise ValueError(f"state {state_dir} belongs to the backfill {fs.read_text('range').strip()}")
+    else:
+        fs.write_text("range", span)
     cube_table.ensure_cube_table(spark, location, table)
-    staged = fs.read_text("staging") if fs.exists("staging.done") else None
+    staged = fs.read_text("staging").strip() if fs.exists("staging.done") else None
     if staged is None:
         staged = f"{state_dir.rstrip('/')}/staging-{fs.fresh_name()}"
-        cube = etl.daily_cube(feed, messages, first, end=last)
-        cube.write.partitionBy("event_date").parquet(staged)
+        etl.daily_cube(feed, messages, first, end=last).write.partitionBy("event_date").parquet(staged)
         fs.write_text("staging", staged)
         fs.write_text("staging.done", "")
     rows = spark.read.schema("dimension string, dimension_value string, views long, likes long, "
                              "messages_received long, messages_sent long, users_received long, "
                              "users_sent long, event_date date").parquet(staged)
+    replaced = 0
     for day in cube_table.dates_between(first, last):
         marker = f"done/{day.isoformat()}"
         if fs.exists(marker):
             continue
+        if max_days is not None and replaced >= max_days:
+            break
         cube_table.replace_day(spark, table, day, rows.where(F.col("event_date") == F.lit(day)).drop("event_date"))
         fs.write_text(marker, "")
+        replaced += 1
     return cube_table.read_cube_table(spark, table)
