@@ -36,7 +36,7 @@ def erfc(x: Column) -> Column:
 def student_t_two_sided_p(t: Column, df: Column) -> Column:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     p = regularized_beta(df / (df + t * t), df / 2.0, F.lit(0.5))
-    return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
+    return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def welch_from_moments(df: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def mann_whitney_from_sums(sums: DataFrame) -> DataFrame:
     sigma = F.when(sigma2 > 0, F.sqrt(sigma2))
     z = (F.abs(F.col("u") - na * nb / 2.0) - 0.5) / sigma
     return (sums.withColumn("sigma", sigma).withColumn("z", z)
-                .withColumn("p_value", F.least(F.lit(1.0), erfc(F.col("z") / math.sqrt(2.0)))))
+                .withColumn("p_value", F.when(F.col("z").isNotNull(),
+                                              F.least(F.lit(1.0), erfc(F.col("z") / math.sqrt(2.0))))))
 
 
 def kolmogorov_p(lam: Column) -> Column:

@@ -86,12 +86,13 @@ def test_prefix_sums_brute_force(spark):
     rng = random.Random(3)
     rows = [(g, float(v), rng.randint(1, 5)) for g in ("x", "y") for v in rng.sample(range(10_000), 400)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
-    got = {(r["g"], r["v"]): r["w_below"] for r in prefix_sums(df, "v", ["g"], ["w"], ranges=16).collect()}
-    for g in ("x", "y"):
-        acc = 0
-        for _, v, w in sorted(r for r in rows if r[0] == g):
-            assert got[(g, v)] == acc
-            acc += w
+    for ranges in (None, 1, 16):
+        got = {(r["g"], r["v"]): r["w_below"] for r in prefix_sums(df, "v", ["g"], ["w"], ranges=ranges).collect()}
+        for g in ("x", "y"):
+            acc = 0
+            for _, v, w in sorted(r for r in rows if r[0] == g):
+                assert got[(g, v)] == acc
+                acc += w
 
 
 def test_dense_index_is_a_permutation(spark):
