@@ -59,9 +59,11 @@ def cohort_retention(feed: DataFrame, as_of, days: int = 30, digits: int = 3) ->
     """
     cells = cohort_activity(feed, as_of, days).groupBy("source", "start_date", "date").agg(
         F.count("*").alias("active_users"))
-    sizes = cells.where(F.col("date") == F.col("start_date")).select(
-        "source", "start_date", F.col("active_users").alias("cohort_size"))
-    joined = cells.join(F.broadcast(sizes), ["source", "start_date"], "inner")
+    # A cohort's size is its day-0 cell; the cell table has one row per
+    # (source, cohort, date), so this window is small.
+    cohort = Window.partitionBy("source", "start_date")
+    joined = cells.withColumn("cohort_size", F.max(F.when(F.col("date") == F.col("start_date"),
+                                                          F.col("active_users"))).over(cohort))
     rate = round_half_even(ratio("active_users", "cohort_size"), digits)
     return joined.select("source", "start_date", "date", "active_users", "cohort_size",
                          rate.alias("retention_rate"), (1.0 - rate).alias("churn_rate"))

@@ -33,6 +33,13 @@ def _ab_users(spark, tables_dir, groups=(CONTROL, TREATMENT)) -> DataFrame:
     return ex.user_ctr(plans.feed(spark, tables_dir), AB_START, AB_END, groups)
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """A table that feeds several tests, written once to the checkpoint folder."""
+    from feedpulse.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def user_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and user, likes, views and CTR in the A/B week."""
     return _ab_users(spark, tables_dir)
@@ -62,7 +69,7 @@ def smoothed_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def smoothed_ctr_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Welch and Mann-Whitney tests of smoothed CTR over all user rows."""
-    return ex.two_tests(smoothed_ctr(spark, tables_dir), "smoothed_ctr", CONTROL, TREATMENT)
+    return ex.two_tests(_shared(smoothed_ctr(spark, tables_dir)), "smoothed_ctr", CONTROL, TREATMENT)
 
 
 def poisson_bootstrap_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +89,7 @@ def bucket_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bucket_ctr_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mann-Whitney and Welch tests of bucket CTRs."""
-    buckets = bucket_ctr(spark, tables_dir)
+    buckets = _shared(bucket_ctr(spark, tables_dir))
     return ex.two_tests(buckets, "bucket_ctr", CONTROL, TREATMENT, order=("mann_whitney", "welch"))
 
 
@@ -98,7 +105,7 @@ def linearized_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linearization_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether linearized likes test more sensitively than CTR, per pair."""
-    users = _ab_users(spark, tables_dir, groups=(0, 1, 2, 3))
+    users = _shared(_ab_users(spark, tables_dir, groups=(0, 1, 2, 3)))
     out = None
     for control, treatment in PAIRS:
         part = ex.linearization_sensitivity(users, control, treatment, digits=2)
@@ -113,7 +120,7 @@ def ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ab_ctr_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct and smoothed Welch and Mann-Whitney tests of CTR in one table."""
-    users = ex.smoothed_ctr(_ab_users(spark, tables_dir), ALPHA).where(F.col("ctr").isNotNull())
+    users = _shared(ex.smoothed_ctr(_ab_users(spark, tables_dir), ALPHA).where(F.col("ctr").isNotNull()))
     rows = (ex.welch_rows(users, "ctr", CONTROL, TREATMENT, method="welch_ctr")
             .unionByName(ex.mann_whitney_rows(users, "ctr", CONTROL, TREATMENT, method="mann_whitney_ctr"))
             .unionByName(ex.welch_rows(users, "smoothed_ctr", CONTROL, TREATMENT, method="welch_smoothed"))
@@ -134,9 +141,7 @@ def aa_resample_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _aa_pvalues(spark, tables_dir) -> DataFrame:
     """The A/A p-values, checkpointed: they feed several summaries."""
-    from feedpulse.session import checkpoint_root
-    checkpoint_root(spark)
-    return aa_resample_tests(spark, tables_dir).checkpoint()
+    return _shared(aa_resample_tests(spark, tables_dir))
 
 
 def aa_pvalue_uniformity(spark: SparkSession, tables_dir: str) -> DataFrame:
