@@ -219,14 +219,15 @@ def false_positive_rate(pvalues: DataFrame, value: str = "p_value", alpha: float
         "tests", "positives", F.try_divide(F.col("positives") * 100.0, F.col("tests")).alias("false_positive_pct"))
 
 
-def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 50) -> DataFrame:
+def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 50, edges=None) -> DataFrame:
     """Counts per equal-width bin, with edges shared by all groups; the maximum lands in the last bin.
 
-    The two edges are a single global aggregate read before the bins are counted.
+    Without fixed ``edges`` the two edges are the data's minimum and maximum,
+    a single global aggregate read before the bins are counted.
     """
     v = F.col(value)
     vals = df.where(v.isNotNull())
-    lo, hi = vals.agg(F.min(v), F.max(v)).first()
+    lo, hi = edges if edges is not None else vals.agg(F.min(v), F.max(v)).first()
     if lo is None:
         schema = ", ".join([f"{c} {dict(df.dtypes)[c]}" for c in by] + ["bin int", "bin_low double", "bin_high double", "users long"])
         return df.sparkSession.createDataFrame([], schema)

@@ -45,3 +45,9 @@ def intraday_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audience_drop_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments ranked by their DAU loss on 2026-02-03 against the week before."""
     return audience.audience_drop_segments(plans.feed(spark, tables_dir), DROP_DAY)
+
+
+def approx_weekly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate weekly users of each service, merged from daily sketches."""
+    sketches = audience.daily_audience_sketches(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir))
+    return audience.approx_weekly_audience(sketches)

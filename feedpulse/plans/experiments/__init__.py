@@ -165,3 +165,9 @@ def aa_calibration_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     row = (fpr.select("*", key).join(size.select("*", key), "_k").join(ks.select("*", key), "_k"))
     return row.select(F.col("tests").alias("iterations"), "sample_size", "false_positive_pct", "ks_d", "ks_p",
                       (F.col("ks_p") >= 0.05).alias("uniform"))
+
+
+def aa_pvalue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A/A p-values in 20 bins over [0, 1]; flat bars mean a well-calibrated split."""
+    pv = _aa_pvalues(spark, tables_dir).select(F.lit("aa").alias("test"), "p_value")
+    return ex.histogram(pv, "p_value", ["test"], bins=20, edges=(0.0, 1.0)).drop("test")

@@ -69,8 +69,8 @@ def feed_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.feed_report(metrics.feed_kpi_day(plans.feed(spark, tables_dir), DAY))
 
 
-def feed_kpi_report_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven-day series drawn under the feed report."""
+def feed_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-day DAU, views, likes and CTR series drawn under the feed report."""
     return metrics.metric_series(feed_kpi_daily(spark, tables_dir), ["dau", "views", "likes", "ctr"])
 
 

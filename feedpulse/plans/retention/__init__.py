@@ -63,3 +63,8 @@ def retention_source_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = stats.mann_whitney_u(cells, "value", "source", "ads", "organic", by=["metric"])
     return test.select("metric", F.col("n_a").alias("n_ads"), F.col("n_b").alias("n_organic"),
                        F.col("u").alias("u_ads"), "z", "p_value")
+
+
+def second_day_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of new users of each source not seen on the day after their start, pooled over cohorts."""
+    return rt.second_day_churn(cohort_retention(spark, tables_dir), AS_OF)
