@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import stats
@@ -138,11 +138,13 @@ def linearized_likes(users: DataFrame, control: int, treatment: int, digits: int
     """
     pair = users.where(F.col("exp_group").isin(control, treatment))
     rnd = (lambda c: round_half_even(c, digits)) if digits is not None else (lambda c: c)
-    control_ctr = (pair.where(F.col("exp_group") == control)
-                   .agg(ratio(F.sum("likes"), F.sum("views")).alias("control_ctr"))
-                   .select(F.lit(control).alias("control"), rnd(F.col("control_ctr")).alias("control_ctr")))
-    tagged = pair.withColumn("control", F.lit(control))
-    joined = tagged.join(F.broadcast(control_ctr), "control", "left")
+    # Per group of the pair (two rows), the control's CTR, joined back by group.
+    totals = pair.groupBy("exp_group").agg(F.sum("likes").alias("l"), F.sum("views").alias("v"))
+    both = Window.partitionBy()
+    control_ctr = totals.select("exp_group", rnd(ratio(
+        F.max(F.when(F.col("exp_group") == control, F.col("l"))).over(both),
+        F.max(F.when(F.col("exp_group") == control, F.col("v"))).over(both))).alias("control_ctr"))
+    joined = pair.join(F.broadcast(control_ctr), "exp_group", "left").withColumn("control", F.lit(control))
     lin = rnd(F.col("likes") - F.col("control_ctr") * F.col("views"))
     return joined.select(
         "control", F.lit(treatment).alias("treatment"), "exp_group", "user_id", "likes", "views",
@@ -245,10 +247,10 @@ def linearization_sensitivity(users: DataFrame, control: int, treatment: int, di
     p_lin = stats.welch_test(lin, "linearized_likes", "exp_group", control, treatment)
     p_ctr = stats.welch_test(users.where(F.col("exp_group").isin(control, treatment)), "ctr", "exp_group",
                              control, treatment)
-    key = [F.lit(control).alias("control"), F.lit(treatment).alias("treatment")]
-    left = p_lin.select(*key, F.col("p_value").alias("p_linearized"))
-    right = p_ctr.select(*key, F.col("p_value").alias("p_ctr"))
-    out = left.join(right, ["control", "treatment"], "inner")
-    return out.select("control", "treatment", "p_linearized", "p_ctr",
+    both = (p_lin.select(F.lit("lin").alias("k"), "p_value")
+            .unionByName(p_ctr.select(F.lit("ctr").alias("k"), "p_value")))
+    out = both.agg(F.max(F.when(F.col("k") == "lin", F.col("p_value"))).alias("p_linearized"),
+                   F.max(F.when(F.col("k") == "ctr", F.col("p_value"))).alias("p_ctr"))
+    return out.select(F.lit(control).alias("control"), F.lit(treatment).alias("treatment"), "p_linearized", "p_ctr",
                       (F.col("p_linearized") < F.col("p_ctr")).alias("linearized_smaller"))
 

@@ -189,12 +189,15 @@ def app_report(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     msg_daily = messenger_daily_table(messages, previous, latest)
     metrics = ["views", "likes", "posts", "ctr", "messages_sent"]
     changes = (day_over_day_change(report_change_series(feed_daily, msg_daily))
-               .groupBy("date").pivot("metric", metrics).agg(F.first("change_pct")))
-    spine = feed.sparkSession.range(1).select(F.lit(latest).alias("date"))
-    row = (spine
-           .join(feed_daily.select("date", F.col("dau").alias("feed_users")), "date", "left")
-           .join(msg_daily.select("date", F.col("senders").alias("messenger_users")), "date", "left")
-           .join(changes, "date", "left"))
+               .where(F.col("date") == F.lit(latest)).select("metric", F.col("change_pct").alias("value")))
+    parts = (feed_daily.where(F.col("date") == F.lit(latest))
+             .select(F.lit("feed_users").alias("metric"), F.col("dau").cast("double").alias("value"))
+             .unionByName(msg_daily.where(F.col("date") == F.lit(latest))
+                          .select(F.lit("messenger_users").alias("metric"), F.col("senders").cast("double").alias("value")))
+             .unionByName(changes))
+    # One global aggregate over at most seven rows: the report row exists even on a day without events.
+    row = parts.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
+                      for m in ["feed_users", "messenger_users", *metrics]]).withColumn("date", F.lit(latest))
 
     def pct(c):
         return F.coalesce(F.format_string("%.2f%%", F.col(c)), F.lit("n/a"))

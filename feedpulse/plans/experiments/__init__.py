@@ -158,11 +158,18 @@ def aa_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aa_calibration_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A/A false-positive rate and p-value uniformity from one set of draws."""
     pv = _aa_pvalues(spark, tables_dir).where(F.col("p_value").isNotNull())
-    fpr = ex.false_positive_rate(pv).select("tests", "false_positive_pct")
-    ks = stats.ks_uniform(pv, "p_value").select(F.col("d").alias("ks_d"), F.col("p_value").alias("ks_p"))
-    size = pv.agg(F.max("sample_size").alias("sample_size"))
-    key = F.lit(1).alias("_k")
-    row = (fpr.select("*", key).join(size.select("*", key), "_k").join(ks.select("*", key), "_k"))
+    fpr = ex.false_positive_rate(pv)
+    ks = stats.ks_uniform(pv, "p_value")
+    size = pv.agg(F.max("sample_size").cast("double").alias("v"))
+    parts = (fpr.select(F.lit("tests").alias("k"), F.col("tests").cast("double").alias("v"))
+             .unionByName(fpr.select(F.lit("false_positive_pct").alias("k"), F.col("false_positive_pct").alias("v")))
+             .unionByName(size.select(F.lit("sample_size").alias("k"), "v"))
+             .unionByName(ks.select(F.lit("ks_d").alias("k"), F.col("d").alias("v")))
+             .unionByName(ks.select(F.lit("ks_p").alias("k"), F.col("p_value").alias("v"))))
+    row = parts.agg(*[F.max(F.when(F.col("k") == k, F.col("v"))).alias(k)
+                      for k in ["tests", "sample_size", "false_positive_pct", "ks_d", "ks_p"]])
+    row = (row.withColumn("tests", F.col("tests").cast("long"))
+              .withColumn("sample_size", F.col("sample_size").cast("long")))
     return row.select(F.col("tests").alias("iterations"), "sample_size", "false_positive_pct", "ks_d", "ks_p",
                       (F.col("ks_p") >= 0.05).alias("uniform"))
 
