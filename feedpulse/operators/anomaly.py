@@ -38,34 +38,60 @@ def _slot_columns(ts="ts"):
     return [F.col(ts), utc_date(ts).alias("date"), hhmm(ts).alias("hm")]
 
 
-def feed_slots(feed: DataFrame, lo, hi, minutes: int = 15) -> DataFrame:
-    """Per slot with rows in [lo, hi): ts, users (distinct), views, likes, ctr (4 places)."""
+def slot_spine(spark, lo, hi, minutes: int = 15) -> DataFrame:
+    """Every slot start in [lo, hi): at most 96 rows a day, whatever the event volume."""
+    step = minutes * 60_000_000
+    first = floor_to_slot(lo, minutes)
+    start = int(first.timestamp()) * 1_000_000
+    count = max(0, -(-int((as_instant(hi) - first).total_seconds() * 1_000_000) // step))
+    return spark.range(count).select(F.timestamp_micros(F.lit(start) + F.col("id") * step).alias("ts"))
+
+
+def _fill(slots: DataFrame, lo, hi, minutes: int, counters) -> DataFrame:
+    spine = slot_spine(slots.sparkSession, lo, hi, minutes)
+    return spine.join(slots, "ts", "left").select(
+        "ts", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counters])
+
+
+def feed_slots(feed: DataFrame, lo, hi, minutes: int = 15, fill_gaps: bool = False) -> DataFrame:
+    """Per slot with rows in [lo, hi): ts, users (distinct), views, likes, ctr (4 places).
+
+    Empty slots have no row, so a total outage raises no new alert; with
+    ``fill_gaps`` every slot of the window is present, empty ones with zeros
+    (and a NULL CTR).
+    """
     per_user = (feed.where(time_between("time", lo, hi))
                     .groupBy(slot_start("time", minutes).alias("ts"), "user_id")
                     .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")))
     agg = per_user.groupBy("ts").agg(F.count("*").alias("users"), F.sum("views").alias("views"),
                                      F.sum("likes").alias("likes"))
+    if fill_gaps:
+        agg = _fill(agg, lo, hi, minutes, ["users", "views", "likes"])
     return agg.select("ts", "users", "views", "likes", round_half_even(ratio("likes", "views"), 4).alias("ctr"))
 
 
-def messenger_slots(messages: DataFrame, lo, hi, minutes: int = 15) -> DataFrame:
-    """Per slot with rows in [lo, hi): ts, users_mes (distinct senders), sent_messages (non-NULL receiver)."""
+def messenger_slots(messages: DataFrame, lo, hi, minutes: int = 15, fill_gaps: bool = False) -> DataFrame:
+    """Per slot with rows in [lo, hi): ts, users_mes (distinct senders), sent_messages (non-NULL receiver).
+
+    ``fill_gaps`` adds the empty slots of the window with zeros.
+    """
     per_user = (messages.where(time_between("time", lo, hi))
                         .groupBy(slot_start("time", minutes).alias("ts"), "user_id")
                         .agg(F.count("receiver_id").alias("sent")))
-    return per_user.groupBy("ts").agg(F.count("*").alias("users_mes"), F.sum("sent").alias("sent_messages"))
+    agg = per_user.groupBy("ts").agg(F.count("*").alias("users_mes"), F.sum("sent").alias("sent_messages"))
+    return _fill(agg, lo, hi, minutes, list(MESSENGER_METRICS)) if fill_gaps else agg
 
 
-def feed_metrics_15m(feed: DataFrame, as_of) -> DataFrame:
+def feed_metrics_15m(feed: DataFrame, as_of, fill_gaps: bool = False) -> DataFrame:
     """Feed slots since the start of yesterday, the open slot excluded: ts, date, hm, users, views, likes, ctr."""
     lo, hi = alert_window(as_of)
-    return feed_slots(feed, lo, hi).select(*_slot_columns(), *FEED_METRICS)
+    return feed_slots(feed, lo, hi, fill_gaps=fill_gaps).select(*_slot_columns(), *FEED_METRICS)
 
 
-def messenger_metrics_15m(messages: DataFrame, as_of) -> DataFrame:
+def messenger_metrics_15m(messages: DataFrame, as_of, fill_gaps: bool = False) -> DataFrame:
     """Messenger slots over the same window: ts, date, hm, users_mes, sent_messages."""
     lo, hi = alert_window(as_of)
-    return messenger_slots(messages, lo, hi).select(*_slot_columns(), *MESSENGER_METRICS)
+    return messenger_slots(messages, lo, hi, fill_gaps=fill_gaps).select(*_slot_columns(), *MESSENGER_METRICS)
 
 
 def metric_long(feed_slots_df: DataFrame, messenger_slots_df: DataFrame) -> DataFrame:

@@ -122,3 +122,15 @@ def test_alert_bands_golden(spark):
     assert len(msg) == 1 and msg[0]["deviation_pct"] == pytest.approx(233.3)
     calm = series.withColumn("value", F.when(F.col("value") == 40, 15.0).otherwise(F.col("value")))
     assert anomaly.alert_messages(calm).count() == 0
+
+
+def test_fill_gaps_adds_empty_slots(spark):
+    day = dt.date(2026, 2, 10)
+    lo = dt.datetime(2026, 2, 10, 10, 0, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(2026, 2, 10, 11, 0, tzinfo=dt.timezone.utc)
+    feed = feed_rows(spark, [(1, "view", ts(day, 1), 0, 20, "iOS"), (2, "like", ts(day, 47), 0, 20, "iOS")])
+    sparse = anomaly.feed_slots(feed, lo, hi).orderBy("ts").collect()
+    full = anomaly.feed_slots(feed, lo, hi, fill_gaps=True).orderBy("ts").collect()
+    assert len(sparse) == 2 and len(full) == 4
+    assert [(r["users"], r["views"], r["likes"]) for r in full] == [(1, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1)]
+    assert full[1]["ctr"] is None
