@@ -55,18 +55,19 @@ def welch_from_moments(df: DataFrame) -> DataFrame:
               .withColumn("p_value", student_t_two_sided_p(F.col("t"), F.col("df"))))
 
 
-def welch_test(df: DataFrame, value: str, group: str, a, b, by: Sequence[str] = ()) -> DataFrame:
+def welch_test(df: DataFrame, value: str, group: str, a, b, by: Sequence[str] = (),
+               extra: Sequence[Column] = ()) -> DataFrame:
     """Two-sided unequal-variance t-test of ``value`` between groups ``a`` and ``b``.
 
-    One row per ``by`` key: n_a, n_b, mean_a, mean_b, var_a, var_b, t, df, p_value.
-    NULL values are left out.
+    One row per ``by`` key: n_a, n_b, mean_a, mean_b, var_a, var_b, t, df, p_value,
+    and any ``extra`` aggregates, computed in the same pass. NULL values are left out.
     """
     v, g = F.col(value), F.col(group)
     in_a, in_b = (g == F.lit(a)) & v.isNotNull(), (g == F.lit(b)) & v.isNotNull()
     moments = df.groupBy(*by).agg(
         F.count_if(in_a).alias("n_a"), F.count_if(in_b).alias("n_b"),
         F.avg(F.when(in_a, v)).alias("mean_a"), F.avg(F.when(in_b, v)).alias("mean_b"),
-        F.var_samp(F.when(in_a, v)).alias("var_a"), F.var_samp(F.when(in_b, v)).alias("var_b"))
+        F.var_samp(F.when(in_a, v)).alias("var_a"), F.var_samp(F.when(in_b, v)).alias("var_b"), *extra)
     return welch_from_moments(moments)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions import stats
 from feedpulse.functions.columns import (poisson1_weight, portable_hash, ratio, round_half_even,
-                                         time_in_days, unit_hash)
+                                         time_in_days, unit_hash, utc_date)
 from feedpulse.functions.ranks import dense_index
 from feedpulse.operators.metrics import is_like, is_view
 
@@ -38,6 +38,33 @@ def user_ctr(feed: DataFrame, start, end, groups: Sequence[int]) -> DataFrame:
     return agg.select("exp_group", "user_id", "likes", "views", ratio("likes", "views").alias("ctr"))
 
 
+def daily_user_ctr(feed: DataFrame, start, end, groups: Sequence[int]) -> DataFrame:
+    """Per (date, exp_group, user): likes, views and unrounded CTR on each day of an inclusive range."""
+    agg = (feed.where(time_in_days("time", start, end) & F.col("exp_group").isin(list(groups)))
+           .groupBy(utc_date("time").alias("date"), "exp_group", "user_id")
+           .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))
+    return agg.select("date", "exp_group", "user_id", "likes", "views", ratio("likes", "views").alias("ctr"))
+
+
+def daily_ctr_trend(daily_users: DataFrame, control: int, treatment: int) -> DataFrame:
+    """Per date: users with a CTR and global CTR of both groups, and Welch's test of user CTR.
+
+    Shows on which day of an experiment an effect appears and whether it
+    holds. The test and the global CTRs come from one aggregation per date.
+    """
+    g = F.col("exp_group")
+
+    def global_of(group, name):
+        on = g == F.lit(group)
+        return ratio(F.sum(F.when(on, F.col("likes"))), F.sum(F.when(on, F.col("views")))).alias(name)
+
+    w = stats.welch_test(daily_users, "ctr", "exp_group", treatment, control, by=["date"],
+                         extra=[global_of(control, "control_ctr"), global_of(treatment, "treatment_ctr")])
+    return w.select("date", F.col("n_b").alias("control_users"), F.col("n_a").alias("treatment_users"),
+                    "control_ctr", "treatment_ctr", (F.col("treatment_ctr") - F.col("control_ctr")).alias("ctr_diff"),
+                    "t", "df", "p_value")
+
+
 def global_ctr(users: DataFrame, group: str = "exp_group") -> DataFrame:
     """Per group: sum(likes) / sum(views), which differs from the mean of user CTRs."""
     return users.groupBy(group).agg(ratio(F.sum("likes"), F.sum("views")).alias("global_ctr"))
@@ -102,13 +129,18 @@ def poisson_bootstrap(users: DataFrame, replicates: int = 2000, seed: int = 0) -
                       ratio("wl", "wv").alias("ctr"))
 
 
-def bootstrap_difference(replicates: DataFrame, a, b, level: float = 0.95) -> DataFrame:
-    """Summary of ``ctr_b - ctr_a`` over replicates: count, mean, percentile interval, share > 0."""
+def bootstrap_differences(replicates: DataFrame, a, b) -> DataFrame:
+    """Per replicate where both groups have a CTR: ``diff = ctr_b - ctr_a``."""
     per_rep = replicates.groupBy("replicate").agg(
         F.max(F.when(F.col("exp_group") == a, F.col("ctr"))).alias("ctr_a"),
         F.max(F.when(F.col("exp_group") == b, F.col("ctr"))).alias("ctr_b"))
-    diffs = per_rep.where(F.col("ctr_a").isNotNull() & F.col("ctr_b").isNotNull()).select(
-        (F.col("ctr_b") - F.col("ctr_a")).alias("diff"))
+    return per_rep.where(F.col("ctr_a").isNotNull() & F.col("ctr_b").isNotNull()).select(
+        "replicate", (F.col("ctr_b") - F.col("ctr_a")).alias("diff"))
+
+
+def bootstrap_difference(replicates: DataFrame, a, b, level: float = 0.95) -> DataFrame:
+    """Summary of ``ctr_b - ctr_a`` over replicates: count, mean, percentile interval, share > 0."""
+    diffs = bootstrap_differences(replicates, a, b)
     tail = (1.0 - level) / 2.0
     return diffs.agg(
         F.count("*").alias("replicates"), F.avg("diff").alias("mean_diff"),

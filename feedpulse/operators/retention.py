@@ -89,14 +89,40 @@ def retention_matrix(retention: DataFrame, max_age: int = 7) -> DataFrame:
                        *[F.col(str(k)).cast("double").alias(f"day_{k}") for k in range(max_age + 1)])
 
 
+def pooled_by_age(cohorts: DataFrame, cells: DataFrame, keys, as_of) -> DataFrame:
+    """Retention by days since start, pooled over the cohorts of each ``keys`` group.
+
+    ``cohorts`` holds one row per cohort (``keys``, start_date, cohort_size),
+    ``cells`` the active users per (``keys``, start_date, date). A cohort
+    counts at age k while start_date + k is before ``as_of``'s date, so young
+    cohorts do not dilute the late ages. Both inputs have one row per cohort
+    or cohort day, so the age spine stays small at any event volume.
+    """
+    keys = list(keys)
+    end = as_date(as_of)
+    spine = (cohorts.where(F.col("start_date") < F.lit(end))
+                    .select(*keys, "start_date", "cohort_size",
+                            F.explode(F.sequence(F.lit(0), F.datediff(F.lit(end), F.col("start_date")) - 1))
+                             .alias("age_days")))
+    sizes = spine.groupBy(*keys, "age_days").agg(F.count("*").alias("cohorts"),
+                                                 F.sum("cohort_size").alias("cohort_users"))
+    active = (cells.select(*keys, F.datediff("date", "start_date").alias("age_days"), "active_users")
+                   .groupBy(*keys, "age_days").agg(F.sum("active_users").alias("active_users")))
+    out = sizes.join(active, [*keys, "age_days"], "left")
+    return out.select(*keys, F.col("age_days").cast("int").alias("age_days"),
+                      F.col("cohorts").cast("long").alias("cohorts"),
+                      F.col("cohort_users").cast("long").alias("cohort_users"),
+                      F.coalesce(F.col("active_users"), F.lit(0)).cast("long").alias("active_users"),
+                      ratio(F.coalesce(F.col("active_users"), F.lit(0)), "cohort_users").alias("retention_rate"))
+
+
 def campaign_cohort_retention(retention: DataFrame, as_of, source: str = "ads",
                               start_date=None) -> DataFrame:
     """Retention by age of the campaign cohort against the other cohorts of ``source`` pooled.
 
     The campaign cohort is ``start_date`` or, by default, the largest cohort
-    (earliest on a tie). A cohort counts at age k while start_date + k is
-    before ``as_of``'s date. The cohort table has one row per start date, so
-    its windows and the age spine are tiny.
+    (earliest on a tie). The cohort table has one row per start date, so its
+    windows are tiny.
     """
     cells = retention.where(F.col("source") == source)
     cohorts = cells.select("start_date", "cohort_size").distinct()
@@ -105,22 +131,22 @@ def campaign_cohort_retention(retention: DataFrame, as_of, source: str = "ads",
         chosen = F.row_number().over(order) == 1
     else:
         chosen = F.col("start_date") == F.lit(as_date(start_date))
-    end = as_date(as_of)
     labelled = cohorts.select("start_date", "cohort_size", chosen.alias("is_campaign")).select(
         "*", F.max(F.when(F.col("is_campaign"), F.col("start_date"))).over(Window.partitionBy()).alias("campaign_start"),
         F.when(F.col("is_campaign"), F.lit("campaign")).otherwise(F.lit("other_ads")).alias("cohort"))
-    spine = labelled.select(
-        "cohort", "campaign_start", "start_date", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.datediff(F.lit(end), F.col("start_date")) - 1)).alias("age_days"))
-    sizes = spine.groupBy("cohort", "campaign_start", "age_days").agg(F.sum("cohort_size").alias("cohort_users"))
-    active = (cells.join(labelled.select("start_date", "cohort"), "start_date", "inner")
-                   .select("cohort", F.datediff("date", "start_date").alias("age_days"), "active_users")
-                   .groupBy("cohort", "age_days").agg(F.sum("active_users").alias("active_users")))
-    out = sizes.join(active, ["cohort", "age_days"], "left")
-    return out.select("cohort", "campaign_start", F.col("age_days").cast("int").alias("age_days"),
-                      F.col("cohort_users").cast("long").alias("cohort_users"),
-                      F.coalesce(F.col("active_users"), F.lit(0)).cast("long").alias("active_users"),
-                      ratio(F.coalesce(F.col("active_users"), F.lit(0)), "cohort_users").alias("retention_rate"))
+    keys = ["cohort", "campaign_start"]
+    labelled_cells = cells.join(labelled.select("start_date", *keys), "start_date", "inner")
+    return pooled_by_age(labelled, labelled_cells, keys, as_of).drop("cohorts")
+
+
+def retention_curve(retention: DataFrame, as_of) -> DataFrame:
+    """Per source and days since start: retention pooled over all cohorts old enough to have that age.
+
+    The curve the cohort heat maps summarise: how many of a source's new users
+    are still active k days later, weighted by cohort size.
+    """
+    cohorts = retention.select("source", "start_date", "cohort_size").distinct()
+    return pooled_by_age(cohorts, retention, ["source"], as_of)
 
 
 def second_day_churn(retention: DataFrame, as_of) -> DataFrame:

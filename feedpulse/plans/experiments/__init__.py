@@ -82,6 +82,24 @@ def bootstrap_ctr_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.bootstrap_difference(poisson_bootstrap_ctr(spark, tables_dir), CONTROL, TREATMENT)
 
 
+def bootstrap_ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bootstrap replicates of each group's CTR in 50 bins shared by both groups."""
+    reps = ex.histogram(poisson_bootstrap_ctr(spark, tables_dir), "ctr", ["exp_group"], bins=50)
+    return reps.withColumnRenamed("users", "replicates")
+
+
+def bootstrap_difference_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bootstrap distribution of CTR(2) - CTR(1) in 50 bins; mass away from zero is the effect."""
+    diffs = ex.bootstrap_differences(poisson_bootstrap_ctr(spark, tables_dir), CONTROL, TREATMENT)
+    return ex.histogram(diffs, "diff", [], bins=50).withColumnRenamed("users", "replicates")
+
+
+def experiment_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of the A/B week: both groups' CTR and Welch's test of user CTR, treatment against control."""
+    daily = ex.daily_user_ctr(plans.feed(spark, tables_dir), AB_START, AB_END, (CONTROL, TREATMENT))
+    return ex.daily_ctr_trend(daily, CONTROL, TREATMENT)
+
+
 def bucket_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and hash bucket of users, the ratio-of-sums CTR."""
     return ex.bucket_ctr(_ab_users(spark, tables_dir), BUCKETS)

@@ -68,3 +68,8 @@ def retention_source_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 def second_day_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of new users of each source not seen on the day after their start, pooled over cohorts."""
     return rt.second_day_churn(cohort_retention(spark, tables_dir), AS_OF)
+
+
+def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention of each source by days since start, pooled over the cohorts of the last thirty days."""
+    return rt.retention_curve(cohort_retention(spark, tables_dir), AS_OF)

@@ -58,3 +58,48 @@ def test_histogram_edges(spark):
     df = spark.createDataFrame([(1, 0.0), (1, 0.5), (2, 1.0), (2, 1.0)], "g int, v double")
     h = {(r["g"], r["bin"]): r["users"] for r in ex.histogram(df, "v", ["g"], bins=4).collect()}
     assert h == {(1, 0): 1, (1, 2): 1, (2, 3): 2}
+
+
+def test_bootstrap_histograms_count_every_replicate(spark, sf001):
+    reps = experiments.poisson_bootstrap_ctr(spark, sf001).toPandas()
+    lo, hi = reps["ctr"].min(), reps["ctr"].max()
+    width = (hi - lo) / 50
+    expected = (reps.assign(bin=((reps["ctr"] - lo) // width).clip(upper=49).astype(int))
+                    .groupby(["exp_group", "bin"]).size().to_dict())
+    got = {(r["exp_group"], r["bin"]): r["replicates"]
+           for r in experiments.bootstrap_ctr_histogram(spark, sf001).collect()}
+    assert got == expected and sum(got.values()) == 2 * experiments.REPLICATES
+    wide = reps.pivot(index="replicate", columns="exp_group", values="ctr")
+    diff = (wide[experiments.TREATMENT] - wide[experiments.CONTROL]).dropna()
+    hist = experiments.bootstrap_difference_histogram(spark, sf001).collect()
+    assert sum(r["replicates"] for r in hist) == len(diff) == experiments.REPLICATES
+    assert min(r["bin_low"] for r in hist) == pytest.approx(diff.min())
+    assert max(r["bin_high"] for r in hist) == pytest.approx(diff.max())
+
+
+def test_daily_trend_matches_brute_force(spark, sf001):
+    import numpy as np
+    import pandas as pd
+
+    feed = pd.read_parquet(f"{sf001}/feed_actions.parquet", columns=["user_id", "action", "time", "exp_group"])
+    t = pd.to_datetime(feed["time"], utc=True)
+    feed = feed.assign(date=t.dt.date)
+    feed = feed[(feed["date"] >= experiments.AB_START) & (feed["date"] <= experiments.AB_END)
+                & feed["exp_group"].isin([experiments.CONTROL, experiments.TREATMENT])]
+    per_user = (feed.assign(likes=feed["action"] == "like", views=feed["action"] == "view")
+                    .groupby(["date", "exp_group", "user_id"])[["likes", "views"]].sum().reset_index())
+    per_user["ctr"] = per_user["likes"] / per_user["views"].where(per_user["views"] > 0)
+    got = {r["date"]: r for r in experiments.experiment_daily_trend(spark, sf001).collect()}
+    assert set(got) == set(per_user["date"])
+    for day, rows in per_user.groupby("date"):
+        a = rows[rows["exp_group"] == experiments.TREATMENT]
+        b = rows[rows["exp_group"] == experiments.CONTROL]
+        xa, xb = a["ctr"].dropna().to_numpy(), b["ctr"].dropna().to_numpy()
+        va, vb = xa.var(ddof=1) / len(xa), xb.var(ddof=1) / len(xb)
+        r = got[day]
+        assert (r["treatment_users"], r["control_users"]) == (len(xa), len(xb))
+        assert r["t"] == pytest.approx((xa.mean() - xb.mean()) / np.sqrt(va + vb), rel=1e-9)
+        assert r["df"] == pytest.approx((va + vb) ** 2 / (va ** 2 / (len(xa) - 1) + vb ** 2 / (len(xb) - 1)), rel=1e-9)
+        assert r["control_ctr"] == pytest.approx(b["likes"].sum() / b["views"].sum(), rel=1e-12)
+        assert r["treatment_ctr"] == pytest.approx(a["likes"].sum() / a["views"].sum(), rel=1e-12)
+        assert 0 <= r["p_value"] <= 1
