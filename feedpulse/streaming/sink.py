@@ -2,7 +2,7 @@
 
 Each micro-batch writes its rows to a fresh attempt folder
 ``<root>/<part>/batch_id=<n>/attempt=<id>`` and then records the attempt in
-``<root>/_commits/<n>``. A batch replayed after a failure finds its commit
+``<root>/_commits/<n>``, written whole by a rename. A batch replayed after a failure finds its commit
 and writes nothing; readers only see committed attempts. Nothing is ever
 deleted or overwritten.
 """
@@ -31,12 +31,21 @@ class CommittedFolders:
         attempt = self.fs.fresh_name()
         for name, df in parts.items():
             df.write.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
-        self.fs.write_text(f"_commits/{batch_id}", attempt)
+        self.fs.publish_text(f"_commits/{batch_id}", attempt)
 
     def commits(self) -> DataFrame:
-        rows = [(int(n), self.fs.read_text(f"_commits/{n}").strip()) for n in self.fs.list_names("_commits")
-                if n.isdigit()]
-        return self.spark.createDataFrame(rows, "batch_id long, attempt string")
+        """(batch_id, attempt) of every committed batch.
+
+        A stream adds one marker per micro-batch for as long as it runs, so the
+        markers are read as a distributed text scan rather than gathered on the
+        Spark driver; joins broadcast them only when AQE measures them small.
+        """
+        if not self.fs.exists("_commits"):
+            return self.spark.createDataFrame([], "batch_id long, attempt string")
+        markers = self.spark.read.text(f"{self.root}/_commits")
+        return (markers.select(F.col("_metadata.file_name").cast("long").alias("batch_id"),
+                               F.trim("value").alias("attempt"))
+                       .where(F.col("batch_id").isNotNull() & (F.col("attempt") != "")))
 
     def read(self, name: str, schema: str) -> DataFrame:
         """Committed rows of one part, with their batch_id; empty before the first commit."""
@@ -44,5 +53,4 @@ class CommittedFolders:
             return self.spark.createDataFrame([], f"{schema}, batch_id long")
         data = (self.spark.read.schema(f"{schema}, batch_id long, attempt string")
                 .option("basePath", f"{self.root}/{name}").parquet(f"{self.root}/{name}"))
-        # One commit marker per batch: a small table, broadcast to filter the attempts.
-        return data.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return data.join(self.commits(), ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -52,3 +52,21 @@ def test_alert_stream_judges_each_closed_slot_once(spark):
     verdicts = alerts.verdicts(spark, f"{run}/out")
     keys = [(r["metric"], r["ts"]) for r in verdicts.collect()]
     assert len(keys) == len(set(keys)) and len(keys) > 0
+
+
+def test_folder_sink_is_exactly_once(spark):
+    from feedpulse.sources.hadoop_fs import FileSystem
+    from feedpulse.streaming.sink import CommittedFolders
+
+    root = new_run_dir(spark, "sink-test")
+    sink = CommittedFolders(spark, root)
+    assert sink.read("rows", "v long").count() == 0
+    sink.write(0, {"rows": spark.range(3).withColumnRenamed("id", "v")})
+    sink.write(0, {"rows": spark.range(100).withColumnRenamed("id", "v")})
+    # An attempt that was written but never committed, and a marker whose rename never happened.
+    spark.range(5).withColumnRenamed("id", "v").write.parquet(f"{root}/rows/batch_id=1/attempt=lost")
+    FileSystem(spark, root).write_text("_commits/.1.unfinished", "lost")
+    sink.write(2, {"rows": spark.range(10, 12).withColumnRenamed("id", "v")})
+    got = sorted((r["v"], r["batch_id"]) for r in sink.read("rows", "v long").collect())
+    assert got == [(0, 0), (1, 0), (2, 0), (10, 2), (11, 2)]
+    assert sorted(r["batch_id"] for r in sink.commits().collect()) == [0, 2]
