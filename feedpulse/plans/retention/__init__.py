@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse import plans
 from feedpulse.functions import stats
+from feedpulse.operators import experiments as ex
 from feedpulse.operators import retention as rt
 
 AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
@@ -73,3 +74,13 @@ def second_day_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention of each source by days since start, pooled over the cohorts of the last thirty days."""
     return rt.retention_curve(cohort_retention(spark, tables_dir), AS_OF)
+
+
+def retention_rate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention rates of all cohort days per source in 50 bins shared by both sources.
+
+    Shows the shape of the two samples the source study compares (skewed,
+    hence a rank test rather than a t-test).
+    """
+    cells = cohort_retention(spark, tables_dir)
+    return ex.histogram(cells, "retention_rate", ["source"], bins=50).withColumnRenamed("users", "cells")
