@@ -103,3 +103,49 @@ def test_daily_trend_matches_brute_force(spark, sf001):
         assert r["control_ctr"] == pytest.approx(b["likes"].sum() / b["views"].sum(), rel=1e-12)
         assert r["treatment_ctr"] == pytest.approx(a["likes"].sum() / a["views"].sum(), rel=1e-12)
         assert 0 <= r["p_value"] <= 1
+
+
+def made_up_users(spark, users: int, ctr_b: float, seed: int):
+    """Two groups of made-up users with views ~ 1 + Poisson(20) and likes ~ Binomial(views, CTR)."""
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(seed)
+    group = np.repeat([1, 2], users)
+    views = 1 + rng.poisson(20, size=2 * users)
+    likes = rng.binomial(views, np.where(group == 1, 0.2, ctr_b))
+    pdf = pd.DataFrame({"exp_group": group.astype("int32"), "user_id": np.arange(2 * users, dtype="int64"),
+                        "likes": likes.astype("int64"), "views": views.astype("int64")})
+    pdf["ctr"] = pdf["likes"] / pdf["views"]
+    return spark.createDataFrame(pdf).repartition(8)
+
+
+def test_aa_calibration_on_identical_groups(spark):
+    same = made_up_users(spark, 20_000, 0.2, seed=3)
+    p = ex.aa_resample_tests(same, 1, 2, iterations=3000, size=500, seed=7)
+    fp = ex.false_positive_rate(p).first()
+    # About 5% expected; 3,000 tests give a standard error near 0.4 points.
+    assert fp["tests"] == 3000 and 3.0 <= fp["false_positive_pct"] <= 7.0
+
+
+def test_aa_detects_a_planted_effect(spark):
+    shifted = made_up_users(spark, 20_000, 0.23, seed=4)
+    p = ex.aa_resample_tests(shifted, 1, 2, iterations=300, size=500, seed=7)
+    assert ex.false_positive_rate(p).first()["false_positive_pct"] >= 80.0
+
+
+def test_exact_linearized_likes_sum_to_zero_in_control(users):
+    lin = ex.linearized_likes(users, 1, 2, digits=None)
+    total = lin.where(F.col("exp_group") == 1).agg(F.sum("linearized_likes")).first()[0]
+    likes = users.where(F.col("exp_group") == 1).agg(F.sum("likes")).first()[0]
+    assert abs(total) <= 1e-9 * likes
+
+
+def test_day_zero_retention_is_one(spark, sf001):
+    from feedpulse.plans import retention
+
+    cells = retention.cohort_retention(spark, sf001)
+    day0 = cells.where(F.col("date") == F.col("start_date"))
+    assert day0.count() > 0
+    assert day0.where((F.col("retention_rate") != 1.0) | (F.col("active_users") != F.col("cohort_size"))).count() == 0
+    assert cells.where(F.col("date") < F.col("start_date")).count() == 0
