@@ -108,7 +108,10 @@ def pooled_by_age(cohorts: DataFrame, cells: DataFrame, keys, as_of) -> DataFram
                                                  F.sum("cohort_size").alias("cohort_users"))
     active = (cells.select(*keys, F.datediff("date", "start_date").alias("age_days"), "active_users")
                    .groupBy(*keys, "age_days").agg(F.sum("active_users").alias("active_users")))
-    out = sizes.join(active, [*keys, "age_days"], "left")
+    on = [*keys, "age_days"]
+    # Null-safe keys: a group key may be NULL (no campaign cohort found).
+    found = active.select(*[F.col(k).alias(f"_{k}") for k in on], "active_users")
+    out = sizes.join(found, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in on], "left")
     return out.select(*keys, F.col("age_days").cast("int").alias("age_days"),
                       F.col("cohorts").cast("long").alias("cohorts"),
                       F.col("cohort_users").cast("long").alias("cohort_users"),

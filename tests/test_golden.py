@@ -134,3 +134,15 @@ def test_fill_gaps_adds_empty_slots(spark):
     assert len(sparse) == 2 and len(full) == 4
     assert [(r["users"], r["views"], r["likes"]) for r in full] == [(1, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1)]
     assert full[1]["ctr"] is None
+
+
+def test_campaign_comparison_without_a_campaign_cohort(spark, sf001):
+    from feedpulse.operators import retention as rt
+    from feedpulse.plans import retention
+
+    cells = retention.cohort_retention(spark, sf001)
+    none = rt.campaign_cohort_retention(cells, retention.AS_OF, start_date="2020-01-01")
+    pooled = rt.retention_curve(cells.where(F.col("source") == "ads"), retention.AS_OF)
+    got = {r["age_days"]: (r["cohort_users"], r["active_users"]) for r in none.collect()}
+    assert {r["cohort"] for r in none.collect()} == {"other_ads"}
+    assert got == {r["age_days"]: (r["cohort_users"], r["active_users"]) for r in pooled.collect()}
