@@ -138,13 +138,15 @@ def ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ab_ctr_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct and smoothed Welch and Mann-Whitney tests of CTR in one table."""
-    users = _shared(ex.smoothed_ctr(_ab_users(spark, tables_dir), ALPHA).where(F.col("ctr").isNotNull()))
-    rows = (ex.welch_rows(users, "ctr", CONTROL, TREATMENT, method="welch_ctr")
-            .unionByName(ex.mann_whitney_rows(users, "ctr", CONTROL, TREATMENT, method="mann_whitney_ctr"))
-            .unionByName(ex.welch_rows(users, "smoothed_ctr", CONTROL, TREATMENT, method="welch_smoothed"))
-            .unionByName(ex.mann_whitney_rows(users, "smoothed_ctr", CONTROL, TREATMENT,
-                                              method="mann_whitney_smoothed")))
-    return rows.select("method", "n_a", "n_b", "statistic", "p_value")
+    users = ex.smoothed_ctr(_ab_users(spark, tables_dir), ALPHA).where(F.col("ctr").isNotNull())
+    # Both metrics in one long table: each test then runs once, keyed by metric.
+    long = _shared(users.select("exp_group", F.explode(F.array(
+        F.struct(F.lit("ctr").alias("metric"), F.col("ctr").alias("value")),
+        F.struct(F.lit("smoothed").alias("metric"), F.col("smoothed_ctr").alias("value")))).alias("m"))
+        .select("exp_group", "m.metric", "m.value"))
+    rows = (ex.welch_rows(long, "value", CONTROL, TREATMENT, by=["metric"])
+            .unionByName(ex.mann_whitney_rows(long, "value", CONTROL, TREATMENT, by=["metric"])))
+    return rows.select(F.concat_ws("_", "method", "metric").alias("method"), "n_a", "n_b", "statistic", "p_value")
 
 
 def _aa_users(spark, tables_dir) -> DataFrame:
