@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from feedpulse.functions import stats
 from feedpulse.functions.columns import (poisson1_weight, portable_hash, ratio, round_half_even,
                                          time_in_days, unit_hash, utc_date)
-from feedpulse.functions.ranks import dense_index
+from feedpulse.functions.ranks import dense_index, ranges_for
+from feedpulse.session import checkpoint_root
 from feedpulse.operators.metrics import is_like, is_view
 
 TEST_COLUMNS = ["method", "n_a", "n_b", "statistic", "df", "z", "p_value"]
@@ -224,14 +225,18 @@ def aa_resample_tests(users: DataFrame, a: int, b: int, iterations: int = 10000,
     iterations x size rows, whatever the group sizes.
     """
     spark = users.sparkSession
-    pool = users.where(F.col("exp_group").isin(a, b) & F.col("ctr").isNotNull()).select("exp_group", "user_id", "ctr")
+    # The pool is written once to the checkpoint folder: counting, numbering and
+    # the draws then read it instead of aggregating the events again.
+    checkpoint_root(spark)
+    pool = (users.where(F.col("exp_group").isin(a, b) & F.col("ctr").isNotNull())
+                 .select("exp_group", "user_id", "ctr").checkpoint())
     counts = {int(r["exp_group"]): int(r["n"]) for r in pool.groupBy("exp_group").agg(F.count("*").alias("n")).collect()}
     for g in (a, b):
         counts.setdefault(g, 0)
     n = aa_sample_size(counts, size)
     if min(counts.values()) < n:
         raise ValueError(f"sample size {n} exceeds a group of {min(counts.values())} users")
-    numbered = dense_index(pool, "user_id", ["exp_group"], name="idx")
+    numbered = dense_index(pool, "user_id", ["exp_group"], name="idx", ranges=ranges_for(sum(counts.values())))
     parts = max(1, min(iterations // 100, spark.sparkContext.defaultParallelism * 4))
     draws = spark.range(1, iterations + 1, numPartitions=parts).select(F.col("id").cast("int").alias("iteration"))
     drawn = draws.mapInPandas(_draw_indices(seed, n, counts), "iteration int, exp_group int, idx long")
