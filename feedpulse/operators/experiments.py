@@ -261,21 +261,23 @@ def false_positive_rate(pvalues: DataFrame, value: str = "p_value", alpha: float
 def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 50, edges=None) -> DataFrame:
     """Counts per equal-width bin, with edges shared by all groups; the maximum lands in the last bin.
 
-    Without fixed ``edges`` the two edges are the data's minimum and maximum,
-    a single global aggregate read before the bins are counted.
+    Without fixed ``edges`` the two edges are the data's minimum and maximum:
+    a one-row aggregate joined into the same plan, so the input is computed
+    once and its shuffle reused rather than recomputed by a separate job.
     """
     v = F.col(value)
     vals = df.where(v.isNotNull())
-    lo, hi = edges if edges is not None else vals.agg(F.min(v), F.max(v)).first()
-    if lo is None:
-        schema = ", ".join([f"{c} {dict(df.dtypes)[c]}" for c in by] + ["bin int", "bin_low double", "bin_high double", "users long"])
-        return df.sparkSession.createDataFrame([], schema)
-    width = (hi - lo) / bins
-    bin_ = (F.lit(0) if width == 0 else
-            F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1)))
-    counted = vals.groupBy(*by, bin_.alias("bin")).agg(F.count("*").alias("users"))
-    low = F.lit(lo) + F.col("bin") * F.lit(width)
-    return counted.select(*by, "bin", low.alias("bin_low"), (low + F.lit(width)).alias("bin_high"), "users")
+    if edges is not None:
+        bounds = df.sparkSession.range(1).select(F.lit(float(edges[0])).alias("_lo"), F.lit(float(edges[1])).alias("_hi"))
+    else:
+        bounds = vals.agg(F.min(v).cast("double").alias("_lo"), F.max(v).cast("double").alias("_hi"))
+    # Exactly one row: safe to broadcast at any input size.
+    bounds = F.broadcast(bounds.select("_lo", ((F.col("_hi") - F.col("_lo")) / bins).alias("_w")))
+    binned = vals.crossJoin(bounds).select(*by, "_lo", "_w", F.when(F.col("_w") == 0, F.lit(0)).otherwise(
+        F.least(F.floor((v - F.col("_lo")) / F.col("_w")).cast("int"), F.lit(bins - 1))).alias("bin"))
+    counted = binned.groupBy(*by, "bin", "_lo", "_w").agg(F.count("*").alias("users"))
+    low = F.col("_lo") + F.col("bin") * F.col("_w")
+    return counted.select(*by, "bin", low.alias("bin_low"), (low + F.col("_w")).alias("bin_high"), "users")
 
 
 def linearization_sensitivity(users: DataFrame, control: int, treatment: int, digits: int | None = 2) -> DataFrame:
