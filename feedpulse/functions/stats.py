@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.ranks import prefix_sums
+from feedpulse.functions.ranks import prefix_sums, ranges_for
+from feedpulse.session import checkpoint_root
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
@@ -133,8 +134,11 @@ def ks_uniform(df: DataFrame, value: str, by: Sequence[str] = (), alpha: float =
     """
     by = list(by)
     v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(*by, v.cast("double").alias("_v")).agg(F.count("*").alias("c"))
-    ranked = prefix_sums(counts, "_v", by, ["c"])
+    # Counted once into the checkpoint folder: the ranks and the totals both read it.
+    checkpoint_root(df.sparkSession)
+    counts = (df.where(v.isNotNull()).groupBy(*by, v.cast("double").alias("_v"))
+                .agg(F.count("*").alias("c")).checkpoint())
+    ranked = prefix_sums(counts, "_v", by, ["c"], ranges=ranges_for(counts.count()))
     if by:
         totals = counts.groupBy(*by).agg(F.sum("c").alias("n"))
         with_n = ranked.join(totals, on=by, how="inner")

@@ -101,3 +101,15 @@ def test_dense_index_is_a_permutation(spark):
     for g, count in [(r["g"], r["n"]) for r in df.groupBy("g").agg(F.count("*").alias("n")).collect()]:
         values = sorted(r["idx"] for r in idx.where(F.col("g") == g).collect())
         assert values == list(range(count))
+
+
+def test_ks_by_group_equals_each_group_alone(spark):
+    # Made-up values: group "u" spread evenly, group "s" bunched near zero, with repeats.
+    rows = [("u", (i + 0.5) / 40) for i in range(40)] + [("s", (i % 7) / 70) for i in range(30)]
+    df = spark.createDataFrame(rows, "g string, p double")
+    grouped = {r["g"]: r for r in stats.ks_uniform(df, "p", by=["g"]).collect()}
+    for g in ("u", "s"):
+        alone = stats.ks_uniform(df.where(F.col("g") == g), "p").first()
+        assert (grouped[g]["n"], grouped[g]["d"], grouped[g]["rejected"]) == (alone["n"], alone["d"], alone["rejected"])
+        assert grouped[g]["p_value"] == pytest.approx(alone["p_value"], rel=1e-12)
+    assert grouped["s"]["rejected"] and not grouped["u"]["rejected"]
