@@ -47,6 +47,23 @@ def first_seen_cohorts(feed: DataFrame, as_of, days: int = 30) -> DataFrame:
     return first.where(F.col("start_date") >= F.lit(cohort_cutoff(as_of, days)))
 
 
+def new_users_daily(feed: DataFrame, as_of, sources=SOURCES) -> DataFrame:
+    """Per (date, source) before ``as_of``: active users, users first seen that day and their share.
+
+    The whole history is read, so a user's first day is exact; the spike of a
+    campaign shows as a day whose new users are a large share of its audience.
+    Each distinct (source, user, date) row is tagged with the user's first day
+    (a window over at most one row per day of a user), and both counts come
+    from one aggregate over those rows: the events are scanned once.
+    """
+    days = _with_start(activity_days(feed, as_of, sources))
+    out = days.groupBy("date", "source").agg(
+        F.count("*").alias("active_users"), F.count_if(F.col("date") == F.col("start_date")).alias("new_users"))
+    return out.select("date", "source", F.col("active_users").cast("long").alias("active_users"),
+                      F.col("new_users").cast("long").alias("new_users"),
+                      ratio("new_users", "active_users").alias("new_share"))
+
+
 def cohort_sizes(feed: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Users per (source, start_date)."""
     return first_seen_cohorts(feed, as_of, days).groupBy("source", "start_date").agg(F.count("*").alias("users"))

@@ -84,3 +84,8 @@ def retention_rate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     cells = cohort_retention(spark, tables_dir)
     return ex.histogram(cells, "retention_rate", ["source"], bins=50).withColumnRenamed("users", "cells")
+
+
+def new_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and source, active users and users first seen that day, over the whole history."""
+    return rt.new_users_daily(plans.feed(spark, tables_dir), AS_OF)
