@@ -146,3 +146,15 @@ def test_campaign_comparison_without_a_campaign_cohort(spark, sf001):
     got = {r["age_days"]: (r["cohort_users"], r["active_users"]) for r in none.collect()}
     assert {r["cohort"] for r in none.collect()} == {"other_ads"}
     assert got == {r["age_days"]: (r["cohort_users"], r["active_users"]) for r in pooled.collect()}
+
+
+def test_new_users_sum_to_distinct_users(spark, sf001):
+    from feedpulse.operators import retention as rt
+    from feedpulse.plans import retention
+
+    daily = retention.new_users_daily(spark, sf001)
+    totals = {r["source"]: r["n"] for r in daily.groupBy("source").agg(F.sum("new_users").alias("n")).collect()}
+    days = rt.activity_days(retention.plans.feed(spark, sf001), retention.AS_OF)
+    users = {r["source"]: r["n"] for r in days.groupBy("source").agg(F.countDistinct("user_id").alias("n")).collect()}
+    assert totals == users
+    assert daily.where(F.col("new_users") > F.col("active_users")).count() == 0

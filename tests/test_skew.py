@@ -36,7 +36,8 @@ def hot_tables(sf001, tmp_path_factory):
 
 @pytest.mark.parametrize("package,name", [
     ("cube", "daily_cube"), ("cube", "user_activity_daily"), ("retention", "cohort_retention"),
-    ("retention", "retention_curve"), ("audience", "audience_overlap_daily"), ("reports", "app_feed_daily"),
+    ("retention", "retention_curve"), ("retention", "new_users_daily"), ("audience", "audience_overlap_daily"),
+    ("reports", "app_feed_daily"),
     ("experiments", "user_ctr"), ("experiments", "bucket_ctr"), ("alerts", "anomaly_backtest"),
 ])
 def test_hot_user_matches_sql(spark, hot_tables, package, name):
