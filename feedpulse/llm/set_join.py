@@ -6,13 +6,12 @@ threshold. Links are never lost to sampling or caps, and equal sets are handled
 1. *Marks.* Similar sets must share several of their smallest shingle hashes. Each set
    ships only those, and only sets with enough marks that also occur elsewhere go on.
    For ordinary prose these are the few documents that resemble others.
-2. *Index lists.* A set is listed under its rarest shared marks. Lists are kept in blocks
-   by set size, and blocks whose sizes rule out a link are skipped. A mark's position in
-   the set's order of rareness decides whether it is listed at all.
-3. *Answers from answers.* Each list proposes one leader. Sets that link to a leader join
-   its star, so a large group of near copies costs one comparison for each member. The
-   distance of two leaders then settles most pairs of their members, as Jaccard distances
-   obey the triangle inequality; only members that could still link are compared.
+2. *Index lists.* A set is listed under its rarest shared marks; its others are skipped by
+   their position in the order of rareness, as a linked set must share an earlier one.
+3. *Answers from answers.* Each list has a leader, its most central set, and every other
+   set is compared with the leader only. How two sets differ from their leader tells how
+   they differ from each other, so most pairs are ruled out by a few shingles. A large
+   group of near copies thus costs about one comparison for each member.
 
 Words are runs of characters other than ASCII white space, A-Z lower-cased. A text with
 fewer words than a shingle is one shingle. Null texts and texts without words have an
@@ -26,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import components
@@ -38,6 +37,9 @@ WIDTH, PERCENT = 5, 80
 #: Bits of the filter that keeps sets without candidates out of the shuffle. Its size is fixed.
 FILTER_BITS = 24
 
+#: Most shingles of a leader's group that are put last for being common in it.
+TYPICAL = 64
+
 
 def least_overlap(n: int, percent: int) -> int:
     """Shingles that a set of n shares with any set it links to, and the size of its smallest partner."""
@@ -89,13 +91,18 @@ def _marks(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _lists(marks: DataFrame, percent: int) -> DataFrame:
-    """(mark, node, n): the index entries of the sets that may have a partner."""
+    """(mark, node, central): the index entries of the sets that may have a partner.
+
+    A set is ``central`` when its marks are common ones, as the original of a group of near copies is.
+    """
     shared = marks.groupBy("mark").agg(F.count("*").alias("df")).where("df > 1")
     sets = marks.join(shared, "mark").groupBy("node", "n").agg(F.collect_set(F.struct("df", "mark")).alias("marks"))
     smallest = F.ceil(F.col("n") * percent / 100)
     fewest = F.greatest(F.lit(1), F.floor(smallest / 10)).cast("int")
     listed = F.slice(F.array_sort("marks"), 1, F.size("marks") - fewest + 1)
-    return sets.where(F.size("marks") >= fewest).select("node", "n", F.explode(listed).alias("m")).select(F.col("m.mark").alias("mark"), "node", "n")
+    central = F.aggregate("marks", F.lit(0).cast("long"), lambda total, m: total + m["df"]) / F.col("n")
+    return sets.where(F.size("marks") >= fewest).select("node", central.alias("central"), F.explode(listed).alias("m")).select(
+        F.col("m.mark").alias("mark"), "node", "central")
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
@@ -123,76 +130,96 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with their Jaccard distance and whether they link."""
+    """``pairs`` (a, b) and whether they link."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distance, linked = [], []
+            linked = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
                 both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                either = len(x) + len(y) - both
-                distance.append(1 - both / either)
-                linked.append(100 * both >= percent * either)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
-                                             names=["a", "b", "distance", "linked"])
+                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
 
     one, other = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long, distance double, linked boolean")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long, linked boolean")
 
 
-def _size_block(n: Column, percent: int) -> Column:
-    """Sets that link are in the same block or in neighbouring ones."""
-    return F.floor(F.log(n.cast("double")) / float(np.log(100 / percent)) + 1e-9).cast("int")
+def _leaders(lists: DataFrame) -> DataFrame:
+    """(node, leader): each set with the most central set of each of its lists."""
+    lead = lists.groupBy("mark").agg(F.max_by("node", F.struct("central", "node")).alias("leader"))
+    return lists.join(lead, "mark").where("node != leader").select("node", "leader").distinct()
 
 
-def _stars(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(node, leader, away): sets that link to a leader, with the distance; any other set leads itself."""
-    lead = lists.groupBy("mark").agg(F.min("node").alias("leader"))
-    votes = lists.join(lead, "mark").groupBy("node", "leader").agg(F.count("*").alias("votes"))
-    chosen = votes.groupBy("node").agg(F.max_by("leader", F.struct("votes", "leader")).alias("leader")).checkpoint()
-    heads = chosen.where("node = leader").select("leader")
-    pairs = chosen.where("node != leader").join(heads, "leader", "left_semi").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    joined = _compare(pairs, sets, percent).where("linked").select(F.col("a").alias("node"), F.col("b").alias("near"), "distance")
-    return chosen.select("node").join(joined, "node", "left").select(
-        "node", F.coalesce("near", "node").alias("leader"), F.coalesce("distance", F.lit(0.0)).alias("away")).checkpoint()
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Sets compared with their leaders: node, leader, size, whether they link, and how they differ.
 
+    ``differ`` counts the shingles that only one of the two has. Two sets that differ from
+    one leader by X and Y differ from each other by X + Y - 2 C shingles, where C counts
+    what X and Y share, so a set's answers follow from its leader's. If one of them does
+    not link to the leader, they can link only if C is at least half of the other's
+    difference. So each needs to list only some of its differing shingles: ``seeks`` for a
+    set that does not link to its leader, ``offers`` for any. Shingles that the leader lacks
+    come first, as few sets share them.
+    """
+    q, widest = (100 - percent) / (100 + percent), (100 - percent) / percent
 
-def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different leaders in one list, from blocks of like size."""
-    block = _size_block(F.col("n"), percent)
-    held = entries.groupBy("mark", block.alias("block"), "leader").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    busy = held.groupBy("mark").agg(F.min("leader").alias("low"), F.max("leader").alias("high")).where("low < high").select("mark")
-    held = held.join(busy, "mark", "left_semi")
-    a = held.select("mark", F.explode(F.array("block", F.col("block") + 1)).alias("block"), F.col("block").alias("own"),
-                    F.col("leader").alias("a"), F.col("least").alias("least_a"), F.col("most").alias("most_a"))
-    b = held.select("mark", "block", F.col("leader").alias("b"), F.col("least").alias("least_b"), F.col("most").alias("most_b"))
-    fits = (F.col("most_b") * 100 >= F.col("least_a") * percent) & (F.col("most_a") * 100 >= F.col("least_b") * percent)
-    pairs = a.join(b, ["mark", "block"]).where(fits & (F.col("a") != F.col("b")) & ((F.col("own") != F.col("block")) | (F.col("a") < F.col("b"))))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for x, b in zip(batch.column(2), batch.column(3), strict=True):
+                x, b = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, b))
+                at = np.minimum(np.searchsorted(b, x), len(b) - 1)
+                common = b[at] == x
+                gone = np.ones(len(b), dtype=bool)
+                gone[at[common]] = False
+                marks = np.concatenate([x[~common], b[gone]]).view(np.int64)
+                both, differ = int(common.sum()), len(marks)
+                linked = 100 * both >= percent * (len(x) + len(b) - both)
+                least = max(1, int(np.ceil(differ - widest * len(x) - 1e-9)))
+                half = max(least, int(np.floor((differ + (len(b) - len(x)) * q) / 2 + 1e-9)) + 1)
+                rows.append((len(x), differ, linked, 0 if linked else differ - least + 1, max(0, differ - half + 1), marks[: differ - least + 1 + TYPICAL]))
+            n, differ, linked, seeks, offers, marks = zip(*rows, strict=True) if rows else ((),) * 6
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(differ, pa.int64()), pa.array(linked, pa.bool_()),
+                 pa.array(seeks, pa.int64()), pa.array(offers, pa.int64()), pa.array(marks, pa.list_(pa.int64()))],
+                names=["node", "leader", "n", "differ", "linked", "seeks", "offers", "marks"])
+
+    both = pairs.join(sets.toDF("node", "own"), "node").join(sets.toDF("leader", "lead"), "leader").select("node", "leader", "own", "lead")
+    return both.mapInArrow(run, "node long, leader long, n long, differ long, linked boolean, seeks long, offers long, marks array<long>")
+
+
+def _rarest_first(compared: DataFrame) -> DataFrame:
+    """``compared`` with the shingles in which most of a leader's group differ from it moved to the end of ``marks``.
+
+    Where the leader itself was edited, all others differ from it by the same shingles.
+    """
+    close = compared.where("differ <= n")
+    group = close.groupBy("leader").agg((F.count("*") / 2).alias("half")).where("half >= 2")
+    counts = close.join(group, "leader").select("leader", "half", F.explode("marks").alias("mark")).groupBy("leader", "half", "mark").count()
+    usual = counts.where("count >= half / 4").groupBy("leader").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("count", "mark")), asc=False), 1, TYPICAL).getField("mark").alias("usual"))
+    usual_first = F.coalesce("usual", F.expr("array()").cast("array<long>"))
+    late = F.concat(F.array_except("marks", usual_first), F.reverse(F.array_intersect(usual_first, "marks")))
+    return compared.join(usual, "leader", "left").withColumn("marks", late).drop("usual")
 
 
 def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(u, v): enough links between sets to connect every component."""
-    stars = _stars(lists, sets, percent)
-    entries = lists.join(stars, "node")
-    between = _compare(_candidates(entries, percent), sets, percent).checkpoint()
-    known = between.where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
-    # Unlinked leaders whose members may still link: their distance less both members' is within the threshold.
-    limit = 1 - percent / 100 + 1e-9
-    reach = stars.groupBy("leader").agg(F.max("away").alias("reach"))
-    near = between.where("not linked").join(reach.toDF("a", "reach_a"), "a").join(reach.toDF("b", "reach_b"), "b").where(
-        F.col("distance") - F.col("reach_a") - F.col("reach_b") <= limit).select("a", "b", "distance")
-    group = components(known)
-    near = near.join(group.toDF("a", "group_a"), "a", "left").join(group.toDF("b", "group_b"), "b", "left").where(
-        F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    x, y = (entries.select("mark", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "away")), F.col("leader").alias(side)) for side in "ab")
-    fits = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    members = near.join(x, "a").join(y, ["mark", "b"]).where(fits & (F.col("distance") - F.col("away_a") - F.col("away_b") <= limit))
-    members = members.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = _compare(members, sets, percent).where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
-    return known.unionByName(more).unionByName(stars.select(F.col("node").alias("u"), F.col("leader").alias("v")))
+    compared = _rarest_first(_differences(_leaders(lists), sets, percent).checkpoint()).checkpoint()
+
+    def side(name: str, role: str) -> DataFrame:
+        entries = compared.where(f"{role} > 0").select(
+            "leader", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "differ")), F.posexplode(F.slice("marks", 1, F.col(role).cast("int"))).alias(f"at_{name}", "mark"))
+        return entries
+
+    # What two sets can still share after their first common place must make up for how they differ from the leader.
+    most = F.least(F.col("differ_x") - F.col("at_x"), F.col("differ_y") - F.col("at_y"))
+    needed = F.col("differ_x") + F.col("differ_y") - (F.col("n_x") + F.col("n_y")) * ((100 - percent) / (100 + percent))
+    found = side("x", "seeks").join(side("y", "offers"), ["leader", "mark"]).where((F.col("node_x") != F.col("node_y")) & (2 * most >= needed - 1e-9))
+    pairs = found.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
+    more = _compare(pairs, sets, percent).where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
+    return compared.where("linked").select(F.col("node").alias("u"), F.col("leader").alias("v")).unionByName(more)
 
 
 def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
