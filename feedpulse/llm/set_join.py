@@ -96,11 +96,12 @@ def _lists(marks: DataFrame, percent: int) -> DataFrame:
     A set is ``central`` when its marks are common ones, as the original of a group of near copies is.
     """
     shared = marks.groupBy("mark").agg(F.count("*").alias("df")).where("df > 1")
-    sets = marks.join(shared, "mark").groupBy("node", "n").agg(F.collect_set(F.struct("df", "mark")).alias("marks"))
+    sets = marks.join(shared, "mark").groupBy("node", "n").agg(
+        F.sort_array(F.collect_set(F.struct("df", "mark"))).alias("marks"), F.avg("df").alias("df"))
     smallest = F.ceil(F.col("n") * percent / 100)
     fewest = F.greatest(F.lit(1), F.floor(smallest / 10)).cast("int")
-    listed = F.slice(F.array_sort("marks"), 1, F.size("marks") - fewest + 1)
-    central = F.aggregate("marks", F.lit(0).cast("long"), lambda total, m: total + m["df"]) / F.col("n")
+    listed = F.slice("marks", 1, F.size("marks") - fewest + 1)
+    central = F.col("df") * F.size("marks") / F.col("n")
     return sets.where(F.size("marks") >= fewest).select("node", central.alias("central"), F.explode(listed).alias("m")).select(
         F.col("m.mark").alias("mark"), "node", "central")
 
@@ -154,7 +155,8 @@ def _leaders(lists: DataFrame) -> DataFrame:
 def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Sets compared with their leaders: node, leader, size, whether they link, and how they differ.
 
-    ``differ`` counts the shingles that only one of the two has. Two sets that differ from
+    ``differ`` counts the shingles that only one of the two has, ``lacks`` those
+    that only the leader has; the latter are odd numbers in ``marks``, the others even ones. Two sets that differ from
     one leader by X and Y differ from each other by X + Y - 2 C shingles, where C counts
     what X and Y share, so a set's answers follow from its leader's. If one of them does
     not link to the leader, they can link only if C is at least half of the other's
@@ -173,25 +175,26 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 common = b[at] == x
                 gone = np.ones(len(b), dtype=bool)
                 gone[at[common]] = False
-                marks = np.concatenate([x[~common], b[gone]]).view(np.int64)
+                marks = np.concatenate([x[~common] & ~np.uint64(1), b[gone] | np.uint64(1)]).view(np.int64)
                 both, differ = int(common.sum()), len(marks)
                 linked = 100 * both >= percent * (len(x) + len(b) - both)
                 least = max(1, int(np.ceil(differ - widest * len(x) - 1e-9)))
                 half = max(least, int(np.floor((differ + (len(b) - len(x)) * q) / 2 + 1e-9)) + 1)
-                rows.append((len(x), differ, linked, 0 if linked else differ - least + 1, max(0, differ - half + 1), marks[: differ - least + 1 + TYPICAL]))
-            n, differ, linked, seeks, offers, marks = zip(*rows, strict=True) if rows else ((),) * 6
+                rows.append((len(x), differ, int(gone.sum()), linked, 0 if linked else differ - least + 1, max(0, differ - half + 1), marks[: differ - least + 1 + TYPICAL]))
+            n, differ, lacks, linked, seeks, offers, marks = zip(*rows, strict=True) if rows else ((),) * 7
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(differ, pa.int64()), pa.array(linked, pa.bool_()),
+                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(differ, pa.int64()), pa.array(lacks, pa.int64()), pa.array(linked, pa.bool_()),
                  pa.array(seeks, pa.int64()), pa.array(offers, pa.int64()), pa.array(marks, pa.list_(pa.int64()))],
-                names=["node", "leader", "n", "differ", "linked", "seeks", "offers", "marks"])
+                names=["node", "leader", "n", "differ", "lacks", "linked", "seeks", "offers", "marks"])
 
     both = pairs.join(sets.toDF("node", "own"), "node").join(sets.toDF("leader", "lead"), "leader").select("node", "leader", "own", "lead")
-    return both.mapInArrow(run, "node long, leader long, n long, differ long, linked boolean, seeks long, offers long, marks array<long>")
+    return both.mapInArrow(run, "node long, leader long, n long, differ long, lacks long, linked boolean, seeks long, offers long, marks array<long>")
 
 
 def _rarest_first(compared: DataFrame) -> DataFrame:
-    """``compared`` with the shingles in which most of a leader's group differ from it moved to the end of ``marks``.
+    """``compared`` with the shingles in which much of a leader's group differs from it moved to the end of ``marks``.
 
+    ``usual`` is the number of those that the leader lacks.
     Where the leader itself was edited, all others differ from it by the same shingles.
     """
     close = compared.where("differ <= n")
@@ -201,22 +204,45 @@ def _rarest_first(compared: DataFrame) -> DataFrame:
         F.slice(F.sort_array(F.collect_list(F.struct("count", "mark")), asc=False), 1, TYPICAL).getField("mark").alias("usual"))
     usual_first = F.coalesce("usual", F.expr("array()").cast("array<long>"))
     late = F.concat(F.array_except("marks", usual_first), F.reverse(F.array_intersect(usual_first, "marks")))
-    return compared.join(usual, "leader", "left").withColumn("marks", late).drop("usual")
+    shared = F.size(F.filter(usual_first, lambda mark: mark % 2 == 0)).alias("usual")
+    return compared.join(usual, "leader", "left").select(*(c for c in compared.columns if c != "marks"), late.alias("marks"), shared)
+
+
+def _meeting_places(compared: DataFrame) -> DataFrame:
+    """One row for each set and differing shingle by which it may meet others of its leader's group.
+
+    Shingles held by one set only are left out, and of those held by the same sets, as the
+    shingles around one edit are, the first is enough.
+    """
+    listed = F.slice("marks", 1, F.greatest("seeks", "offers").cast("int"))
+    entries = compared.select(*(c for c in compared.columns if c != "marks"), F.posexplode(listed).alias("at", "mark"))
+    member = F.xxhash64("node", F.col("at") < F.col("seeks"), F.col("at") < F.col("offers")).cast("decimal(20,0)")
+    holders = entries.groupBy("leader", "mark").agg(
+        F.count("*").alias("many"), F.sum(member).alias("holders"), F.min("at").alias("first")).where("many > 1")
+    chosen = holders.groupBy("leader", "many", "holders", (F.col("mark") % 2).alias("kind")).agg(F.min_by("mark", "first").alias("mark"))
+    return entries.join(chosen.select("leader", "mark"), ["leader", "mark"], "left_semi")
 
 
 def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(u, v): enough links between sets to connect every component."""
     compared = _rarest_first(_differences(_leaders(lists), sets, percent).checkpoint()).checkpoint()
 
+    entries = _meeting_places(compared).checkpoint()
+
     def side(name: str, role: str) -> DataFrame:
-        entries = compared.where(f"{role} > 0").select(
-            "leader", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "differ")), F.posexplode(F.slice("marks", 1, F.col(role).cast("int"))).alias(f"at_{name}", "mark"))
-        return entries
+        return entries.where(F.col("at") < F.col(role)).select("leader", "mark", *(
+            F.col(c).alias(f"{c}_{name}") for c in ("node", "n", "differ", "lacks", "linked", "offers", "usual", "at")))
 
     # What two sets can still share after their first common place must make up for how they differ from the leader.
     most = F.least(F.col("differ_x") - F.col("at_x"), F.col("differ_y") - F.col("at_y"))
     needed = F.col("differ_x") + F.col("differ_y") - (F.col("n_x") + F.col("n_y")) * ((100 - percent) / (100 + percent))
-    found = side("x", "seeks").join(side("y", "offers"), ["leader", "mark"]).where((F.col("node_x") != F.col("node_y")) & (2 * most >= needed - 1e-9))
+    # Sets that first meet in a shingle that both lack share no other kind but the usual ones.
+    lacking = (F.col("mark") % 2 == 0) | (2 * (F.least("lacks_x", "lacks_y") + F.col("usual_x")) >= needed - 1e-9)
+    # If neither links to the leader, both share half of their difference.
+    enough = (2 * most >= needed - 1e-9) & lacking & (F.col("linked_y") | (F.col("at_x") < F.col("offers_x")))
+    sizes = F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * percent
+    once = (F.col("node_x") < F.col("node_y")) | (F.col("linked_y") & (F.col("node_x") != F.col("node_y")))
+    found = side("x", "seeks").join(side("y", "offers"), ["leader", "mark"]).where(once & sizes & enough)
     pairs = found.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
     more = _compare(pairs, sets, percent).where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
     return compared.where("linked").select(F.col("node").alias("u"), F.col("leader").alias("v")).unionByName(more)
