@@ -11,8 +11,10 @@ neighbouring strings mostly share one, so there are far fewer anchors than bytes
 1. Anchors that occur once cannot belong to a repeat and are dropped.
 2. The strings of one anchor form a run. When the whole run occurs again, as inside a
    long shared passage, all its strings are repeats.
-3. Only runs at the ends of shared passages are left; their strings are compared one by
-   one, by 64-bit hashes of all their bytes.
+3. Runs that share only their anchor are cut into blocks. A block is dropped unless the
+   bytes that all its strings hold occur again, and is settled if it does as a whole.
+4. Only the strings of the blocks at the very ends of shared passages are left; they are
+   compared one by one, by 64-bit hashes of all their bytes.
 
 Common anchors are counted before the shuffle and never gathered. Null texts are empty,
 and texts shorter than ``length`` keep everything. Repeated rows are repeats of each other.
@@ -34,9 +36,12 @@ from feedpulse.session import checkpoint_root
 GRAM = 64
 
 #: Bytes of text in work at a time.
-PIECE = 1 << 20
+PIECE = 1 << 18
 
-#: Bits of the filter that picks the anchors whose strings are compared one by one. Its size is fixed.
+#: Strings in a block at each level below the runs.
+BLOCKS = (16, 1)
+
+#: Bits of the filter that picks the blocks to compare more closely. Its size is fixed.
 FILTER_BITS = 24
 
 _BASE = 0xD1342543DE82EF95
@@ -86,12 +91,12 @@ def _stretches(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
         k = to
 
 
-def runs(column: pa.Array, length: int) -> Iterator[tuple[Piece, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each stretch of text: (piece, anchor, context, row, shift, first, last) of its runs.
+def runs(column: pa.Array, length: int) -> Iterator[tuple[Piece, *tuple[np.ndarray, ...]]]:
+    """For each stretch of text: (piece, anchor, context, row, shift, place, first, last) of its runs.
 
     ``first`` and ``last`` are where a run's first and last string start in the piece;
     adding ``shift`` gives the place in the text of that ``row``. ``context`` is the hash
-    of all bytes of the run.
+    of all bytes of the run, ``place`` where its anchor is.
     """
     data, offsets = text_buffers(column)
     for a, b in _stretches(offsets, length):
@@ -102,7 +107,8 @@ def runs(column: pa.Array, length: int) -> Iterator[tuple[Piece, np.ndarray, np.
         ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)  # the first of equals
         place = (_sliding_least(ranked, length - GRAM + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
         starts = np.arange(len(place))
-        row = np.searchsorted(offsets, starts + a, side="right") - 1
+        k, to = np.searchsorted(offsets, [a, b], side="right")
+        row = np.repeat(np.arange(k - 1, to), np.diff(np.concatenate([[a], offsets[k:to], [b]])))[: len(place)]
         inside = starts + a + length <= offsets[row + 1]
         new = np.ones(len(place), dtype=bool)
         new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
@@ -112,21 +118,51 @@ def runs(column: pa.Array, length: int) -> Iterator[tuple[Piece, np.ndarray, np.
         stop = np.flatnonzero(np.append(new[1:], True) | ~np.append(inside[1:], False))
         last = stop[np.searchsorted(stop, first)]
         context = mix(piece.hashes(first, last + length) + (place[first] - first).astype(np.uint64)) + (last - first).astype(np.uint64)
-        yield piece, grams[place[first]], context, row[first], a - offsets[row[first]], first, last
+        yield piece, grams[place[first]], context, row[first], a - offsets[row[first]], place[first], first, last
+
+
+def _split(place: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs cut at every ``size`` strings, counted back from the anchor: (run, block's end, first, last)."""
+    low, high = (place - last) // size, (place - first) // size
+    counts = high - low + 1
+    run = np.repeat(np.arange(len(place)), counts)
+    block = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + low[run]
+    end = place[run] - block * size
+    return run, end, np.maximum(first[run], end - size + 1), np.minimum(last[run], end)
+
 
+def _has(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    top = keys >> np.uint64(64 - FILTER_BITS)
+    return (wanted[(top >> np.uint64(6)).astype(np.int64)] >> (top & np.uint64(63))) & np.uint64(1) == 1
 
-def _anchors(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, context, key, first, last) of every run."""
+
+def _blocks(docs: DataFrame, length: int, wanted: list[np.ndarray]) -> DataFrame:
+    """(core, whole, key, first, last): runs, or blocks of the runs whose cores are ``wanted`` at each level so far.
+
+    The core is a stretch of bytes that all strings of a block hold, the same for equal
+    strings; ``whole`` covers the block. A task cuts equal ones
+    once, as all of them are known to be repeats.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = [np.zeros(0, dtype=np.uint64)] * len(BLOCKS)
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for _, anchor, context, row, shift, first, last in runs(batch.column(1), length):
+            for piece, core, whole, row, shift, place, first, last in runs(batch.column(1), length):
+                for level, (size, filter_) in enumerate(zip(BLOCKS, wanted, strict=False)):
+                    use = np.flatnonzero(_has(filter_, core))
+                    fresh, at = np.unique(whole[use], return_index=True)
+                    use = use[at[~np.isin(fresh, seen[level])]]
+                    seen[level] = np.union1d(seen[level], fresh)
+                    part, end, first, last = _split(place[use], first[use], last[use], size)
+                    row, shift, place = row[use][part], shift[use][part], place[use][part]
+                    core = mix(piece.hashes(end, end - size + 1 + length))
+                    whole = mix(piece.hashes(first, last + length)) + (last - first).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)), pa.array(keys[row]), pa.array(first + shift), pa.array(last + shift)],
-                    names=["anchor", "context", "key", "first", "last"])
+                    [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(keys[row]), pa.array(first + shift), pa.array(last + shift)],
+                    names=["core", "whole", "key", "first", "last"])
 
-    return docs.mapInArrow(run, "anchor long, context long, key long, first long, last long")
+    return docs.mapInArrow(run, "core long, whole long, key long, first long, last long")
 
 
 def _filter(keys: DataFrame, column: str) -> np.ndarray:
@@ -139,43 +175,19 @@ def _filter(keys: DataFrame, column: str) -> np.ndarray:
     return out.view(np.uint64)
 
 
-def _strings(docs: DataFrame, wanted: np.ndarray, length: int) -> DataFrame:
-    """(string, key, first): hash and place of each string of the wanted anchors' runs, equal runs once in a task."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.uint64)
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for piece, anchor, context, row, shift, first, last in runs(batch.column(1), length):
-                top = anchor >> np.uint64(64 - FILTER_BITS)
-                use = np.flatnonzero((wanted[(top >> np.uint64(6)).astype(np.int64)] >> (top & np.uint64(63))) & np.uint64(1))
-                fresh, at = np.unique(context[use], return_index=True)
-                use = use[at[~np.isin(fresh, seen)]]
-                seen = np.union1d(seen, fresh)
-                if len(use):
-                    counts = last[use] - first[use] + 1
-                    starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first[use], counts)
-                    string = mix(piece.hashes(starts, starts + length))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(string.view(np.int64)), pa.array(np.repeat(keys[row[use]], counts)), pa.array(starts + np.repeat(shift[use], counts))],
-                        names=["string", "key", "first"])
-
-    return docs.mapInArrow(run, "string long, key long, first long")
-
-
-def _occurring_again(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value of ``column`` is on more than one row."""
-    return rows.join(rows.groupBy(column).count().where("count > 1").select(column), column)
-
-
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """(key, first, last): where strings that occur again start in the texts of ``docs`` (key, text)."""
-    shared = _occurring_again(_anchors(docs, length), "anchor").checkpoint()
-    again = shared.groupBy("context").count().where("count > 1").select("context")
-    whole = shared.join(again, "context").select("key", "first", "last")
-    ends = shared.join(again, "context", "left_anti").select("anchor")
-    single = _occurring_again(_strings(docs, _filter(ends, "anchor"), length), "string")
-    return whole.unionByName(single.select("key", "first", F.col("first").alias("last"))).distinct()
+    wanted, found = [], None
+    for level in range(len(BLOCKS) + 1):
+        rows = _blocks(docs, length, list(wanted))
+        again = rows.groupBy("core").count().where("count > 1").select("core")
+        shared = rows.join(again, "core").checkpoint()
+        twice = shared.groupBy("whole").count().where("count > 1").select("whole")
+        places = shared.join(twice, "whole").select("key", "first", "last")
+        found = places if found is None else found.unionByName(places)
+        if level < len(BLOCKS):
+            wanted.append(_filter(shared.join(twice, "whole", "left_anti"), "core"))
+    return found.distinct()
 
 
 def cut(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[bytes, int]:
