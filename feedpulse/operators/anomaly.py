@@ -156,7 +156,7 @@ def alert_messages(series: DataFrame, a: float = 4.0, n: int = 5) -> DataFrame:
     latest = (with_prev.withColumn("_rn", F.row_number().over(last))
                        .where((F.col("_rn") == 1) & F.col("is_alert")))
     deviation = round_half_even(100.0 * F.abs(1.0 - F.try_divide(F.col("value"), F.col("_prev"))), 1)
-    dev_text = F.coalesce(F.format_string("%.1f%%", F.col("deviation_pct")), F.lit("n/a"))
+    dev_text = F.when(F.col("deviation_pct").isNull(), "n/a").otherwise(F.format_string("%.1f%%", F.col("deviation_pct")))
     message = F.concat(F.lit("Metric "), F.col("metric"), F.lit(": current value "),
                        F.format_string("%.2f", F.col("value")), F.lit(", deviation from the previous slot "),
                        dev_text)

@@ -25,7 +25,6 @@ from feedpulse.operators.metrics import is_like, is_view
 
 TEST_COLUMNS = ["method", "n_a", "n_b", "statistic", "df", "z", "p_value"]
 # Users (group, position, CTR: about 24 bytes each) broadcast to every task at most.
-BROADCAST_USERS = 2_000_000
 
 
 def user_ctr(feed: DataFrame, start, end, groups: Sequence[int]) -> DataFrame:
@@ -241,12 +240,8 @@ def aa_resample_tests(users: DataFrame, a: int, b: int, iterations: int = 10000,
     draws = spark.range(1, iterations + 1, numPartitions=parts).select(F.col("id").cast("int").alias("iteration"))
     drawn = draws.mapInPandas(_draw_indices(seed, n, counts), "iteration int, exp_group int, idx long")
     # The draws outnumber their input rows by 2 * size, so the optimizer's estimate
-    # is far too small: never broadcast them. The users are broadcast only when
-    # their exact count says they fit; otherwise both sides are shuffled.
-    if sum(counts.values()) <= BROADCAST_USERS:
-        sample = drawn.join(F.broadcast(numbered), ["exp_group", "idx"], "inner")
-    else:
-        sample = drawn.hint("shuffle_merge").join(numbered, ["exp_group", "idx"], "inner")
+    # is far too small: never broadcast them.
+    sample = drawn.hint("shuffle_merge").join(numbered, ["exp_group", "idx"], "inner")
     tests = stats.welch_test(sample, "ctr", "exp_group", a, b, by=["iteration"])
     return tests.select("iteration", F.lit(n).cast("long").alias("sample_size"), "t", "df", "p_value")
 

@@ -23,12 +23,13 @@ def load_daily_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, d
     cube = etl.daily_cube(feed, messages, day).drop("event_date")
     cube_table.replace_day(spark, table, day, cube)
     if log_dir is not None:
-        cube_table.export_tsv(cube.withColumn("event_date", F.lit(as_date(day))), log_dir)
+        loaded = cube_table.read_cube_table(spark, table).where(F.col("event_date") == F.lit(as_date(day)))
+        cube_table.export_tsv(loaded, log_dir)
     return cube_table.read_cube_table(spark, table)
 
 
 def backfill_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, first, last, location: str,
-                  state_dir: str, table: str = "activity_cube", max_days: int | None = None) -> DataFrame:
+                  state_dir: str, table: str = "activity_cube") -> DataFrame:
     """Rebuild the cube for every date in ``[first, last]``, one partition per date.
 
     All dates are rolled up in one distributed job and staged as Parquet
@@ -36,8 +37,7 @@ def backfill_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, fir
     staged rows and marked done. Started again with the same ``state_dir``
     after a stop, the run reuses the finished staging and skips dates already
     marked; each replacement is idempotent, so the table ends as after one
-    uninterrupted run. Dates without events end with no rows. ``max_days``
-    bounds the dates replaced by one call (the rest wait for the next call).
+    uninterrupted run. Dates without events end with no rows.
     A state folder belongs to one range; reusing it for another is an error.
     """
     first, last = as_date(first), as_date(last)
@@ -58,14 +58,10 @@ def backfill_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, fir
     rows = spark.read.schema("dimension string, dimension_value string, views long, likes long, "
                              "messages_received long, messages_sent long, users_received long, "
                              "users_sent long, event_date date").parquet(staged)
-    replaced = 0
     for day in cube_table.dates_between(first, last):
         marker = f"done/{day.isoformat()}"
         if fs.exists(marker):
             continue
-        if max_days is not None and replaced >= max_days:
-            break
         cube_table.replace_day(spark, table, day, rows.where(F.col("event_date") == F.lit(day)).drop("event_date"))
         fs.write_text(marker, "")
-        replaced += 1
     return cube_table.read_cube_table(spark, table)

@@ -165,7 +165,7 @@ def thousands(c) -> F.Column:
 
 def feed_report(kpi_day: DataFrame) -> DataFrame:
     """The feed KPI row as a dated five-line message."""
-    ctr_text = F.coalesce(F.format_string("%.2f", F.col("ctr")), F.lit("n/a"))
+    ctr_text = F.when(F.col("ctr").isNull(), "n/a").otherwise(F.format_string("%.2f", F.col("ctr")))
     message = F.concat_ws(
         "\n",
         F.concat(F.lit("Feed report for "), F.date_format("day", "yyyy-MM-dd")),
@@ -188,7 +188,11 @@ def app_report(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
     feed_daily = feed_daily_table(feed, previous, latest)
     msg_daily = messenger_daily_table(messages, previous, latest)
     metrics = ["views", "likes", "posts", "ctr", "messages_sent"]
-    changes = (day_over_day_change(report_change_series(feed_daily, msg_daily))
+    # A day without events counts as zero views, likes, posts and messages; its CTR stays unknown.
+    days = feed.sparkSession.createDataFrame([(m, d) for m in metrics for d in (previous, latest)], "metric string, date date")
+    counted = F.when(F.col("metric") != "ctr", F.coalesce("value", F.lit(0.0))).otherwise(F.col("value"))
+    series = days.join(report_change_series(feed_daily, msg_daily), ["metric", "date"], "left").withColumn("value", counted)
+    changes = (day_over_day_change(series)
                .where(F.col("date") == F.lit(latest)).select("metric", F.col("change_pct").alias("value")))
     parts = (feed_daily.where(F.col("date") == F.lit(latest))
              .select(F.lit("feed_users").alias("metric"), F.col("dau").cast("double").alias("value"))
@@ -197,10 +201,11 @@ def app_report(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
              .unionByName(changes))
     # One global aggregate over at most seven rows: the report row exists even on a day without events.
     row = parts.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
-                      for m in ["feed_users", "messenger_users", *metrics]]).withColumn("date", F.lit(latest))
+                      for m in ["feed_users", "messenger_users", *metrics]]).withColumn("date", F.lit(latest)).fillna(
+        0.0, ["feed_users", "messenger_users"])
 
     def pct(c):
-        return F.coalesce(F.format_string("%.2f%%", F.col(c)), F.lit("n/a"))
+        return F.when(F.col(c).isNull(), "n/a").otherwise(F.format_string("%.2f%%", F.col(c)))
 
     message = F.concat_ws(
         "\n",

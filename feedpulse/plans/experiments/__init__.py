@@ -197,4 +197,4 @@ def aa_calibration_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aa_pvalue_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A/A p-values in 20 bins over [0, 1]; flat bars mean a well-calibrated split."""
     pv = _aa_pvalues(spark, tables_dir).select(F.lit("aa").alias("test"), "p_value")
-    return ex.histogram(pv, "p_value", ["test"], bins=20, edges=(0.0, 1.0)).drop("test")
+    return ex.histogram(pv, "p_value", ["test"], bins=20, edges=(0.0, 1.0)).drop("test").withColumnRenamed("users", "tests")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date
 from feedpulse.schemas import ACTIVITY_CUBE, CUBE_COUNTERS
+from feedpulse.sources.hadoop_fs import FileSystem
 
 DATA_COLUMNS = ["dimension", "dimension_value", *CUBE_COUNTERS]
 
@@ -34,9 +35,11 @@ def ensure_cube_table(spark: SparkSession, location: str, table: str = "activity
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", table):
         raise ValueError(f"not a plain table name: {table!r}")
+    folder = FileSystem(spark, location)
+    folder.create()
     if spark.catalog.tableExists(table):
         found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").first()
-        if found is None or found["data_type"].rstrip("/") not in (location.rstrip("/"), "file:" + location.rstrip("/")):
+        if found is None or FileSystem(spark, found["data_type"]).address() != folder.address():
             raise ValueError(f"table {table} already points at {found and found['data_type']}")
     else:
         cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ACTIVITY_CUBE.fields

@@ -19,6 +19,14 @@ class FileSystem:
     def _path(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(self._base, name)
 
+    def create(self) -> None:
+        """Make the base folder where it is missing."""
+        self._fs.mkdirs(self._base)
+
+    def address(self) -> str:
+        """The base folder's full address, with scheme and host."""
+        return str(self._fs.makeQualified(self._base).toString()).rstrip("/")
+
     def exists(self, name: str) -> bool:
         return bool(self._fs.exists(self._path(name)))
 

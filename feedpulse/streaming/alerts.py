@@ -1,84 +1,51 @@
-"""Streaming alerts: each closed 15-minute slot judged once, surviving restarts.
-
-Feed and messenger events are unioned into one stream. Two chained stateful
-aggregations, (slot, service, user) and then (slot, service), run in append
-mode, so a slot is emitted exactly once, when the watermark passes its end.
-Every micro-batch adds its closed slots to a slot history and judges them
-with the batch operators of ``feedpulse.operators.anomaly``: the band of
-the five slots before, smoothed over the last three raw bands. The history
-holds 96 slots a day per metric whatever the event volume, so judging reads
-all of it. Both history and verdicts are written through the exactly-once
-folder sink, keyed by batch id.
+"""Slot alerts from a stream: each closed 15-minute slot judged once, surviving restarts.
+
+The slot history comes from the running counters that ``feedpulse.streaming.slots``
+keeps for each service, so rows that arrive up to five days late still correct the
+history. A service's slot is closed once a later slot of the same service has begun
+and ``delay`` has passed, so one service running ahead never closes the other's slots.
+``judge_closed_slots`` judges every closed slot that has no verdict yet, with the batch
+operators of ``feedpulse.operators.anomaly``, and is run after each batch of the slot
+streams. Verdicts are committed whole; a run that fails leaves none and the next one
+judges the same slots.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import ratio, round_half_even
 from feedpulse.operators import anomaly
-from feedpulse.operators.metrics import is_like, is_view
+from feedpulse.streaming import slots
 from feedpulse.streaming.sink import CommittedFolders
 
-HISTORY_SCHEMA = "metric string, ts timestamp, value double"
 VERDICT_SCHEMA = "metric string, ts timestamp, value double, top double, bottom double, is_alert boolean"
 
 
-def closed_slots(feed: DataFrame, messages: DataFrame, lateness: str = "1 hour", minutes: int = 15,
-                 min_time=None) -> DataFrame:
-    """Per closed (slot, service): users, views, likes (feed) or users and messages sent (messenger)."""
-    f = feed.select(F.lit("feed").alias("service"), "time", "user_id", "action",
-                    F.lit(None).cast("long").alias("receiver_id"))
-    m = messages.select(F.lit("messenger").alias("service"), "time", "user_id",
-                        F.lit(None).cast("string").alias("action"), "receiver_id")
-    rows = f.unionByName(m)
-    if min_time is not None:
-        rows = rows.where(F.col("time") >= F.lit(min_time))
-    per_user = (rows.withWatermark("time", lateness)
-                .groupBy(F.window("time", f"{minutes} minutes").alias("slot"), "service", "user_id")
-                .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"),
-                     F.count("receiver_id").alias("sent")))
-    per_slot = (per_user.groupBy(F.window(F.window_time("slot"), f"{minutes} minutes").alias("slot"), "service")
-                .agg(F.count("*").alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
-                     F.sum("sent").alias("sent")))
-    return per_slot.select(F.col("slot.start").alias("ts"), "service", "users", "views", "likes", "sent")
-
+def closed_series(feed_slots: DataFrame, messenger_slots: DataFrame, delay: dt.timedelta = dt.timedelta(0),
+                  minutes: int = 15) -> DataFrame:
+    """The six alert metrics of the closed slots, each service by its own newest slot."""
+    closed = []
+    for service in (feed_slots, messenger_slots):
+        newest = service.agg(F.max("ts").alias("newest"))
+        end = F.col("ts") + F.lit(dt.timedelta(minutes=minutes)) + F.lit(delay)
+        closed.append(service.join(F.broadcast(newest), end <= F.col("newest")).drop("newest"))  # newest is one row
+    return anomaly.metric_long(*closed)
 
-def slots_to_metrics(slots: DataFrame) -> DataFrame:
-    """Closed slot rows as the six alert metrics in long (metric, ts, value) form."""
-    feed = slots.where(F.col("service") == "feed").select(
-        "ts", F.col("users").cast("double").alias("users"), F.col("views").cast("double").alias("views"),
-        F.col("likes").cast("double").alias("likes"), round_half_even(ratio("likes", "views"), 4).alias("ctr"))
-    msg = slots.where(F.col("service") == "messenger").select(
-        "ts", F.col("users").cast("double").alias("users_mes"), F.col("sent").cast("double").alias("sent_messages"))
-    return (feed.unpivot(["ts"], list(anomaly.FEED_METRICS), "metric", "value")
-            .unionByName(msg.unpivot(["ts"], list(anomaly.MESSENGER_METRICS), "metric", "value"))
-            .select("metric", "ts", "value"))
 
-
-def start_alert_stream(slots: DataFrame, output: str, checkpoint: str, a: float = 4.0, n: int = 5,
-                       available_now: bool = True):
-    """Judge each batch of closed slots against the stored history; write history and verdicts."""
-    spark = slots.sparkSession
+def judge_closed_slots(spark: SparkSession, feed_output: str, messenger_output: str, output: str,
+                       delay: dt.timedelta = dt.timedelta(0), a: float = 4.0, n: int = 5) -> None:
+    """Judge the closed slots without a verdict and add their verdicts to ``output``."""
     sink = CommittedFolders(spark, output)
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        if sink.committed(batch_id):
-            return
-        new = slots_to_metrics(batch)
-        history = sink.read("history", HISTORY_SCHEMA).drop("batch_id")
-        series = history.unionByName(new).dropDuplicates(["metric", "ts"])
-        judged = anomaly.judged_series(series, a, n).join(new.select("metric", "ts"), ["metric", "ts"], "left_semi")
-        sink.write(batch_id, {"history": new, "verdicts": judged.select("metric", "ts", "value", "top", "bottom",
-                                                                        "is_alert")})
-
-    writer = (slots.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(judge))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    series = closed_series(slots.slot_metrics(spark, feed_output, "feed"),
+                           slots.slot_metrics(spark, messenger_output, "messenger"), delay)
+    new = anomaly.judged_series(series, a, n).join(verdicts(spark, output), ["metric", "ts"], "left_anti")
+    run = sink.commits().agg(F.max("batch_id")).first()[0]
+    sink.write(0 if run is None else run + 1, {"verdicts": new.select("metric", "ts", "value", "top", "bottom", "is_alert")})
 
 
-def verdicts(spark, output: str) -> DataFrame:
+def verdicts(spark: SparkSession, output: str) -> DataFrame:
     """Every judged slot: metric, ts, value, top, bottom, is_alert."""
     return CommittedFolders(spark, output).read("verdicts", VERDICT_SCHEMA).drop("batch_id")

@@ -49,14 +49,35 @@ def test_day_without_events_is_emptied(spark, sf001):
     assert out.where(F.col("event_date") == dt.date(2025, 12, 19)).count() > 0
 
 
-def test_backfill_resumes_to_the_same_table(spark, sf001):
+@pytest.mark.parametrize("prefix", ["", "file://"])
+def test_load_creates_a_missing_table(spark, sf001, prefix):
+    run, table = new_run_dir(spark, "tests"), f"cube_{uuid.uuid4().hex[:10]}"
+    location = f"{prefix}{run.removeprefix('file://')}/not/yet"
+    feed, messages = plans.feed(spark, sf001), plans.messages(spark, sf001)
+    once = spark_rows(loads.load_daily_cube(spark, feed, messages, DAY, location, table, log_dir=f"{run}/log"))
+    assert once and once == spark_rows(loads.load_daily_cube(spark, feed, messages, DAY, location, table))
+    assert cube_table.read_tsv(spark, f"{run}/log").count() == len(once)
+
+
+def test_backfill_resumes_to_the_same_table(spark, sf001, monkeypatch):
     feed, messages = plans.feed(spark, sf001), plans.messages(spark, sf001)
     first, last = dt.date(2026, 2, 10), dt.date(2026, 2, 16)
     run_a, loc_a, table_a = fresh_table(spark, sf001)
     straight = spark_rows(loads.backfill_cube(spark, feed, messages, first, last, loc_a, f"{run_a}/state", table_a))
     run_b, loc_b, table_b = fresh_table(spark, sf001)
     state = f"{run_b}/state"
-    loads.backfill_cube(spark, feed, messages, first, last, loc_b, state, table_b, max_days=3)
+    replace, days = cube_table.replace_day, []
+
+    def fail_on_fourth(spark, table, day, rows):
+        if len(days) == 3:
+            raise OSError("made up for the test")
+        days.append(day)
+        replace(spark, table, day, rows)
+
+    monkeypatch.setattr(cube_table, "replace_day", fail_on_fourth)
+    with pytest.raises(OSError):
+        loads.backfill_cube(spark, feed, messages, first, last, loc_b, state, table_b)
+    monkeypatch.undo()
     resumed = spark_rows(loads.backfill_cube(spark, feed, messages, first, last, loc_b, state, table_b))
     assert resumed == straight
     assert spark_rows(loads.backfill_cube(spark, feed, messages, first, last, loc_b, state, table_b)) == straight

@@ -38,20 +38,25 @@ def test_stream_equals_batch_after_restart(spark):
     assert spark_rows(got) == spark_rows(anomaly.feed_slots(everything, lo, hi))
 
 
-def test_alert_stream_judges_each_closed_slot_once(spark):
+def test_each_closed_slot_is_judged_once_by_its_own_service(spark):
     run = new_run_dir(spark, "alert-test")
-    rows = [(u, "view", 15 * s + u % 10, 0) for s in range(12) for u in range(1, 4 + s % 3)]
-    feed = feed_batch(spark, rows)
-    msgs = spark.createDataFrame([], schemas.MESSAGE_ACTIONS)
-    feed.coalesce(1).write.parquet(f"{run}/feed")
-    msgs.write.parquet(f"{run}/msg")
-    closed = alerts.closed_slots(slots.read_event_stream(spark, f"{run}/feed", schemas.FEED_ACTIONS),
-                                 slots.read_event_stream(spark, f"{run}/msg", schemas.MESSAGE_ACTIONS),
-                                 lateness="0 seconds")
-    alerts.start_alert_stream(closed, f"{run}/out", f"{run}/ckpt").awaitTermination()
-    verdicts = alerts.verdicts(spark, f"{run}/out")
-    keys = [(r["metric"], r["ts"]) for r in verdicts.collect()]
-    assert len(keys) == len(set(keys)) and len(keys) > 0
+    feed = feed_batch(spark, [(u, "view", 15 * s + u % 10, 0) for s in range(12) for u in range(1, 4 + s % 3)])
+    # The messenger runs ten hours ahead of the feed.
+    sent = [(u, u + 1, T0 + dt.timedelta(minutes=15 * s), 0, 30, "X", "Y", "iOS", "ads", 1, T0) for s in range(52) for u in range(1, 4)]
+    names = ["user_id", "receiver_id", "time", "gender", "age", "country", "city", "os", "source", "exp_group", "received_at"]
+    kinds = {f.name: f for f in schemas.MESSAGE_ACTIONS.fields}
+    messages = spark.createDataFrame(sent, type(schemas.MESSAGE_ACTIONS)([kinds[n] for n in names])).select(*kinds)
+    for late in (False, True):  # half of each service's rows, then the rest after a restart
+        for service, rows, schema in (("feed", feed, schemas.FEED_ACTIONS), ("messenger", messages, schemas.MESSAGE_ACTIONS)):
+            half = rows.where((rows.time >= T0 + dt.timedelta(minutes=90)) == late)
+            half.write.mode("append").parquet(f"{run}/{service}-in")
+            counts = slots.slot_user_counts(slots.read_event_stream(spark, f"{run}/{service}-in", schema), service)
+            slots.start_slot_stream(counts, f"{run}/{service}", f"{run}/{service}-ckpt").awaitTermination()
+        alerts.judge_closed_slots(spark, f"{run}/feed", f"{run}/messenger", f"{run}/verdicts")
+    lo, hi = T0, T0 + dt.timedelta(days=1)
+    assert spark_rows(slots.slot_metrics(spark, f"{run}/messenger", "messenger")) == spark_rows(anomaly.messenger_slots(messages, lo, hi))
+    keys = [(r["metric"], r["ts"]) for r in alerts.verdicts(spark, f"{run}/verdicts").collect()]
+    assert len(keys) == len(set(keys)) == 4 * 11 + 2 * 51
 
 
 def test_folder_sink_is_exactly_once(spark):
