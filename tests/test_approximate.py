@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from feedpulse.plans import audience, experiments
@@ -40,7 +42,7 @@ def test_weekly_audience_within_five_percent(spark, sf001):
 def test_pvalue_histogram_counts_every_test(spark, sf001):
     bins = experiments.aa_pvalue_histogram(spark, sf001).collect()
     assert all(0 <= r["bin"] < 20 for r in bins)
-    assert sum(r["users"] for r in bins) <= experiments.AA_ITERATIONS
-    assert sum(r["users"] for r in bins) > 0
+    pvalues = [r["p_value"] for r in experiments.aa_resample_tests(spark, sf001).collect() if r["p_value"] is not None]
+    assert {r["bin"]: r["tests"] for r in bins if r["tests"]} == dict(Counter(min(int(p * 20), 19) for p in pvalues))
 
 
