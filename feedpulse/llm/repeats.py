@@ -3,21 +3,21 @@
 A byte goes when any string of ``length`` bytes that covers it also starts somewhere
 else, in the same document or another. Matches never cross documents.
 
-Comparing every string of that length would ship the corpus many times over. Instead
-each string is represented by an anchor, the place in it where a hash of ``GRAM`` bytes
-is smallest. Equal strings have their anchor at the same distance from their start, and
-neighbouring strings mostly share one, so there are far fewer anchors than bytes:
-
-1. Anchors that occur once cannot belong to a repeat and are dropped.
-2. The strings of one anchor form a run. When the whole run occurs again, as inside a
-   long shared passage, all its strings are repeats.
-3. Runs that share only their anchor are cut into blocks. A block is dropped unless the
-   bytes that all its strings hold occur again, and is settled if it does as a whole.
-4. Only the strings of the blocks at the very ends of shared passages are left; they are
-   compared one by one, by 64-bit hashes of all their bytes.
-
-Common anchors are counted before the shuffle and never gathered. Null texts are empty,
-and texts shorter than ``length`` keep everything. Repeated rows are repeats of each other.
+One index of a large corpus fits no machine, so the text is first brought together by
+content. Each string of ``length`` bytes is represented by an anchor, the place in it where
+a hash of ``GRAM`` bytes is smallest. Equal strings have equal anchors, and neighbouring
+strings mostly share one; together these form a run.
+
+1. Runs whose anchor occurs once hold no repeat and are dropped. An anchor whose runs are
+   all equal needs no search: all their strings are repeats.
+2. Of the other anchors, each different run is fetched once. The runs of an anchor go to
+   one task, which builds a run-length index over them and marks the strings whose
+   matching statistics reach ``length``.
+3. An anchor with more than ``GROUP`` different runs, as at the edge of a passage that very
+   many texts share, is not gathered: its strings are compared by 64-bit hashes instead.
+
+Null texts are empty, and texts shorter than ``length`` keep everything. Repeated rows are
+repeats of each other.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.llm.run_index import repeated_until
 from feedpulse.llm.shingles import mix, text_buffers
 from feedpulse.session import checkpoint_root
 
@@ -38,11 +39,11 @@ GRAM = 64
 #: Bytes of text in work at a time.
 PIECE = 1 << 18
 
-#: Strings in a block at each level below the runs.
-BLOCKS = (16, 1)
+#: Bytes of runs in one index, except that the runs of an anchor stay together.
+INDEX = 1 << 20
 
-#: Bits of the filter that picks the blocks to compare more closely. Its size is fixed.
-FILTER_BITS = 24
+#: Different runs of one anchor that are indexed together at most.
+GROUP = 4000
 
 _BASE = 0xD1342543DE82EF95
 _BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(0xABCDEF))
@@ -91,12 +92,11 @@ def _stretches(offsets: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
         k = to
 
 
-def runs(column: pa.Array, length: int) -> Iterator[tuple[Piece, *tuple[np.ndarray, ...]]]:
-    """For each stretch of text: (piece, anchor, context, row, shift, place, first, last) of its runs.
+def runs(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each stretch of text: (anchor, context, row, first, last) of its runs.
 
-    ``first`` and ``last`` are where a run's first and last string start in the piece;
-    adding ``shift`` gives the place in the text of that ``row``. ``context`` is the hash
-    of all bytes of the run, ``place`` where its anchor is.
+    ``first`` and ``last`` are where a run's first and last string start in the text of
+    that ``row``. ``context`` is the hash of all bytes of the run.
     """
     data, offsets = text_buffers(column)
     for a, b in _stretches(offsets, length):
@@ -118,76 +118,118 @@ def runs(column: pa.Array, length: int) -> Iterator[tuple[Piece, *tuple[np.ndarr
         stop = np.flatnonzero(np.append(new[1:], True) | ~np.append(inside[1:], False))
         last = stop[np.searchsorted(stop, first)]
         context = mix(piece.hashes(first, last + length) + (place[first] - first).astype(np.uint64)) + (last - first).astype(np.uint64)
-        yield piece, grams[place[first]], context, row[first], a - offsets[row[first]], place[first], first, last
+        shift = a - offsets[row[first]]
+        yield grams[place[first]], context, row[first], (first + shift).astype(np.int32), (last + shift).astype(np.int32)
 
 
-def _split(place: np.ndarray, first: np.ndarray, last: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs cut at every ``size`` strings, counted back from the anchor: (run, block's end, first, last)."""
-    low, high = (place - last) // size, (place - first) // size
-    counts = high - low + 1
-    run = np.repeat(np.arange(len(place)), counts)
-    block = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + low[run]
-    end = place[run] - block * size
-    return run, end, np.maximum(first[run], end - size + 1), np.minimum(last[run], end)
+def _all_runs(docs: DataFrame, length: int) -> DataFrame:
+    """(anchor, run, key, first, last) of every run in the texts of ``docs`` (key, text)."""
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for anchor, context, row, first, last in runs(batch.column(1), length):
+                columns = anchor.view(np.int64), context.view(np.int64), keys[row], first, last
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "run", "key", "first", "last"])
 
-def _has(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    top = keys >> np.uint64(64 - FILTER_BITS)
-    return (wanted[(top >> np.uint64(6)).astype(np.int64)] >> (top & np.uint64(63))) & np.uint64(1) == 1
+    return docs.mapInArrow(find, "anchor long, run long, key long, first int, last int")
 
 
-def _blocks(docs: DataFrame, length: int, wanted: list[np.ndarray]) -> DataFrame:
-    """(core, whole, key, first, last): runs, or blocks of the runs whose cores are ``wanted`` at each level so far.
+def _fetch(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
+    """The bytes of the runs at ``places``, each from one of the texts with its key.
 
-    The core is a stretch of bytes that all strings of a block hold, the same for equal
-    strings; ``whole`` covers the block. A task cuts equal ones
-    once, as all of them are known to be repeats.
+    The merge join delivers equal texts one after another, and only the first is read.
     """
+    wanted = places.groupBy("key").agg(F.collect_list(F.struct("anchor", "run", "first", "last", "large")).alias("runs"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [np.zeros(0, dtype=np.uint64)] * len(BLOCKS)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for piece, core, whole, row, shift, place, first, last in runs(batch.column(1), length):
-                for level, (size, filter_) in enumerate(zip(BLOCKS, wanted, strict=False)):
-                    use = np.flatnonzero(_has(filter_, core))
-                    fresh, at = np.unique(whole[use], return_index=True)
-                    use = use[at[~np.isin(fresh, seen[level])]]
-                    seen[level] = np.union1d(seen[level], fresh)
-                    part, end, first, last = _split(place[use], first[use], last[use], size)
-                    row, shift, place = row[use][part], shift[use][part], place[use][part]
-                    core = mix(piece.hashes(end, end - size + 1 + length))
-                    whole = mix(piece.hashes(first, last + length)) + (last - first).astype(np.uint64)
+            for key, text, found in zip(*batch.columns, strict=True):
+                if key == previous:
+                    continue
+                previous, data, found = key, memoryview(text.as_buffer()), found.values
+                spans = zip(found.field("first").to_pylist(), found.field("last").to_pylist(), strict=True)
+                data = pa.array([data[a : b + length].tobytes() for a, b in spans], pa.binary())
+                yield pa.RecordBatch.from_arrays([found.field("anchor"), found.field("run"), found.field("large"), data], names=["anchor", "run", "large", "data"])
+
+    return docs.select("key", "text").join(wanted.hint("merge"), "key").select("key", "text", "runs").mapInArrow(
+        read, "anchor long, run long, large boolean, data binary")
+
+
+def _search(rows: pa.Table, length: int) -> pa.RecordBatch:
+    """(anchor, run, from, to): the strings of these runs that stand in two of them, by a run-length index over all."""
+    _, once = np.unique(rows["run"].to_numpy(), return_index=True)
+    rows = rows.take(once)
+    data = rows["data"].to_pylist()
+    text = np.frombuffer(b"\xff".join([*data, b""]), dtype=np.uint8)  # no UTF-8 text holds this byte
+    ends = np.cumsum([len(d) + 1 for d in data]) - 1
+    starts = np.append(0, ends[:-1] + 1)
+    until = np.minimum(repeated_until(text), np.repeat(ends, ends - starts + 1))  # strings end with their run
+    hit = np.append(until >= np.arange(len(text)) + length, False)
+    edge = np.flatnonzero(np.diff(np.append(False, hit).astype(np.int8)))
+    first, last = edge[::2], edge[1::2] - 1
+    run = np.searchsorted(starts, first, side="right") - 1
+    return pa.RecordBatch.from_arrays(
+        [rows["anchor"].combine_chunks().take(pa.array(run)), rows["run"].combine_chunks().take(pa.array(run)),
+         pa.array((first - starts[run]).astype(np.int32)), pa.array((last - starts[run]).astype(np.int32))],
+        names=["anchor", "run", "from", "to"])
+
+
+def _indexed(data: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of the runs of ``data``, with one index for about every ``INDEX`` bytes."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= INDEX:
+                rows = pa.Table.from_batches(waiting)
+                anchors = rows["anchor"].to_numpy()
+                whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may have more runs to come
+                if whole:
+                    yield _search(rows.slice(0, whole), length)
+                waiting = rows.slice(whole).to_batches()
+                size = sum(b.nbytes for b in waiting)
+        if waiting:
+            yield _search(pa.Table.from_batches(waiting), length)
+
+    return data.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "run", "data").mapInArrow(
+        search, "anchor long, run long, from int, to int")
+
+
+def _compared(data: DataFrame, length: int) -> DataFrame:
+    """Repeated strings of the runs of ``data``, by a hash of every string."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for anchor, run, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                n = len(text) - length + 1
+                hashes = mix(Piece(np.frombuffer(text, dtype=np.uint8)).hashes(slice(0, n), slice(length, len(text) + 1)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(core.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(keys[row]), pa.array(first + shift), pa.array(last + shift)],
-                    names=["core", "whole", "key", "first", "last"])
-
-    return docs.mapInArrow(run, "core long, whole long, key long, first long, last long")
-
+                    [pa.array(np.full(n, anchor)), pa.array(np.full(n, run)), pa.array(np.arange(n, dtype=np.int32)), pa.array(hashes.view(np.int64))],
+                    names=["anchor", "run", "from", "string"])
 
-def _filter(keys: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size in which the top bits of the keys are set."""
-    top = f"shiftrightunsigned({column}, {64 - FILTER_BITS})"
-    words = keys.selectExpr(f"cast(shiftright({top}, 6) as int) as word", f"shiftleft(1L, cast({top} % 64 as int)) as bit")
-    out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    for word, bits in words.groupBy("word").agg(F.bit_or("bit")).collect():
-        out[word] = bits
-    return out.view(np.uint64)
+    each = data.select("anchor", "run", "data").mapInArrow(strings, "anchor long, run long, from int, string long")
+    again = each.groupBy("string").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a < b").select("string")
+    return each.join(again, "string").select("anchor", "run", "from", F.col("from").alias("to"))
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """(key, first, last): where strings that occur again start in the texts of ``docs`` (key, text)."""
-    wanted, found = [], None
-    for level in range(len(BLOCKS) + 1):
-        rows = _blocks(docs, length, list(wanted))
-        again = rows.groupBy("core").count().where("count > 1").select("core")
-        shared = rows.join(again, "core").checkpoint()
-        twice = shared.groupBy("whole").count().where("count > 1").select("whole")
-        places = shared.join(twice, "whole").select("key", "first", "last")
-        found = places if found is None else found.unionByName(places)
-        if level < len(BLOCKS):
-            wanted.append(_filter(shared.join(twice, "whole", "left_anti"), "core"))
-    return found.distinct()
+    found = _all_runs(docs.select("key", "text"), length).checkpoint()
+    again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("differ")).where("n > 1")
+    shared = found.join(again.select("anchor", "differ"), "anchor").checkpoint()
+    mixed = shared.where("differ")
+    kinds = mixed.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("at"))
+    sizes = kinds.groupBy("anchor").agg((F.count("*") > GROUP).alias("large"))
+    data = _fetch(docs, kinds.join(sizes, "anchor").select("anchor", "run", "large", "at.*"), length).checkpoint()
+    marks = (kinds.where("n > 1").selectExpr("anchor", "run", "0 as from", "at.last - at.first as to")
+             .unionByName(_indexed(data.where("not large"), length))
+             .unionByName(_compared(data.where("large"), length)))
+    partly = mixed.join(marks, ["anchor", "run"]).selectExpr("key", "first + from as first", "first + to as last")
+    return shared.where("not differ").select("key", "first", "last").unionByName(partly)
 
 
 def cut(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -205,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id") -
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
     found = repeated_strings(docs.select("key", "text"), length)
-    places = found.groupBy("key").agg(F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
+    places = found.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("at")).select("key", "at.first", "at.last")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

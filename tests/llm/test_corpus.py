@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from feedpulse.llm import decontaminate, language_id, licenses, main_text, mixing, repeats, set_join, sharding, token_counts, vector_search
+from feedpulse.llm import decontaminate, language_id, licenses, main_text, mixing, repeats, run_index, set_join, sharding, token_counts, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 ODD = [None, "", "  \n ", "one", "one two three", "É ß 日本語 text", "word " * 3000, "same old text of six words", "same old text of six words"]
@@ -61,7 +61,22 @@ def test_components_equal_all_pairs(docs, texts):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group))
 
 
-def test_repeats_equal_all_windows(docs, texts):
+def test_run_index_finds_the_longest_string_that_stands_twice():
+    for seed in range(60):
+        rng = random.Random(seed)
+        base = [rng.choice(b"ab\0") for _ in range(40)]
+        text = b"\xff".join(bytes(base[:rng.randint(5, 40)] + [rng.choice(b"abc") for _ in range(rng.randint(0, 12))]) for _ in range(6)) + b"\xff"
+        until = run_index.repeated_until(np.frombuffer(text, dtype=np.uint8))
+        for i in range(len(text)):
+            n = 0
+            while i + n < len(text) and text.find(text[i:i + n + 1]) < text.rfind(text[i:i + n + 1]):
+                n += 1
+            assert max(until[i], i) == i + n
+
+
+@pytest.mark.parametrize("group", [4000, 1])
+def test_repeats_equal_all_windows(docs, texts, group, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP", group)  # 1: every anchor with different runs is compared by hashes
     length = 200
     every = [*(t or "" for t in texts), "no id at all"]
     seen = Counter(t.encode()[i:i + length] for t in every for i in range(len(t.encode()) - length + 1))
