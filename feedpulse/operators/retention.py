@@ -159,6 +159,32 @@ def campaign_cohort_retention(retention: DataFrame, as_of, source: str = "ads",
     return pooled_by_age(labelled, labelled_cells, keys, as_of).drop("cohorts")
 
 
+def campaign_return_frequency(feed: DataFrame, as_of, days: int = 30, follow_up: int = 14, source: str = "ads") -> DataFrame:
+    """How many users of the campaign cohort, and of the other cohorts of ``source``, came back on how many days.
+
+    Cohorts are those of ``campaign_cohort_retention``. Each user is followed for
+    ``follow_up`` days after their start; cohorts whose follow-up is not over are left out.
+    Users are reduced to a table of start dates and active days before cohorts are told apart.
+    """
+    own = (feed.where((F.col("time") < F.lit(as_instant(as_of))) & (F.col("source") == source))
+               .groupBy("user_id", utc_date("time").alias("date")).agg(F.count("*").alias("rows")))
+    age = F.datediff("date", F.min("date").over(Window.partitionBy("user_id")))
+    followed = F.col("age").between(1, follow_up)
+    users = own.withColumn("age", age).groupBy("user_id").agg(
+        F.min("date").alias("start_date"), F.count_if(followed).cast("int").alias("active_days"),
+        F.sum(F.when(followed, F.col("rows")).otherwise(0)).alias("actions"))
+    cells = (users.where(F.col("start_date") >= F.lit(cohort_cutoff(as_of, days)))
+                  .groupBy("start_date", "active_days").agg(F.count("*").alias("users"), F.sum("actions").alias("actions")))
+    sized = cells.withColumn("size", F.sum("users").over(Window.partitionBy("start_date")))
+    largest = F.min(F.struct(-F.col("size"), "start_date")).over(Window.partitionBy())["start_date"]
+    cohort = F.when(F.col("start_date") == largest, "campaign").otherwise("other_ads")
+    pooled = (sized.withColumn("cohort", cohort)
+                   .where(F.date_add("start_date", follow_up) < F.lit(as_date(as_of)))
+                   .groupBy("cohort", "active_days").agg(F.sum("users").alias("users"), F.sum("actions").alias("actions")))
+    share = F.col("users") / F.sum("users").over(Window.partitionBy("cohort"))
+    return pooled.select("cohort", "active_days", "users", share.alias("user_share"), "actions")
+
+
 def retention_curve(retention: DataFrame, as_of) -> DataFrame:
     """Per source and days since start: retention pooled over all cohorts old enough to have that age.
 

@@ -47,6 +47,21 @@ def audience_drop_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.audience_drop_segments(plans.feed(spark, tables_dir), DROP_DAY)
 
 
+def audience_drop_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of attribute values ranked by their unusual loss of users on 2026-02-03."""
+    return audience.audience_drop_pairs(plans.feed(spark, tables_dir), DROP_DAY)
+
+
+def app_audience_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily, weekly and monthly users of each service and the whole app, by source."""
+    return audience.app_audience_series(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), START, END)
+
+
+def audience_growth_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, retained, returned and gone users of each week, by source."""
+    return audience.audience_growth_weekly(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), START, END)
+
+
 def approx_weekly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate weekly users of each service, merged from daily sketches."""
     sketches = audience.daily_audience_sketches(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir))

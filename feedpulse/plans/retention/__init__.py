@@ -52,6 +52,11 @@ def campaign_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     return rt.campaign_cohort_retention(cohort_retention(spark, tables_dir), AS_OF)
 
 
+def campaign_return_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On how many of the 14 days after their start users of the campaign, and of other ads, came back."""
+    return rt.campaign_return_frequency(plans.feed(spark, tables_dir), AS_OF, COHORT_DAYS)
+
+
 def retention_source_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mann-Whitney of ads against organic cells, on retention and on churn.
 
