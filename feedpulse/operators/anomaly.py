@@ -166,9 +166,9 @@ def alert_messages(series: DataFrame, a: float = 4.0, n: int = 5) -> DataFrame:
 
 def day_ago_deviation(series: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Each slot against the same slot exactly 24 hours earlier; alert when |deviation| > threshold."""
-    earlier = series.select("metric", (F.col("ts") + F.expr("INTERVAL 24 HOURS")).alias("ts"),
-                            F.col("value").alias("day_ago_value"))
-    joined = series.join(earlier, ["metric", "ts"], "inner")
+    day = 24 * 60 * 60
+    earlier = Window.partitionBy("metric").orderBy(F.unix_seconds("ts")).rangeBetween(-day, -day)
+    joined = series.select("*", F.count("*").over(earlier).alias("found"), F.first("value").over(earlier).alias("day_ago_value")).where("found > 0")
     dev = F.try_divide(F.col("value"), F.col("day_ago_value")) - 1.0
     return joined.select("metric", "ts", "value", "day_ago_value", dev.alias("deviation")).withColumn(
         "is_alert", F.coalesce(F.abs(F.col("deviation")) > threshold, F.lit(False)))

@@ -24,7 +24,6 @@ from feedpulse.session import checkpoint_root
 from feedpulse.operators.metrics import is_like, is_view
 
 TEST_COLUMNS = ["method", "n_a", "n_b", "statistic", "df", "z", "p_value"]
-# Users (group, position, CTR: about 24 bytes each) broadcast to every task at most.
 
 
 def user_ctr(feed: DataFrame, start, end, groups: Sequence[int]) -> DataFrame:
@@ -94,10 +93,11 @@ def mann_whitney_rows(df: DataFrame, value: str, a, b, group: str = "exp_group",
 def smoothed_ctr(users: DataFrame, alpha: float = 5.0) -> DataFrame:
     """``(likes + alpha * g) / (views + alpha)`` with ``g`` the user's own group's global CTR.
 
-    The per-group CTRs form a table with one row per group, joined by group.
+    The per-group CTRs form a table with one row per group, joined by group. Users without
+    a group are left out, on both sides alike, so that Spark computes ``users`` once.
     """
     g = F.broadcast(global_ctr(users))
-    joined = users.join(g, "exp_group", "left")
+    joined = users.join(g, "exp_group")
     smooth = (F.col("likes") + alpha * F.col("global_ctr")) / (F.col("views") + alpha)
     return joined.select("exp_group", "user_id", "likes", "views", "ctr", smooth.alias("smoothed_ctr"))
 

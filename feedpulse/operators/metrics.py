@@ -41,6 +41,13 @@ def feed_kpi_day(feed: DataFrame, day) -> DataFrame:
              round_half_even(ratio("likes", "views"), 2).alias("ctr"))
 
 
+def kpi_of_day(daily: DataFrame, day) -> DataFrame:
+    """The row of ``feed_kpi_day`` from the daily series; zeros if ``day`` is not in it."""
+    row = daily.where(F.col("date") == F.lit(as_date(day))).agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("dau", "views", "likes")])
+    return row.select(F.lit(as_date(day)).alias("day"), "*", round_half_even(ratio("likes", "views"), 2).alias("ctr"))
+
+
 def feed_kpi_daily(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Per date from ``as_of - days`` to ``as_of - 1``: date, dau, views, likes, ctr (4 places)."""
     end = as_date(as_of) - dt.timedelta(days=1)
@@ -177,32 +184,26 @@ def feed_report(kpi_day: DataFrame) -> DataFrame:
                           message.alias("message"))
 
 
-def app_report(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
+def app_report(feed_daily: DataFrame, messenger_daily: DataFrame, as_of) -> DataFrame:
     """One message row: latest feed and messenger users and five day-over-day changes.
 
-    Only the latest and the previous date are scanned; everything is joined
-    on the report date, so the row exists even on a day without events.
+    Reads the daily tables of the app report. Every metric has a value on the latest
+    and the previous date, so the row exists even on a day without events.
     """
     latest = as_date(as_of) - dt.timedelta(days=1)
     previous = latest - dt.timedelta(days=1)
-    feed_daily = feed_daily_table(feed, previous, latest)
-    msg_daily = messenger_daily_table(messages, previous, latest)
-    metrics = ["views", "likes", "posts", "ctr", "messages_sent"]
+    users, changes = {"dau": "feed_users", "senders": "messenger_users"}, ["views", "likes", "posts", "ctr", "messages_sent"]
     # A day without events counts as zero views, likes, posts and messages; its CTR stays unknown.
-    days = feed.sparkSession.createDataFrame([(m, d) for m in metrics for d in (previous, latest)], "metric string, date date")
+    days = feed_daily.sparkSession.createDataFrame(
+        [(m, d) for m in (*users, *changes) for d in (previous, latest)], "metric string, date date")
     counted = F.when(F.col("metric") != "ctr", F.coalesce("value", F.lit(0.0))).otherwise(F.col("value"))
-    series = days.join(report_change_series(feed_daily, msg_daily), ["metric", "date"], "left").withColumn("value", counted)
-    changes = (day_over_day_change(series)
-               .where(F.col("date") == F.lit(latest)).select("metric", F.col("change_pct").alias("value")))
-    parts = (feed_daily.where(F.col("date") == F.lit(latest))
-             .select(F.lit("feed_users").alias("metric"), F.col("dau").cast("double").alias("value"))
-             .unionByName(msg_daily.where(F.col("date") == F.lit(latest))
-                          .select(F.lit("messenger_users").alias("metric"), F.col("senders").cast("double").alias("value")))
-             .unionByName(changes))
-    # One global aggregate over at most seven rows: the report row exists even on a day without events.
-    row = parts.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m)
-                      for m in ["feed_users", "messenger_users", *metrics]]).withColumn("date", F.lit(latest)).fillna(
-        0.0, ["feed_users", "messenger_users"])
+    found = (metric_series(feed_daily, ["dau", "views", "likes", "posts", "ctr"])
+             .unionByName(metric_series(messenger_daily, ["senders", "messages_sent"]))
+             .where(F.col("date").isin(previous, latest)))
+    series = day_over_day_change(days.join(found, ["metric", "date"], "left").withColumn("value", counted))
+    row = series.where(F.col("date") == F.lit(latest)).groupBy("date").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(name) for m, name in users.items()],
+        *[F.max(F.when(F.col("metric") == m, F.col("change_pct"))).alias(m) for m in changes])
 
     def pct(c):
         return F.when(F.col(c).isNull(), "n/a").otherwise(F.format_string("%.2f%%", F.col(c)))
@@ -219,8 +220,8 @@ def app_report(feed: DataFrame, messages: DataFrame, as_of) -> DataFrame:
         F.concat(F.lit("Messages: "), pct("messages_sent")))
     return row.select(
         F.col("date").alias("report_date"),
-        F.coalesce("feed_users", F.lit(0)).cast("long").alias("feed_users"),
-        F.coalesce("messenger_users", F.lit(0)).cast("long").alias("messenger_users"),
+        F.col("feed_users").cast("long").alias("feed_users"),
+        F.col("messenger_users").cast("long").alias("messenger_users"),
         F.col("views").alias("views_change"), F.col("likes").alias("likes_change"),
         F.col("posts").alias("posts_change"), F.col("ctr").alias("ctr_change"),
         F.col("messages_sent").alias("messages_change"), message.alias("message"))

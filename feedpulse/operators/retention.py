@@ -198,15 +198,10 @@ def retention_curve(retention: DataFrame, as_of) -> DataFrame:
 def second_day_churn(retention: DataFrame, as_of) -> DataFrame:
     """Per source, pooled over cohorts whose next day is before ``as_of``: the share of new users
     not seen again on the day after their start."""
-    end = as_date(as_of)
-    cohorts = (retention.where(F.col("date") == F.col("start_date"))
-               .where(F.date_add("start_date", 1) < F.lit(end))
-               .select("source", "start_date", "cohort_size"))
-    returned = (retention.where(F.col("date") == F.date_add("start_date", 1))
-                .select("source", "start_date", F.col("active_users").alias("returned")))
-    pooled = (cohorts.join(returned, ["source", "start_date"], "left")
-              .groupBy("source").agg(F.sum("cohort_size").alias("cohort_users"),
-                                     F.coalesce(F.sum("returned"), F.lit(0)).alias("returned_users")))
+    age = F.datediff("date", "start_date")
+    pooled = (retention.where(F.date_add("start_date", 1) < F.lit(as_date(as_of))).groupBy("source").agg(
+        F.sum(F.when(age == 0, F.col("cohort_size"))).alias("cohort_users"),
+        F.coalesce(F.sum(F.when(age == 1, F.col("active_users"))), F.lit(0)).alias("returned_users")))
     return pooled.select("source", F.col("cohort_users").cast("long").alias("cohort_users"),
                          F.col("returned_users").cast("long").alias("returned_users"),
                          (1.0 - ratio("returned_users", "cohort_users")).alias("second_day_churn"))

@@ -14,6 +14,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedpulse.session import new_run_dir
 from feedpulse.sources import events
 
 
@@ -33,6 +34,21 @@ def activity_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.read_activity_cube(spark, table_path(tables_dir, "activity_cube"))
 
 
+class RunTables:
+    """The tables that one run of a job leaves beside its result, as Parquet in a folder of its own.
+
+    The folder is ``<spark.checkpoint.dir>/<job>/<run>``; charts and later steps read it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self.folder = spark, new_run_dir(spark, job)
+
+    def save(self, name: str, table: DataFrame) -> DataFrame:
+        """Write ``table`` and return it as read back, so that what builds on it computes it no more."""
+        table.write.parquet(path := f"{self.folder}/{name}")
+        return self._spark.read.parquet(path)
+
+
 def reference_sql(package: str, name: str) -> str:
     """The SQL stored beside a job, ``<name>.sql`` in the job's plan package."""
     return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")

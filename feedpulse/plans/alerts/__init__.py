@@ -55,8 +55,11 @@ def latest_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_alert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert messages of the check; its chart series is ``smoothed_bands``."""
-    return anomaly.alert_messages(_series(spark, tables_dir), A, N)
+    """The alert messages of the check; the run also saves its chart series, ``smoothed_bands``."""
+    run = plans.RunTables(spark, "metric_alert_run")
+    series = run.save("series", _series(spark, tables_dir))
+    run.save("smoothed_bands", anomaly.smoothed_bands(anomaly.rolling_iqr_bands(series, A, N)))
+    return anomaly.alert_messages(series, A, N)
 
 
 def anomaly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

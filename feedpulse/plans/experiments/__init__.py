@@ -105,10 +105,13 @@ def bucket_ctr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.bucket_ctr(_ab_users(spark, tables_dir), BUCKETS)
 
 
+def _bucket_tests(buckets: DataFrame) -> DataFrame:
+    return ex.two_tests(_shared(buckets), "bucket_ctr", CONTROL, TREATMENT, order=("mann_whitney", "welch"))
+
+
 def bucket_ctr_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mann-Whitney and Welch tests of bucket CTRs."""
-    buckets = _shared(bucket_ctr(spark, tables_dir))
-    return ex.two_tests(buckets, "bucket_ctr", CONTROL, TREATMENT, order=("mann_whitney", "welch"))
+    return _bucket_tests(bucket_ctr(spark, tables_dir))
 
 
 def linearized_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,8 +140,17 @@ def ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ab_ctr_study(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Direct and smoothed Welch and Mann-Whitney tests of CTR in one table."""
-    users = ex.smoothed_ctr(_ab_users(spark, tables_dir), ALPHA).where(F.col("ctr").isNotNull())
+    """Direct and smoothed Welch and Mann-Whitney tests of CTR in one table.
+
+    The run also saves the users, the bucket tests and the bootstrap interval, as
+    ``user_ctr``, ``bucket_ctr_tests`` and ``bootstrap_ctr_difference``.
+    """
+    run = plans.RunTables(spark, "ab_ctr_study")
+    everyone = run.save("user_ctr", _ab_users(spark, tables_dir))
+    run.save("bucket_ctr_tests", _bucket_tests(ex.bucket_ctr(everyone, BUCKETS)))
+    run.save("bootstrap_ctr_difference", ex.bootstrap_difference(
+        ex.poisson_bootstrap(everyone, REPLICATES, SEED), CONTROL, TREATMENT))
+    users = ex.smoothed_ctr(everyone, ALPHA).where(F.col("ctr").isNotNull())
     # Both metrics in one long table: each test then runs once, keyed by metric.
     long = _shared(users.select("exp_group", F.explode(F.array(
         F.struct(F.lit("ctr").alias("metric"), F.col("ctr").alias("value")),
@@ -176,8 +188,9 @@ def aa_false_positive_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def aa_calibration_study(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A/A false-positive rate and p-value uniformity from one set of draws."""
-    pv = _aa_pvalues(spark, tables_dir).where(F.col("p_value").isNotNull())
+    """A/A false-positive rate and p-value uniformity from one set of draws, saved as ``aa_resample_tests``."""
+    draws = plans.RunTables(spark, "aa_calibration_study").save("aa_resample_tests", aa_resample_tests(spark, tables_dir))
+    pv = draws.where(F.col("p_value").isNotNull())
     fpr = ex.false_positive_rate(pv)
     ks = stats.ks_uniform(pv, "p_value")
     size = pv.agg(F.max("sample_size").cast("double").alias("v"))

@@ -56,17 +56,20 @@ def day_over_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.day_over_day_change(series).where(F.col("value").isNotNull())
 
 
+def _chart_series(feed_daily: DataFrame, messenger_daily: DataFrame) -> DataFrame:
+    return (metrics.metric_series(metrics.last_n_days(feed_daily, 7), ["dau", "views", "likes", "ctr", "posts"])
+            .unionByName(metrics.metric_series(metrics.last_n_days(messenger_daily, 7), ["senders", "messages_sent"])))
+
+
 def report_metric_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long (date, metric, value) table behind the report charts."""
-    feed_week = metrics.last_n_days(app_feed_daily(spark, tables_dir), 7)
-    msg_week = metrics.last_n_days(app_messenger_daily(spark, tables_dir), 7)
-    return (metrics.metric_series(feed_week, ["dau", "views", "likes", "ctr", "posts"])
-            .unionByName(metrics.metric_series(msg_week, ["senders", "messages_sent"])))
+    return _chart_series(app_feed_daily(spark, tables_dir), app_messenger_daily(spark, tables_dir))
 
 
 def feed_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The morning feed message row; its chart series is ``feed_kpi_daily``."""
-    return metrics.feed_report(metrics.feed_kpi_day(plans.feed(spark, tables_dir), DAY))
+    """The morning feed message row; the run also saves the seven-day series of its charts, ``feed_kpi_daily``."""
+    series = plans.RunTables(spark, "feed_kpi_report").save("feed_kpi_daily", feed_kpi_daily(spark, tables_dir))
+    return metrics.feed_report(metrics.kpi_of_day(series, DAY))
 
 
 def feed_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,5 +78,9 @@ def feed_report_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The morning app message row; its chart series is ``report_metric_series``."""
-    return metrics.app_report(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), AS_OF)
+    """The morning app message row; the run also saves its daily tables and chart series, ``report_metric_series``."""
+    run = plans.RunTables(spark, "app_activity_report")
+    feed_daily = run.save("app_feed_daily", app_feed_daily(spark, tables_dir))
+    messenger_daily = run.save("app_messenger_daily", app_messenger_daily(spark, tables_dir))
+    run.save("report_metric_series", _chart_series(feed_daily, messenger_daily))
+    return metrics.app_report(feed_daily, messenger_daily, AS_OF)

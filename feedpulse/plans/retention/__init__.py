@@ -60,12 +60,16 @@ def campaign_return_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 def retention_source_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mann-Whitney of ads against organic cells, on retention and on churn.
 
-    The triangle, worst churn and cohort matrix of the study are the jobs
-    ``cohort_retention``, ``max_churn_by_date`` and ``retention_matrix``.
+    The run also saves the triangle, the worst churn and the cohort matrix it rests on,
+    as ``cohort_retention``, ``max_churn_by_date`` and ``retention_matrix``.
     The cells of one cohort are not independent samples; the test reads them
     as the original analysis did.
     """
-    cells = rt.retention_long(cohort_retention(spark, tables_dir))
+    run = plans.RunTables(spark, "retention_source_study")
+    triangle = run.save("cohort_retention", cohort_retention(spark, tables_dir))
+    run.save("max_churn_by_date", rt.max_churn_by_date(triangle))
+    run.save("retention_matrix", rt.retention_matrix(triangle, MAX_AGE))
+    cells = rt.retention_long(triangle)
     test = stats.mann_whitney_u(cells, "value", "source", "ads", "organic", by=["metric"])
     return test.select("metric", F.col("n_a").alias("n_ads"), F.col("n_b").alias("n_organic"),
                        F.col("u").alias("u_ads"), "z", "p_value")
