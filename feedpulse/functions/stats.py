@@ -19,6 +19,7 @@ from feedpulse.session import checkpoint_root
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
@@ -34,6 +35,13 @@ def erfc(x: Column) -> Column:
     return F.when(x.isNotNull(), call)
 
 
+def chi_square_p(x: Column, df: Column) -> Column:
+    """P(X >= x) for a chi-square variable with ``df`` degrees of freedom; NULL for NULL input or no freedom."""
+    call = F.call_function("reflect", F.lit(_GAMMA), F.lit("regularizedGammaQ"),
+                           (df / 2.0).cast("double"), (x / 2.0).cast("double")).cast("double")
+    return F.when(x.isNotNull() & (df > 0), call)
+
+
 def student_t_two_sided_p(t: Column, df: Column) -> Column:
     """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
     p = regularized_beta(df / (df + t * t), df / 2.0, F.lit(0.5))

@@ -6,7 +6,7 @@ received, and distinct receivers and senders. Two modes exist:
 * ``complete`` -- every user active that day (viewer, sender or receiver) is
   counted once, under a single profile: the attributes of their latest own
   event of the day.
-* ``reference`` -- the counts of the original job, kept for comparison with
+* ``reference`` -- the historical counts, kept for comparison with
   past loads: received messages are grouped by the *sender's* profile and
   matched to the receiver on user id alone (so feed and sent counters repeat
   once per such group), and only users who both viewed and sent survive.
@@ -158,7 +158,7 @@ def daily_cube(feed: DataFrame, messages: DataFrame, day, mode: str = "complete"
 
 
 def reference_user_rows(feed: DataFrame, messages: DataFrame, day, end=None) -> DataFrame:
-    """Per-user rows as the original job built them (see the module notes).
+    """Per-user rows as they were built historically (see the module notes).
 
     Sent rows per (sender, profile) meet received rows per (receiver, sender's
     profile) on user id alone; unmatched senders keep zeros. Only rows equal to

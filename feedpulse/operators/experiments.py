@@ -10,6 +10,7 @@ iteration-level rows travel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -64,6 +65,55 @@ def daily_ctr_trend(daily_users: DataFrame, control: int, treatment: int) -> Dat
                     "t", "df", "p_value")
 
 
+def split_health(*events: DataFrame) -> DataFrame:
+    """Per experiment group: users who are in it alone, users seen in others too, and a chi-square test for equal sizes.
+
+    ``events`` are tables with ``user_id`` and ``exp_group``. A small p-value, or mixed
+    users, mean that the split is broken and its tests can't be trusted.
+    """
+    rows = reduce(DataFrame.unionByName, [e.select("user_id", "exp_group") for e in events])
+    users = rows.where("user_id is not null").groupBy("user_id").agg(F.collect_set("exp_group").alias("groups"))
+    sizes = users.select(F.size("groups").alias("n"), F.explode("groups").alias("exp_group")).groupBy("exp_group").agg(
+        F.count_if(F.col("n") == 1).alias("users"), F.count_if(F.col("n") > 1).alias("mixed_users"))
+    every = Window.partitionBy()  # one row for each group
+    tested = (sizes.withColumn("expected_users", F.avg("users").over(every))
+                   .withColumn("off", F.try_divide((F.col("users") - F.col("expected_users")) ** 2, F.col("expected_users")))
+                   .withColumn("freedom", F.count("*").over(every) - 1)
+                   .withColumn("chi_square", F.when(F.col("freedom") > 0, F.sum("off").over(every))))
+    return tested.select("exp_group", "users", "mixed_users", "expected_users", "chi_square",
+                         stats.chi_square_p(F.col("chi_square"), F.col("freedom")).alias("p_value"))
+
+
+def user_ctr_with_prior(feed: DataFrame, start, end, prior_start, prior_end, groups: Sequence[int]) -> DataFrame:
+    """(exp_group, ctr, prior_ctr) of users with a CTR in the test, from one scan; prior_ctr counts the user's rows of any group."""
+    now, before = time_in_days("time", start, end), time_in_days("time", prior_start, prior_end)
+    counts = feed.where(now | before).groupBy("user_id", "exp_group").agg(*[
+        F.count_if(during & action).alias(name) for during, action, name in (
+            (now, is_like(), "likes"), (now, is_view(), "views"), (before, is_like(), "prior_likes"), (before, is_view(), "prior_views"))])
+    own = Window.partitionBy("user_id")
+    prior = ratio(F.sum("prior_likes").over(own), F.sum("prior_views").over(own))
+    return (counts.select("exp_group", ratio("likes", "views").alias("ctr"), prior.alias("prior_ctr"))
+                  .where(F.col("exp_group").isin(list(groups)) & F.col("ctr").isNotNull()))
+
+
+def prior_adjusted_tests(users: DataFrame, control: int, treatment: int) -> DataFrame:
+    """Welch's test of CTR as it is, and less what each user's earlier CTR explains of it (CUPED).
+
+    The earlier CTR cannot depend on the treatment, so taking out its part narrows the
+    error and leaves the effect in place. Users without an earlier CTR stay as they are.
+    """
+    fit = users.agg(F.coalesce(F.regr_slope("ctr", "prior_ctr"), F.lit(0.0)).alias("theta"),
+                    F.regr_avgx("ctr", "prior_ctr").alias("mean"))
+    explained = F.coalesce(F.col("theta") * (F.col("prior_ctr") - F.col("mean")), F.lit(0.0))
+    values = users.crossJoin(F.broadcast(fit)).select("exp_group", F.explode(F.array(  # ``fit`` is one row
+        F.struct(F.lit("direct").alias("method"), F.col("ctr").alias("value")),
+        F.struct(F.lit("adjusted").alias("method"), (F.col("ctr") - explained).alias("value")))).alias("m"))
+    w = stats.welch_test(values.select("exp_group", "m.*"), "value", "exp_group", control, treatment, by=["method"])
+    return w.select("method", F.col("n_a").alias("n_control"), F.col("n_b").alias("n_treatment"),
+                    (F.col("mean_b") - F.col("mean_a")).alias("effect"),
+                    F.sqrt(F.col("var_a") / F.col("n_a") + F.col("var_b") / F.col("n_b")).alias("std_error"), "p_value")
+
+
 def global_ctr(users: DataFrame, group: str = "exp_group") -> DataFrame:
     """Per group: sum(likes) / sum(views), which differs from the mean of user CTRs."""
     return users.groupBy(group).agg(ratio(F.sum("likes"), F.sum("views")).alias("global_ctr"))
@@ -165,7 +215,7 @@ def linearized_likes(users: DataFrame, control: int, treatment: int, digits: int
     """Likes linearized against the control group's CTR: ``likes - control_ctr * views``.
 
     With ``digits`` the control CTR, user CTR and result are rounded half to
-    even, as the original analysis did; ``digits=None`` keeps them exact, so
+    even; ``digits=None`` keeps them exact, so
     the control mean is exactly 0.
     """
     pair = users.where(F.col("exp_group").isin(control, treatment))

@@ -48,7 +48,7 @@ def daily_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_cube_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The day's cube as the original job computes it."""
+    """The day's cube as it was counted historically."""
     return etl.daily_cube(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), DAY,
                           mode="reference")
 

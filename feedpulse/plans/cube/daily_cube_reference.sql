@@ -1,4 +1,4 @@
--- The 2026-02-13 cube as the original job computes it (double counting, dropped users).
+-- The 2026-02-13 cube as it was counted historically (double counting, dropped users).
 WITH f AS (SELECT * FROM feed_actions WHERE CAST(timezone('UTC', "time") AS DATE) = DATE '2026-02-13'),
 m AS (SELECT * FROM message_actions WHERE CAST(timezone('UTC', "time") AS DATE) = DATE '2026-02-13'),
 viewed AS (

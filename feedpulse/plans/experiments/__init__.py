@@ -115,7 +115,7 @@ def bucket_ctr_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linearized_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Linearized likes for the pairs 0/3 and 1/2, rounded as the original analysis."""
+    """Linearized likes for the pairs 0/3 and 1/2, rounded to two places."""
     users = _ab_users(spark, tables_dir, groups=(0, 1, 2, 3))
     out = None
     for control, treatment in PAIRS:
@@ -161,6 +161,17 @@ def ab_ctr_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(F.concat_ws("_", "method", "metric").alias("method"), "n_a", "n_b", "statistic", "p_value")
 
 
+def split_health_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether users are spread evenly over the experiment groups, each in one group only."""
+    return ex.split_health(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir))
+
+
+def ab_prior_week_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The A/B effect on CTR, tested directly and after removing what the week before explains."""
+    users = ex.user_ctr_with_prior(plans.feed(spark, tables_dir), AB_START, AB_END, AA_START, AA_END, (CONTROL, TREATMENT))
+    return ex.prior_adjusted_tests(_shared(users), CONTROL, TREATMENT)
+
+
 def _aa_users(spark, tables_dir) -> DataFrame:
     return ex.user_ctr(plans.feed(spark, tables_dir), AA_START, AA_END, AA_GROUPS)
 

@@ -62,8 +62,7 @@ def retention_source_study(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The run also saves the triangle, the worst churn and the cohort matrix it rests on,
     as ``cohort_retention``, ``max_churn_by_date`` and ``retention_matrix``.
-    The cells of one cohort are not independent samples; the test reads them
-    as the original analysis did.
+    The cells of one cohort are not independent samples, though the test reads them so.
     """
     run = plans.RunTables(spark, "retention_source_study")
     triangle = run.save("cohort_retention", cohort_retention(spark, tables_dir))
