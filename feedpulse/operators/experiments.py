@@ -211,26 +211,28 @@ def bucket_ctr(users: DataFrame, buckets: int = 50) -> DataFrame:
     return agg.select("exp_group", "bucket", "users", "likes", "views", ratio("likes", "views").alias("bucket_ctr"))
 
 
-def linearized_likes(users: DataFrame, control: int, treatment: int, digits: int | None = 2) -> DataFrame:
-    """Likes linearized against the control group's CTR: ``likes - control_ctr * views``.
+def _linearized(users: DataFrame, pairs: Sequence[tuple[int, int]], digits: int | None) -> DataFrame:
+    """``users`` once for each (control, treatment) they belong to, with the control's CTR and linearized likes."""
+    rnd = (lambda c: round_half_even(c, digits)) if digits is not None else (lambda c: c)
+    every = F.array(*[F.struct(F.lit(c).alias("control"), F.lit(t).alias("treatment")) for c, t in pairs])
+    own = F.filter(every, lambda p: (p.control == F.col("exp_group")) | (p.treatment == F.col("exp_group")))
+    # One row per group; both sides of the join read ``users`` alike, so Spark computes it once.
+    controls = users.groupBy("exp_group").agg(rnd(ratio(F.sum("likes"), F.sum("views"))).alias("control_ctr"))
+    joined = users.where("exp_group is not null").withColumn("pair", F.explode(own)).select("*", "pair.*").join(
+        F.broadcast(controls.withColumnRenamed("exp_group", "control")), "control", "left")
+    return joined.withColumn("linearized_likes", rnd(F.col("likes") - F.col("control_ctr") * F.col("views")))
+
+
+def linearized_likes(users: DataFrame, pairs: Sequence[tuple[int, int]], digits: int | None = 2) -> DataFrame:
+    """Per pair of (control, treatment) groups: likes linearized against the control's CTR, ``likes - control_ctr * views``.
 
     With ``digits`` the control CTR, user CTR and result are rounded half to
-    even; ``digits=None`` keeps them exact, so
-    the control mean is exactly 0.
+    even; ``digits=None`` keeps them exact, so the control mean is exactly 0.
     """
-    pair = users.where(F.col("exp_group").isin(control, treatment))
-    rnd = (lambda c: round_half_even(c, digits)) if digits is not None else (lambda c: c)
-    # Per group of the pair (two rows), the control's CTR, joined back by group.
-    totals = pair.groupBy("exp_group").agg(F.sum("likes").alias("l"), F.sum("views").alias("v"))
-    both = Window.partitionBy()
-    control_ctr = totals.select("exp_group", rnd(ratio(
-        F.max(F.when(F.col("exp_group") == control, F.col("l"))).over(both),
-        F.max(F.when(F.col("exp_group") == control, F.col("v"))).over(both))).alias("control_ctr"))
-    joined = pair.join(F.broadcast(control_ctr), "exp_group", "left").withColumn("control", F.lit(control))
-    lin = rnd(F.col("likes") - F.col("control_ctr") * F.col("views"))
-    return joined.select(
-        "control", F.lit(treatment).alias("treatment"), "exp_group", "user_id", "likes", "views",
-        rnd(ratio("likes", "views")).alias("ctr"), "control_ctr", lin.alias("linearized_likes"))
+    ctr = ratio("likes", "views")
+    return _linearized(users, pairs, digits).select(
+        "control", "treatment", "exp_group", "user_id", "likes", "views",
+        (ctr if digits is None else round_half_even(ctr, digits)).alias("ctr"), "control_ctr", "linearized_likes")
 
 
 def aa_sample_size(group_sizes: dict, size: int = 500) -> int:
@@ -325,16 +327,15 @@ def histogram(df: DataFrame, value: str, by: Sequence[str], bins: int = 50, edge
     return counted.select(*by, "bin", low.alias("bin_low"), (low + F.col("_w")).alias("bin_high"), "users")
 
 
-def linearization_sensitivity(users: DataFrame, control: int, treatment: int, digits: int | None = 2) -> DataFrame:
-    """Welch p-values on linearized likes and on CTR, and whether the first is smaller."""
-    lin = linearized_likes(users, control, treatment, digits)
-    p_lin = stats.welch_test(lin, "linearized_likes", "exp_group", control, treatment)
-    p_ctr = stats.welch_test(users.where(F.col("exp_group").isin(control, treatment)), "ctr", "exp_group",
-                             control, treatment)
-    both = (p_lin.select(F.lit("lin").alias("k"), "p_value")
-            .unionByName(p_ctr.select(F.lit("ctr").alias("k"), "p_value")))
-    out = both.agg(F.max(F.when(F.col("k") == "lin", F.col("p_value"))).alias("p_linearized"),
-                   F.max(F.when(F.col("k") == "ctr", F.col("p_value"))).alias("p_ctr"))
-    return out.select(F.lit(control).alias("control"), F.lit(treatment).alias("treatment"), "p_linearized", "p_ctr",
-                      (F.col("p_linearized") < F.col("p_ctr")).alias("linearized_smaller"))
-
+def linearization_sensitivity(users: DataFrame, pairs: Sequence[tuple[int, int]], digits: int | None = 2) -> DataFrame:
+    """Per pair: Welch p-values on linearized likes and on CTR, and whether the first is smaller."""
+    values = _linearized(users, pairs, digits).select(
+        "control", "treatment", (F.col("exp_group") == F.col("treatment")).alias("treated"), F.explode(F.array(
+            F.struct(F.lit("lin").alias("metric"), F.col("linearized_likes").alias("value")),
+            F.struct(F.lit("ctr").alias("metric"), F.col("ctr").alias("value")))).alias("m"))
+    tests = stats.welch_test(values.select("control", "treatment", "treated", "m.*"), "value", "treated", False, True,
+                             by=["control", "treatment", "metric"])
+    out = tests.groupBy("control", "treatment").agg(
+        F.max(F.when(F.col("metric") == "lin", F.col("p_value"))).alias("p_linearized"),
+        F.max(F.when(F.col("metric") == "ctr", F.col("p_value"))).alias("p_ctr"))
+    return out.withColumn("linearized_smaller", F.col("p_linearized") < F.col("p_ctr"))

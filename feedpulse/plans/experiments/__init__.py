@@ -116,22 +116,12 @@ def bucket_ctr_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linearized_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linearized likes for the pairs 0/3 and 1/2, rounded to two places."""
-    users = _ab_users(spark, tables_dir, groups=(0, 1, 2, 3))
-    out = None
-    for control, treatment in PAIRS:
-        part = ex.linearized_likes(users, control, treatment, digits=2)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return ex.linearized_likes(_ab_users(spark, tables_dir, groups=(0, 1, 2, 3)), PAIRS, digits=2)
 
 
 def linearization_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether linearized likes test more sensitively than CTR, per pair."""
-    users = _shared(_ab_users(spark, tables_dir, groups=(0, 1, 2, 3)))
-    out = None
-    for control, treatment in PAIRS:
-        part = ex.linearization_sensitivity(users, control, treatment, digits=2)
-        out = part if out is None else out.unionByName(part)
-    return out
+    return ex.linearization_sensitivity(_ab_users(spark, tables_dir, groups=(0, 1, 2, 3)), PAIRS, digits=2)
 
 
 def ctr_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

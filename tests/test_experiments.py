@@ -135,7 +135,7 @@ def test_aa_detects_a_planted_effect(spark):
 
 
 def test_exact_linearized_likes_sum_to_zero_in_control(users):
-    lin = ex.linearized_likes(users, 1, 2, digits=None)
+    lin = ex.linearized_likes(users, [(1, 2)], digits=None)
     total = lin.where(F.col("exp_group") == 1).agg(F.sum("linearized_likes")).first()[0]
     likes = users.where(F.col("exp_group") == 1).agg(F.sum("likes")).first()[0]
     assert abs(total) <= 1e-9 * likes

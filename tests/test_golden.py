@@ -95,7 +95,7 @@ def test_ratio_metrics_golden(spark):
     assert g == {0: 0.25, 1: 0.5}
     smooth = {r["user_id"]: r["smoothed_ctr"] for r in experiments.smoothed_ctr(users).collect()}
     assert smooth == pytest.approx({1: 0.25, 2: 0.325, 3: 0.15625, 4: 0.5, 5: 0.5})
-    lin = {r["user_id"]: r["linearized_likes"] for r in experiments.linearized_likes(users, 0, 1, None).collect()}
+    lin = {r["user_id"]: r["linearized_likes"] for r in experiments.linearized_likes(users, [(0, 1)], None).collect()}
     assert lin == pytest.approx({1: 0, 2: 0.75, 3: -0.75, 4: 1.5, 5: 0.5})
     assert sum(v for k, v in lin.items() if k <= 3) == pytest.approx(0)
 

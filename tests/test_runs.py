@@ -41,8 +41,9 @@ def test_app_report_of_a_day_without_events(spark, sf001):
     assert "Feed users: 0\nMessenger users: 0" in row.message and "CTR: n/a" in row.message
 
 
-@pytest.mark.parametrize("job,scans", [(retention.second_day_churn, 1), (experiments.smoothed_ctr, 1), (alerts.day_ago_deviation, 2)],
-                         ids=["second_day_churn", "smoothed_ctr", "day_ago_deviation"])
+@pytest.mark.parametrize("job,scans", [(retention.second_day_churn, 1), (experiments.smoothed_ctr, 1), (experiments.linearized_likes, 1),
+                                       (experiments.linearization_study, 1), (alerts.day_ago_deviation, 2)],
+                         ids=["second_day_churn", "smoothed_ctr", "linearized_likes", "linearization_study", "day_ago_deviation"])
 def test_each_table_is_scanned_once(spark, sf001, job, scans):
     found = job(spark, sf001)
     found.collect()
