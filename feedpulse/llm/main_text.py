@@ -23,8 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose content is never running text.
-HIDDEN = frozenset("script style title noscript template iframe svg math object canvas textarea select option button".split())
+#: Elements whose content is neither markup nor running text; the first end tag ends them.
+RAW = frozenset("script style title noscript iframe textarea".split())
+
+#: Elements with markup inside that is never running text.
+HIDDEN = frozenset("template svg math object canvas select datalist button".split())
 
 #: Elements around the main text rather than in it.
 FRAME = frozenset("nav footer aside form dialog menu".split())
@@ -42,6 +45,9 @@ FURNITURE = frozenset(("ad ads advert adverts advertisement sponsor sponsored pr
                        "header masthead footer comment comments disqus reply replies respond share sharing social "
                        "related recommended newsletter subscribe signup login search pagination pager").split())
 
+#: Words that make a name tell a state of the page ("no-sidebar", "comments-open") rather than what the element is.
+STATES = frozenset("no not has have with without open closed enabled disabled free".split())
+
 #: A host's path needs this share of its pages' votes.
 LEAST_SHARE = 0.05
 
@@ -53,6 +59,15 @@ _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 _WORD = re.compile(r"[a-z]+")
 
 
+class Marked:
+    """Containers of one path with a furniture word: whether all their names have one, and whether the page's main part is inside."""
+
+    __slots__ = ("holds_main", "only", "size")
+
+    def __init__(self, only: bool):
+        self.only, self.holds_main, self.size = only, False, 0
+
+
 class Block:
     """One block of text: its containers' paths from the page down, and how much of it is links."""
 
@@ -62,29 +77,66 @@ class Block:
         self.paths, self.text, self.links = paths, text, links
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """The path step of an element, and whether it is page furniture."""
+def _step(tag: str, attributes: str) -> tuple[str, int, int]:
+    """The path step of an element, how many names it has, and how many of them say that it is page furniture."""
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    words = [w for v in found.values() for w in _WORD.findall(v)]
+    names = [set(_WORD.findall(name)) for v in found.values() for name in v.split()]
     classes = sorted(set(re.sub(r"\d+", "", found.get("class", "")).split()))
-    return ".".join([tag, *classes]), tag in FRAME or any(w in FURNITURE for w in words)
+    return ".".join([tag, *classes]), len(names), sum(not words.isdisjoint(FURNITURE) and words.isdisjoint(STATES) for words in names)
+
+
+def _ends(html: str, tag: str) -> dict[int, int]:
+    """Where each element of the tag ends, by the place after its start tag; those never closed are left out."""
+    ends, started = {}, []
+    for m in re.finditer(rf"<(/?){tag}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>", html, re.IGNORECASE):
+        if m[1]:
+            if started:
+                ends[started.pop()] = m.end()
+        elif not m[0].endswith("/>"):
+            started.append(m.end())
+    return ends
+
+
+def _outside(found: list[tuple[Block, tuple[Marked, ...]]]) -> list[Block]:
+    """The blocks outside furniture that is known by its names.
+
+    A container with other names too, or with the page's main part inside, is no
+    furniture if it holds most of the text.
+    """
+    found = [(b, marked) for b, marked in found if all(m.holds_main or not m.only for m in marked)]
+    total = 0
+    for block, marked in found:
+        size = len(block.text) - block.links
+        total += size
+        for m in set(marked):
+            m.size += size
+    return [b for b, marked in found if all(2 * m.size > total for m in marked)]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text outside page furniture, in page order."""
-    out: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # (tag, path, furniture) of the open containers
+    out: list[tuple[Block, tuple[Marked, ...]]] = []
+    stack: list[tuple[str, str, bool, Marked | None]] = []  # (tag, path, furniture, marked by a word) of the open containers
     parts: list[str] = []
+    known: dict[tuple[str, bool], Marked] = {}
+    ends: dict[str, dict[int, int]] = {}
+    endless: set[str] = set()
     links, in_link, at, off = 0, False, 0, 0  # off: open containers that are furniture
 
     def close() -> None:
         nonlocal links
         text = " ".join(unescape("".join(parts)).split())
         if text and not off:
-            out.append(Block(tuple(path for _, path, _ in stack), text, min(links, len(text))))
+            paths = ("", *(path for _, path, _, _ in stack))
+            out.append((Block(paths, text, min(links, len(text))), tuple(m for *_, m in stack if m)))
         parts.clear()
         links = 0
 
+    def holds_main() -> None:
+        for *_, m in stack:
+            if m:
+                m.holds_main = True
+
     while True:
         m = _TOKEN.search(html, at)
         text = html[at : m.start() if m else len(html)]
@@ -93,7 +145,7 @@ def blocks(html: str) -> list[Block]:
             links += len(text) if in_link else 0
         if not m:
             close()
-            return out
+            return _outside(out)
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
@@ -102,24 +154,44 @@ def blocks(html: str) -> list[Block]:
                 close()
                 k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
                 if k is not None:
-                    off -= sum(furniture for _, _, furniture in stack[k:])
+                    off -= sum(furniture for _, _, furniture, _ in stack[k:])
                     del stack[k:]
             elif tag in BLOCKS:
                 close()
             elif tag == "a":
                 in_link = False
+        elif tag in RAW:
+            if not m[0].endswith("/>") and tag not in endless:
+                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
+                if end:
+                    at = end.end()
+                elif tag in ("script", "style"):  # the page was cut off inside code
+                    at = len(html)
+                else:
+                    endless.add(tag)
         elif tag in HIDDEN:
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            if tag not in ends:
+                ends[tag] = _ends(html, tag)
+            at = ends[tag].get(at, at)
+        elif tag == "option":  # holds text only, and needs no end tag
+            after = html.find("<", at)
+            at = after if after >= 0 else len(html)
         elif tag in CONTAINERS:
             close()
-            step, furniture = _step(tag, m[3])
-            inside = any(t in ("article", "main") for t, _, _ in stack)
-            furniture = furniture or tag == "header" and not inside
-            stack.append((tag, f"{stack[-1][1]}>{step}" if stack else step, furniture))
+            step, names, marks = _step(tag, m[3])
+            path = f"{stack[-1][1]}>{step}" if stack else step
+            around = {t for t, *_ in stack}
+            whole = tag in ("html", "body", "main") or tag == "article" and "article" not in around
+            if tag == "main" or tag == "article" and not marks:
+                holds_main()
+            furniture = tag in FRAME or tag == "header" and around.isdisjoint(("article", "main"))
+            marked = known.setdefault((path, marks == names), Marked(marks == names)) if marks and not whole else None
+            stack.append((tag, path, furniture, marked))
             off += furniture
         elif tag in BLOCKS:
             close()
+            if tag == "h1":
+                holds_main()
         elif tag == "a":
             in_link = True
         elif tag == "br":

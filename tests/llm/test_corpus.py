@@ -187,6 +187,19 @@ def test_host_votes_decide_the_main_text(spark):
     assert got[5] == "T&T\n\ntiny more" and got[6] == "alone" and got[7] == ""
 
 
+def test_furniture_words_and_open_elements_do_not_take_the_article():
+    text = "<p>All of the article's text stands here.</p>"
+    kept = "All of the article's text stands here."
+    for page in ("<body class='has-sidebar'>{}</body>", "<div class='content no-sidebar'>{}</div>", "<div class='page sidebar-right'>{}</div>",
+                 "<article class='post comments-open'>{}</article>", "<div class='sidebar-layout'><main>{}</main></div>",
+                 "<datalist><option value=a></datalist>{}", "<svg viewBox='0 0 1 1'/>{}<svg><text>no</text></svg>", "<button>{}<button>no</button>",
+                 "<iframe src='/a'/>{}"):
+        assert main_text.main_text(page.format(text)) == kept, page
+    comments = "<div id='comments' class='comment-list'><article class='comment'><p>" + "A reader writes a lot. " * 20 + "</article></div>"
+    for page in ("<article>{}</article>", "<div class='post comments-open'>{}</div>"):
+        assert main_text.main_text(f"<body>{page.format(text)}{comments}<div class='ad'>Buy this now, it is cheap.</div></body>") == kept
+
+
 def test_languages_are_told_apart_on_held_out_words():
     import pyarrow as pa
 
