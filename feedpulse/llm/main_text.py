@@ -1,8 +1,9 @@
 """The main text of web pages, found by vote among the pages of a host.
 
-Pages of one host share templates. Each page nominates the container that holds
-most of its running text, written as the path of tags and classes that leads to it,
-with digits taken out so that pages agree. Spark adds up the nominations per host,
+Pages of one host share templates. Each page nominates the smallest container that
+holds all of its running text, or all of it inside article and main elements where
+most of it stands there. A container is written as the path of tags and classes that
+leads to it, with digits taken out so that pages agree. Spark adds up the nominations per host,
 and every page is then extracted from the host's most popular path that it has. A
 page with none of them, or without a host, uses its own nomination.
 
@@ -18,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,9 +53,12 @@ STATES = frozenset("no not has have with without open closed enabled disabled fr
 #: A host's path needs this share of its pages' votes.
 LEAST_SHARE = 0.05
 
-#: Share of a page's running text that its nominated container holds at least.
+#: Share of a page's running text from which article and main elements count as holding the whole main text.
 MOST_TEXT = 2 / 3
 
+#: Characters outside links that make a block running text rather than a label.
+LEAST_RUNNING = 20
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
@@ -69,12 +74,13 @@ class Marked:
 
 
 class Block:
-    """One block of text: its containers' paths from the page down, and how much of it is links."""
+    """One block of text: its containers' paths from the page down, how many of them lead to the outermost
+    article or main element (0: in none), how much of the text is links, and whether it is the page's heading."""
 
-    __slots__ = ("links", "paths", "text")
+    __slots__ = ("heading", "links", "marked", "paths", "text")
 
-    def __init__(self, paths: tuple[str, ...], text: str, links: int):
-        self.paths, self.text, self.links = paths, text, links
+    def __init__(self, paths: tuple[str, ...], marked: int, text: str, links: int, heading: bool):
+        self.paths, self.marked, self.text, self.links, self.heading = paths, marked, text, links, heading
 
 
 def _step(tag: str, attributes: str) -> tuple[str, int, int]:
@@ -122,15 +128,17 @@ def blocks(html: str) -> list[Block]:
     ends: dict[str, dict[int, int]] = {}
     endless: set[str] = set()
     links, in_link, at, off = 0, False, 0, 0  # off: open containers that are furniture
+    heading = False
 
     def close() -> None:
-        nonlocal links
+        nonlocal links, heading
         text = " ".join(unescape("".join(parts)).split())
         if text and not off:
             paths = ("", *(path for _, path, _, _ in stack))
-            out.append((Block(paths, text, min(links, len(text))), tuple(m for *_, m in stack if m)))
+            whole = next((k for k, (tag, *_) in enumerate(stack, start=2) if tag in ("article", "main")), 0)
+            out.append((Block(paths, whole, text, min(links, len(text)), heading), tuple(m for *_, m in stack if m)))
         parts.clear()
-        links = 0
+        links, heading = 0, False
 
     def holds_main() -> None:
         for *_, m in stack:
@@ -191,6 +199,7 @@ def blocks(html: str) -> list[Block]:
         elif tag in BLOCKS:
             close()
             if tag == "h1":
+                heading = True
                 holds_main()
         elif tag == "a":
             in_link = True
@@ -199,16 +208,15 @@ def blocks(html: str) -> list[Block]:
 
 
 def nominate(found: list[Block]) -> str | None:
-    """The path of the innermost container with most of the page's running text."""
-    held: dict[str, int] = {}
-    total = 0
-    for block in found:
-        size = len(block.text) - block.links
-        total += size
-        for path in set(block.paths):
-            held[path] = held.get(path, 0) + size
-    enough = [p for p, n in held.items() if n >= MOST_TEXT * total]
-    return max(enough, key=lambda p: (p.count(">"), held[p], p), default=None)
+    """The path of the smallest container with all of the page's running text; the whole page's path is empty."""
+    running = [b for b in found if b.heading or len(b.text) - b.links >= LEAST_RUNNING] or found
+    size = lambda some: sum(len(b.text) - b.links for b in some)
+    marked = [b for b in running if b.marked]
+    if marked and size(marked) >= MOST_TEXT * size(running):
+        paths = [b.paths[: b.marked] for b in marked]
+    else:
+        paths = [b.paths for b in running]
+    return commonprefix(paths)[-1] if paths else None
 
 
 def main_text(html: str | None, popular: list[str] | None = None) -> str:

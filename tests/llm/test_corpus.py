@@ -200,6 +200,17 @@ def test_furniture_words_and_open_elements_do_not_take_the_article():
         assert main_text.main_text(f"<body>{page.format(text)}{comments}<div class='ad'>Buy this now, it is cheap.</div></body>") == kept
 
 
+def test_an_article_in_unequal_sections_is_whole(spark):
+    lead, body = "<p>The lead says what happened. " * 3, "<p>The body tells the rest at length. " * 9
+    pages = ("<body><div>Tags</div><article><section class=lead>{}</section><section class=body>{}</section></article></body>",
+             "<body><div>Tags</div><div class=post><div class=lead>{}</div><div class=body>{}</div></div></body>",
+             "<body><article class=lead>{}</article><article class=body>{}</article></body>", "<div class=lead>{}</div><div class=body>{}</div>")
+    rows = [(10 * k + n, f"https://{k}.example/{n}", page.format(lead, body)) for k, page in enumerate(pages) for n in range(3)]
+    got = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 12
+    assert {r.text for r in got} == {"\n\n".join(["The lead says what happened."] * 3 + ["The body tells the rest at length."] * 9)}
+
+
 def test_languages_are_told_apart_on_held_out_words():
     import pyarrow as pa
 
