@@ -1,14 +1,16 @@
-"""Balanced shards of whole groups: the smallest possible largest shard.
+"""Balanced shards of whole groups: the smallest possible largest shard, and the others near equal.
 
 Documents with equal texts form atomic groups, ordered by a hash of the text. A
 binary search finds the smallest capacity for which cutting greedily, a shard at a
-time, needs no more than the wanted number of shards; the groups are then cut there.
+time, needs no more than the wanted number of shards. Within that capacity the groups
+are then cut into even shards: one group that holds much of the corpus fills a shard
+of its own, and what stands before and after it is shared by the other shards.
 
 Groups are never collected. They are summed into ranges of the hash, and only the
 ranges that could hold a cut are split further, until those hold single groups. A
 lower bound on the capacity treats the split ranges as divisible and an upper bound
-as atomic, so each round narrows the places of the cuts about a thousandfold. What
-remains is one hash bound for each cut, and a document's shard is a comparison with
+as atomic, so each round narrows the places of the cuts about a thousandfold. Ranges
+that are large against a shard are split too. What remains is one hash bound for each cut, and a document's shard is a comparison with
 those bounds.
 
 A document's size is the number of its UTF-8 bytes plus 1. Null texts are one group
@@ -18,7 +20,9 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +32,9 @@ from feedpulse.session import checkpoint_root
 #: Each round splits a range of hashes into this power of two.
 SPLIT_BITS = 10
 
+#: Ranges of many groups are split while they hold more than this share of an average shard.
+COARSE = 0.04
+
 #: Rows numbered by one task.
 ROWS_PER_RUN = 250_000
 
@@ -73,7 +80,7 @@ def _capacity(ranges: list[Range], shards: int, divisible: bool) -> int:
 
 
 def _may_hold_cut(ranges: list[Range], shards: int) -> list[Range]:
-    """The ranges of many groups in which the best partition could cut."""
+    """The ranges of many groups in which the best partition could cut, or that are too large for even shards."""
     low, high = _capacity(ranges, shards, True), _capacity(ranges, shards, False)
     ends, total = [], 0
     for r in ranges:
@@ -85,7 +92,38 @@ def _may_hold_cut(ranges: list[Range], shards: int) -> list[Range]:
         last += high
         windows.append((first, last))
     return [r for r, end in zip(ranges, ends, strict=True)
-            if not r.single and any(a < end and end - r.size < b for a, b in windows)]
+            if not r.single and (r.size * shards > COARSE * total or any(a < end and end - r.size < b for a, b in windows))]
+
+
+def _even_cuts(sizes: list[int], capacity: int, shards: int) -> list[int]:
+    """Where shards 1, 2, ... start among the sizes: near equal shards, none of them above ``capacity``."""
+    n, ends = len(sizes), [0, *accumulate(sizes)]
+    needed = [0] * (n + 1)  # shards that the sizes from each place on need
+    for k in range(n - 1, -1, -1):
+        needed[k] = 1 + needed[bisect_right(ends, ends[k] + capacity) - 1]
+    rest, free, large = ends[-1], shards, []
+    for size, k in sorted(((size, k) for k, size in enumerate(sizes)), reverse=True):
+        if free < 2 or size * free <= rest:
+            break
+        large.append(k)  # more than an even share, so it takes a shard of its own
+        rest, free = rest - size, free - 1
+    cuts, at = [], 0
+    for left in range(shards - 1, 0, -1):
+        if at == n:
+            break
+        large = [k for k in large if k >= at]
+        stop = min(large, default=n)
+        between, rest, free = ends[stop] - ends[at], ends[n] - ends[at] - sum(sizes[k] for k in large), left + 1 - len(large)
+        parts = round(between * free / rest) if between and free > 0 else 0
+        goal = between / parts if parts else ends[min(stop + 1, n)] - ends[at]
+        to = bisect_left(ends, ends[at] + goal, at + 1, n)
+        if to > at + 1 and ends[to] - ends[at] - goal > goal - (ends[to - 1] - ends[at]):
+            to -= 1
+        while needed[to] > left:
+            to += 1
+        at = min(to, bisect_right(ends, ends[at] + capacity) - 1)
+        cuts.append(at)
+    return [c for c in cuts if c < n]
 
 
 def _summed(groups: DataFrame, bits: int, parts: set[Range] | None) -> list[Range]:
@@ -100,7 +138,7 @@ def _summed(groups: DataFrame, bits: int, parts: set[Range] | None) -> list[Rang
 
 
 def cut_points(groups: DataFrame, shards: int) -> list[int]:
-    """The hashes at which shards 1, 2, ... start, for the smallest largest shard.
+    """The hashes at which shards 1, 2, ... start, for the smallest largest shard and near equal others.
 
     ``groups`` has a ``hash`` (any long) and a ``size`` for each row; rows of equal
     hash stay together.
@@ -112,13 +150,7 @@ def cut_points(groups: DataFrame, shards: int) -> list[int]:
         split = {r for r in open_ranges if r.bits == widest}
         ranges = sorted([*(r for r in ranges if r not in split), *_summed(groups, max(0, widest - SPLIT_BITS), split)],
                         key=lambda r: r.start)
-    capacity, room, cuts = _capacity(ranges, shards, False), 0, []
-    for r in ranges:
-        if r.size > room:
-            cuts.append(r.start)
-            room = capacity
-        room -= r.size
-    return cuts[1:]
+    return [ranges[k].start for k in _even_cuts([r.size for r in ranges], _capacity(ranges, shards, False), shards)]
 
 
 def shard_number(key: Column, cuts: list[int]) -> Column:

@@ -118,6 +118,20 @@ def test_shards_are_the_best_cut_of_whole_groups(spark, docs):
     assert sharding.assign_shards(docs.limit(0), 3).count() == 0
 
 
+def test_shards_beside_a_very_large_group_are_even(spark):
+    rng = random.Random(6)
+    sizes = {rng.getrandbits(64) - 2**63: rng.randint(50, 150) for _ in range(4000)}
+    large = sorted(sizes)[1700]
+    sizes[large] = sum(sizes.values()) // 2  # a third of all
+    cuts = sharding.cut_points(spark.createDataFrame(list(sizes.items()), "hash long, size long"), 8)
+    totals = Counter()
+    for key, size in sizes.items():
+        totals[sum(key >= c for c in cuts)] += size
+    *others, most = sorted(totals.values())
+    assert len(totals) == 8 and most == sizes[large]
+    assert max(others) < 1.4 * min(others)
+
+
 def test_budget_goes_to_siblings_before_other_branches(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 100.0), ("b", "x", 100.0)], "top string, low string, limit double")
     got = {(r.top, r.low): round(r.budget, 6) for r in mixing.share_budget(leaves, ["top", "low"], {}, 120.0).collect()}
