@@ -193,6 +193,21 @@ def test_license_phrases_and_edited_notices(spark):
                    3: (2, 0, None, None, "", ""), 4: (15, 0, None, None, "", "gpl-3"), 5: (5, 1, 0, 0, "cc-by-nc", "cc-by-nc")}
 
 
+def test_licenses_of_one_family_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {gnu.format("", 2): "gpl-2", gnu.format("", 3): "gpl-3", gnu.format("Lesser ", "2.1"): "lgpl", gnu.format("Affero ", 3): "agpl-3",
+             "This work is licensed under the GNU General Public License, version 2.": "gpl-2",
+             "This work is licensed under version 3 of the GNU General Public License.": "gpl-3",
+             "This work is licensed under the GNU General Public License v3": "gpl-3",
+             cc.format(""): "cc-by", cc.format("-ShareAlike"): "cc-by-sa", cc.format("-NonCommercial"): "cc-by-nc",
+             cc.format("-NoDerivatives"): "cc-by-nd", cc.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+             f"{gnu.format('', 2)} {'other words ' * 9} {gnu.format('', 3)}": "gpl-2,gpl-3"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_host_votes_decide_the_main_text(spark):
     page = '<body><div class="box1"><p>{}</p></div><div class="text{}"><h1>T&amp;T</h1><p>{}<br>more</div><div class="comments">no</div></body>'
     rows = [(k, "https://a.example/x", page.format("short", k, "long text " * 20)) for k in range(5)]
