@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import decontaminate, language_id, licenses, main_text, mixing, repeats, set_join, sharding, token_counts, vector_search
+from feedpulse.llm import (chat_format, decontaminate, language_id, licenses, main_text, mixing, repeats, set_join, sharding,
+                           token_alignment, token_counts, vector_search)
 from feedpulse.plans import table_path
 
 SHARDS = 8
@@ -98,3 +99,21 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page's main text."""
     return main_text.extract(read(spark, tables_dir, "pages"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers cover every document, and how common their links are in the corpus."""
+    aligned = token_alignment.align(read(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = token_alignment.with_link_counts(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def format_digests(examples: DataFrame) -> DataFrame:
+    """Per formatted conversation, lengths and digests of its turns and of what is learned, read back from the text."""
+    read_back = examples.select("conv_id", chat_format.formatted().alias("text"), chat_format.learned_text().alias("learned")).withColumn(
+        "turns", chat_format.read_turns(F.col("text")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                            F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                            F.length("text").cast("long").alias("formatted_chars"))
