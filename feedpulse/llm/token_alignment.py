@@ -10,34 +10,42 @@ each pair of token ids is linked in the whole corpus.
 
 A text is encoded with a space before it, which the second tokenizer adds by itself. A
 null or empty text, and one that either tokenizer doesn't give back byte by byte, has no
-tokens. Long texts are encoded in parts, cut between two words where neither tokenizer
-has a token across. Repeated rows are texts of their own. Other columns are ignored.
+tokens. Neither tokenizer has a token across a single space between two words, so each
+distinct word of many texts is encoded once, and the words' links and groups make up the
+texts' own. Repeated rows are texts of their own. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.session import new_run_dir
 
-#: Characters encoded at a time, and bytes of text whose results are held before they are handed on.
-PART, HELD = 1 << 17, 4 << 20
+#: Characters encoded at a time, and bytes of text whose words are encoded together.
+PART, TOGETHER = 1 << 17, 8 << 20
 
 #: Most pairs of ids that are sent to every task; a longer table is joined by shuffling.
 SENT_PAIRS = 2_000_000
 
-#: Both tokenizers start a token at a single space between these characters.
-_GAP = regex.compile(r"(?<=[!-~\p{L}--\p{Lm}]) (?=[!-~\p{L}--\p{Lm}])", regex.V1)
+#: Both tokenizers start a token at a single space between two of these characters.
+_SOLID = r"[!-~\p{L}--\p{Lm}]"
+_GAP = regex.compile(f"(?<={_SOLID}) (?={_SOLID})", regex.V1)
+_WORD = regex.compile(f"{_SOLID}(?:.*{_SOLID})?", regex.V1 | regex.DOTALL)
 
 Tokens = tuple[np.ndarray, np.ndarray]
 
+#: Of some texts or words: n_a, n_b, n_groups and n_links of each, its groups, and the pairs of all links in order.
+Aligned = tuple[np.ndarray, list[str], np.ndarray]
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that a byte-level vocabulary writes for each byte: itself if it prints, else the next free one from 256."""
@@ -82,7 +90,7 @@ class ByteLevelTokens:
         found, data = self._tokenizer.encode(text, add_special_tokens=False), text.encode()
         if b"".join([self.bytes[k] for k in found.ids]) != data:
             return None
-        ids, spans = np.array(found.ids), np.array(found.offsets)
+        ids, spans = np.array(found.ids), np.fromiter(chain.from_iterable(found.offsets), dtype=np.int64).reshape(-1, 2)
         if len(data) > len(text):  # from characters to bytes
             first = np.flatnonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80)
             spans = np.append(first, len(data))[spans]
@@ -104,7 +112,7 @@ class PieceTokens:
     def __call__(self, text: str) -> Tokens | None:
         """As ByteLevelTokens; the model adds the space before the text, so it is left off here."""
         pieces = self._model.encode(text[1:], return_type="proto").pieces
-        rows = np.array([(p.id, p.begin, p.end) for p in pieces]).reshape(-1, 3)
+        rows = np.fromiter(chain.from_iterable((p.id, p.begin, p.end) for p in pieces), dtype=np.int64).reshape(-1, 3)
         if b"".join([self.bytes[k] for k in rows[:, 0].tolist()]) != text.encode():
             return None
         starts = np.where(np.arange(len(rows)) > 0, rows[:, 1] + 1, 0)
@@ -120,22 +128,6 @@ def parts_of(text: str, limit: int = PART) -> Iterator[str]:
     yield text[at:]
 
 
-def both_sides(one: ByteLevelTokens, other: PieceTokens, text: str | None) -> tuple[Tokens, Tokens] | None:
-    """The tokens of both sides over the whole text, or None if it has none."""
-    sides: tuple[list[Tokens], list[Tokens]] = ([], [])
-    at = 0
-    for part in parts_of(text) if text else ():
-        for side, tokens in zip(sides, (one(part), other(part)), strict=True):
-            if tokens is None:
-                return None
-            side.append((tokens[0], tokens[1] + at))
-        at += len(part.encode())
-    if not at:
-        return None
-    a, b = ((np.concatenate([t[0] for t in side]), np.concatenate([t[1] for t in side])) for side in sides)
-    return a, b
-
-
 class Groups:
     """Writes groups as ``a1,a2|b1;a3|b2,b3``: ids of the first side, then those of the second."""
 
@@ -153,43 +145,100 @@ class Groups:
         return "".join([text[k] for k in out.tolist()])[:-1]
 
 
+class Aligner:
+    """Aligns the tokens of many texts at a time."""
+
+    def __init__(self, byte_level_file: str, piece_file: str):
+        self.one, self.other = ByteLevelTokens(byte_level_file), PieceTokens(piece_file)
+        self._write, self.width = Groups(len(self.one.bytes), len(self.other.bytes)), len(self.other.bytes)
+
+    def _both_sides(self, text: str) -> tuple[Tokens, Tokens] | None:
+        """The tokens of both sides over a whole text, or None if it has none."""
+        parts = list(parts_of(text)) if text else []
+        found = [(self.one(part), self.other(part)) for part in parts]
+        if not found or any(side is None for both in found for side in both):
+            return None
+        starts = list(accumulate((len(part.encode()) for part in parts[:-1]), initial=0))
+        a, b = ((np.concatenate([ids for ids, _ in side]), np.concatenate([ends + at for (_, ends), at in zip(side, starts, strict=True)]))
+                for side in zip(*found, strict=True))
+        return a, b
+
+    def _measure(self, a: Tokens, b: Tokens, ends: np.ndarray) -> Aligned:
+        """What lies between neighbouring ``ends``, at which tokens of both sides end."""
+        cuts, shared = np.union1d(a[1], b[1]), np.intersect1d(a[1], b[1], assume_unique=True)
+        # Between two neighbouring cuts lies exactly one token of each side: these are the links.
+        pairs = a[0][np.searchsorted(a[1], cuts)] * self.width + b[0][np.searchsorted(b[1], cuts)]
+        upto = np.stack([np.searchsorted(x, ends, side="right") for x in (a[1], b[1], shared, cuts)], axis=1)
+        groups = self._write(a, b, shared)
+        if len(ends) > 1:
+            every = groups.split(";")
+            return np.diff(upto, axis=0, prepend=0), [";".join(every[i:j]) for i, j in pairwise([0, *upto[:, 2].tolist()])], pairs
+        return upto, [groups], pairs
+
+    def whole(self, text: str) -> Aligned:
+        found = self._both_sides(text)
+        return self._measure(*found, found[0][1][-1:]) if found else (np.zeros((1, 4), dtype=np.int64), [""], np.zeros(0, dtype=np.int64))
+
+    def words(self, words: list[str]) -> Aligned:
+        """All ``words`` encoded as one text. If that fails, its halves are, down to the words without tokens."""
+        if len(words) == 1:
+            return self.whole(words[0])
+        if found := self._both_sides(" ".join(words)):
+            return self._measure(*found, np.cumsum([len(word.encode()) + 1 for word in words]))
+        one, other = self.words(words[: len(words) // 2]), self.words(words[len(words) // 2 :])
+        return np.concatenate([one[0], other[0]]), one[1] + other[1], np.concatenate([one[2], other[2]])
+
+    def texts(self, column: pa.Array) -> Aligned:
+        """Texts whose words are all solid at both ends are put together from their words, others encoded whole."""
+        parts = pc.split_pattern(column, " ")
+        coded, bounds = parts.flatten().dictionary_encode(), np.asarray(parts.offsets, dtype=np.int64)
+        codes, bounds, words = coded.indices.to_numpy(), bounds - bounds[0], coded.dictionary.to_pylist()
+        loose = np.array([_WORD.fullmatch(word) is None for word in words], dtype=np.int64)
+        apart = np.diff(np.append(0, np.cumsum(loose[codes]))[bounds]) == 0
+        used = np.unique(codes[np.repeat(apart, np.diff(bounds))])
+        counts, groups, pairs = np.zeros((len(words), 4), dtype=np.int64), np.full(len(words), "", dtype=object), np.zeros(0, dtype=np.int64)
+        if len(used):
+            counts[used], groups[used], pairs = self.words([words[k] for k in used.tolist()])
+        first = np.cumsum(counts[:, 3]) - counts[:, 3]
+        out = []
+        for k, (lo, hi) in enumerate(pairwise(bounds.tolist())):
+            if not apart[k]:
+                out.append(self.whole(column[k].as_py()))
+                continue
+            own = codes[lo:hi]
+            n = counts[own]
+            if not n[:, 0].all():  # a word that has no tokens leaves the text without any
+                out.append(self.whole(""))
+                continue
+            links = n[:, 3]
+            at = np.repeat(first[own] - (np.cumsum(links) - links), links) + np.arange(links.sum())
+            out.append((n.sum(axis=0, keepdims=True), [";".join(groups[own])], pairs[at]))
+        totals, texts, links = zip(*out, strict=True)
+        return np.concatenate(totals), [text for own in texts for text in own], np.concatenate(links)
+
+
 def align(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_a, n_b, n_groups, n_links, groups, and links as (a, b, times) for each pair of ids."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    links = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())]))
-    names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"]
+    link = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        one, other = ByteLevelTokens(byte_level_file), PieceTokens(piece_file)
-        write, width = Groups(len(one.bytes), len(other.bytes)), len(other.bytes)
-
-        def hand_on(ids: pa.Array, rows: list[tuple]) -> pa.RecordBatch:
-            *counts, groups, pairs, times = zip(*rows, strict=True)
-            pair, bounds = np.concatenate(pairs), np.cumsum([0, *map(len, pairs)])
-            fields = [pa.array(x.astype(np.int32)) for x in (pair // width, pair % width, np.concatenate(times))]
-            listed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, fields=list(links.value_type)))
-            return pa.RecordBatch.from_arrays([ids, *(pa.array(c, pa.int64()) for c in counts), pa.array(groups, pa.string()), listed], names=names)
-
-        nothing = np.zeros(0, dtype=np.int64)
+        aligner = Aligner(byte_level_file, piece_file)
         for batch in batches:
-            rows, first, held = [], 0, 0
-            for k, text in enumerate(batch.column(1)):
-                found = both_sides(one, other, text.as_py())
-                if found:
-                    a, b = found
-                    cuts, shared = np.union1d(a[1], b[1]), np.intersect1d(a[1], b[1], assume_unique=True)
-                    # Between two neighbouring cuts lies exactly one token of each side: these are the links.
-                    pairs = a[0][np.searchsorted(a[1], cuts)] * width + b[0][np.searchsorted(b[1], cuts)]
-                    rows.append((len(a[0]), len(b[0]), len(shared), len(cuts), write(a, b, shared), *np.unique(pairs, return_counts=True)))
-                    held += int(cuts[-1])
-                else:
-                    rows.append((0, 0, 0, 0, "", nothing, nothing))
-                if held > HELD:
-                    yield hand_on(batch.column(0).slice(first, len(rows)), rows)
-                    rows, first, held = [], k + 1, 0
-            if rows:
-                yield hand_on(batch.column(0).slice(first, len(rows)), rows)
+            texts, at = batch.column(1).fill_null(""), 0
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+            while at < len(texts):
+                to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + TOGETHER, side="right")))
+                counts, groups, pairs = aligner.texts(texts.slice(at, to - at))
+                # Equal pairs of a text are one entry: pairs fit into 31 bits, the text's number goes above them.
+                keys, times = np.unique(np.repeat(np.arange(to - at) << 31, counts[:, 3]) + pairs, return_counts=True)
+                pair, bounds = keys & ((1 << 31) - 1), np.searchsorted(keys, np.arange(to - at + 1) << 31)
+                fields = [pa.array(x.astype(np.int32)) for x in (pair // aligner.width, pair % aligner.width, times)]
+                links = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(fields, fields=list(link)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, to - at), *map(pa.array, counts.T.copy()), pa.array(groups, pa.string()), links],
+                                                 names=["id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
+                at = to
 
     out = docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, n_links long, "
                                "groups string, links array<struct<a: int, b: int, times: int>>")
