@@ -7,7 +7,6 @@ slots do not depend on the session time zone.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -95,34 +94,6 @@ def portable_hash(s: str | Column) -> Column:
     return F.conv(F.substring(F.md5(col(s).cast("string")), 1, 8), 16, 10).cast("bigint")
 
 
-def unit_hash(*cols: str | Column) -> Column:
-    """A reproducible pseudo-random double in [0, 1) from the given columns.
-
-    It depends only on the values, never on partitioning or task order, so it
-    replaces ``rand()`` wherever a result must be repeatable.
-    """
-    bits = F.pmod(F.xxhash64(*[col(c) for c in cols]), F.lit(1 << 53))
-    return bits.cast("double") / float(1 << 53)
-
-
-def poisson1_cdf(k_max: int = 20) -> list[float]:
-    """Cumulative probabilities P(X <= k) of Poisson(1) for k = 0..k_max."""
-    out, acc = [], 0.0
-    for k in range(k_max + 1):
-        acc += math.exp(-1.0) / math.factorial(k)
-        out.append(acc)
-    return out
-
-
-def poisson1_weight(u: Column, k_max: int = 20) -> Column:
-    """Inverse-CDF draw of a Poisson(1) count from a uniform ``u`` in [0, 1)."""
-    steps = [(u >= F.lit(c)).cast("int") for c in poisson1_cdf(k_max) if c < 1.0]
-    total = steps[0]
-    for s in steps[1:]:
-        total = total + s
-    return total
-
-
 def as_text(c: str | Column, missing: str = "unknown") -> Column:
     """An attribute as text (integers in plain decimal), ``missing`` when NULL."""
     return F.coalesce(col(c).cast("string"), F.lit(missing))

@@ -14,12 +14,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import stats
-from feedpulse.functions.columns import (poisson1_weight, portable_hash, ratio, round_half_even,
-                                         time_in_days, unit_hash, utc_date)
+from feedpulse.functions.columns import as_text, portable_hash, ratio, round_half_even, time_in_days, utc_date
 from feedpulse.functions.ranks import dense_index, ranges_for
 from feedpulse.session import checkpoint_root
 from feedpulse.operators.metrics import is_like, is_view
@@ -65,6 +64,42 @@ def daily_ctr_trend(daily_users: DataFrame, control: int, treatment: int) -> Dat
                     "t", "df", "p_value")
 
 
+def latest_known(time: str, value: str) -> Column:
+    """Aggregate: the non-null ``value`` with the latest ``time``, the smallest one on a tie; NULL if all are null."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col(time)).alias("back"), F.col(value).alias("value"))))["value"]
+
+
+def user_ctr_with_attributes(feed: DataFrame, start, end, groups: Sequence[int], attributes: Sequence[str]) -> DataFrame:
+    """(exp_group, user_id, ctr, and each attribute as text) of users with a CTR over an inclusive date range.
+
+    An attribute is the user's latest known one in that time and group, ``unknown`` if
+    there is none. Rows are first summed up by user and attributes, so the events of a
+    busy account meet in their own tasks and only its few profiles are shuffled.
+    """
+    during = feed.where(time_in_days("time", start, end) & F.col("exp_group").isin(list(groups)))
+    profiles = during.groupBy("exp_group", "user_id", *attributes).agg(
+        F.max(F.unix_micros("time")).alias("last"), F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views"))
+    users = profiles.groupBy("exp_group", "user_id").agg(
+        ratio(F.sum("likes"), F.sum("views")).alias("ctr"), *[latest_known("last", a).alias(a) for a in attributes])
+    return users.where("ctr is not null").select("exp_group", "user_id", "ctr", *[as_text(a).alias(a) for a in attributes])
+
+
+def effect_by_segment(users: DataFrame, control: int, treatment: int, attributes: Sequence[str]) -> DataFrame:
+    """Per value of each attribute: users and mean CTR of both groups, the difference and Welch's test of it.
+
+    Many segments are tested at once, so some seem to differ by chance alone;
+    ``p_adjusted`` multiplies each p-value by their number (Bonferroni), at most 1.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(a).alias("dimension"), F.col(a).alias("dimension_value")) for a in attributes]))
+    tests = stats.welch_test(users.select("exp_group", "ctr", each.alias("segment")).select("exp_group", "ctr", "segment.*"),
+                             "ctr", "exp_group", control, treatment, by=["dimension", "dimension_value"])
+    tested = F.count("p_value").over(Window.partitionBy())  # one row for each attribute value
+    return tests.select("dimension", "dimension_value", F.col("n_a").alias("n_control"), F.col("n_b").alias("n_treatment"),
+                        F.col("mean_a").alias("ctr_control"), F.col("mean_b").alias("ctr_treatment"),
+                        (F.col("mean_b") - F.col("mean_a")).alias("effect"), "p_value",
+                        F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.col("p_value") * tested)).alias("p_adjusted"))
+
+
 def split_health(*events: DataFrame) -> DataFrame:
     """Per experiment group: users who are in it alone, users seen in others too, and a chi-square test for equal sizes.
 
@@ -161,22 +196,36 @@ def two_tests(df: DataFrame, value: str, a, b, order=("welch", "mann_whitney"))
     return out.select(*TEST_COLUMNS)
 
 
+def _resampled_sums(replicates: int, seed: int):
+    """Per task and group, every replicate's weighted sums over the task's (exp_group, likes, views, users)."""
+    def run(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for group, likes, views, users in batch.itertuples(index=False):
+                # The seed names the row, so a draw doesn't depend on the task that makes it.
+                draws = np.random.default_rng([seed, group & 0xFFFFFFFF, likes, views]).poisson(users, size=replicates)
+                total = sums.setdefault(group, np.zeros((2, replicates), dtype=np.int64))
+                total[0] += draws * likes
+                total[1] += draws * views
+        for group, (likes, views) in sums.items():
+            yield pd.DataFrame({"exp_group": group, "replicate": np.arange(1, replicates + 1), "likes": likes, "views": views})
+
+    return run
+
+
 def poisson_bootstrap(users: DataFrame, replicates: int = 2000, seed: int = 0) -> DataFrame:
     """Per (exp_group, replicate): CTR of the resampled group, sum(w * likes) / sum(w * views).
 
-    Each user row gets an independent Poisson(1) weight per replicate, drawn
-    from a hash of (seed, replicate, group, user): reproducible and
-    independent of partitioning. Replicates are generated next to the user
-    rows and summed per task before the shuffle.
+    Each user has an independent Poisson(1) weight w in every replicate. Users with equal
+    likes and views only matter through the sum of their weights, and the sum of c such
+    weights is Poisson(c), so each distinct pair of counts is drawn once for all its users.
+    Draws depend on the seed, the group and the counts, never on partitioning. A task hands
+    on one row for each group and replicate, however many users it has.
     """
-    reps = users.select("exp_group", "user_id", "likes", "views",
-                        F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson1_weight(unit_hash(F.lit(seed), F.col("replicate"), F.col("exp_group"), F.col("user_id")))
-    weighted = reps.select("exp_group", "replicate", (w * F.col("likes")).alias("wl"),
-                           (w * F.col("views")).alias("wv"))
-    agg = weighted.groupBy("exp_group", "replicate").agg(F.sum("wl").alias("wl"), F.sum("wv").alias("wv"))
-    return agg.select("exp_group", F.col("replicate").cast("int").alias("replicate"),
-                      ratio("wl", "wv").alias("ctr"))
+    equal = users.where("exp_group is not null").groupBy("exp_group", "likes", "views").agg(F.count("*").alias("users"))
+    sums = equal.select("exp_group", "likes", "views", "users").mapInPandas(
+        _resampled_sums(replicates, seed), "exp_group int, replicate int, likes long, views long")
+    return sums.groupBy("exp_group", "replicate").agg(ratio(F.sum("likes"), F.sum("views")).alias("ctr"))
 
 
 def bootstrap_differences(replicates: DataFrame, a, b) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Daily cube loads: one day, a restartable range of days, and the text export."""
+"""Daily cube loads: one day, the days that late events reach, a restartable range of days, and the text export."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date
+from feedpulse.functions.columns import as_date, as_instant, time_in_days, utc_date
 from feedpulse.operators import etl
+from feedpulse.session import new_run_dir
 from feedpulse.sources import cube_table
 from feedpulse.sources.hadoop_fs import FileSystem
 
@@ -65,3 +68,38 @@ def backfill_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, fir
         cube_table.replace_day(spark, table, day, rows.where(F.col("event_date") == F.lit(day)).drop("event_date"))
         fs.write_text(marker, "")
     return cube_table.read_cube_table(spark, table)
+
+
+def touched_dates(feed: DataFrame, messages: DataFrame, last_run, first, last) -> list[dt.date]:
+    """UTC dates of ``[first, last]`` with an event received at or after ``last_run``, in order.
+
+    At most one date for each day of the range reaches the Spark driver.
+    """
+    late = (F.col("received_at") >= F.lit(as_instant(last_run))) & time_in_days("time", first, last)
+    dates = [events.where(late).select(utc_date("time").alias("date")).distinct() for events in (feed, messages)]
+    return sorted(row["date"] for row in dates[0].union(dates[1]).distinct().collect())
+
+
+def refresh_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, run, last_run, first, location: str,
+                 table: str = "activity_cube") -> DataFrame:
+    """The daily run at ``run``: load the day before it, and again every earlier date with news since ``last_run``.
+
+    Events often reach the server hours or days after they happened, so a date's first
+    load misses some. Only events received before ``run`` count, and each touched date
+    from ``first`` on is rolled up from all of its events, not only the new ones. The
+    touched dates are computed in one job, staged, and replaced one partition at a time;
+    no other partition is written. The dates and their rows follow from the arguments
+    alone, so a run that stopped half-way is simply run again. Returns the whole table.
+    """
+    first, yesterday = as_date(first), as_date(as_instant(run)) - dt.timedelta(days=1)
+    known = F.col("received_at") < F.lit(as_instant(run))
+    feed, messages = feed.where(known), messages.where(known)
+    dates = sorted({*touched_dates(feed, messages, last_run, first, yesterday), yesterday})
+    of_dates = utc_date("time").isin(dates)
+    cube_table.ensure_cube_table(spark, location, table)
+    staged = f"{new_run_dir(spark, 'cube-refresh')}/cube"
+    etl.daily_cube(feed.where(of_dates), messages.where(of_dates), dates[0], end=dates[-1]).write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    for day in dates:
+        cube_table.replace_day(spark, table, day, rows.where(F.col("event_date") == F.lit(day)).drop("event_date"))
+    return cube_table.read_cube_table(spark, table)

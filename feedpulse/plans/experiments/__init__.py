@@ -21,6 +21,7 @@ AA_START, AA_END = dt.date(2026, 1, 12), dt.date(2026, 1, 18)
 CONTROL, TREATMENT = 1, 2
 AA_GROUPS = (2, 3)
 PAIRS = ((0, 3), (1, 2))
+ATTRIBUTES = ("gender", "age", "os", "source", "country", "city")
 ALPHA = 5.0
 REPLICATES = 2000
 BUCKETS = 50
@@ -162,6 +163,12 @@ def ab_prior_week_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.prior_adjusted_tests(_shared(users), CONTROL, TREATMENT)
 
 
+def ab_effect_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which users the new feed ranking won and which it lost: its effect on CTR for each attribute value."""
+    users = ex.user_ctr_with_attributes(plans.feed(spark, tables_dir), AB_START, AB_END, (CONTROL, TREATMENT), ATTRIBUTES)
+    return ex.effect_by_segment(users, CONTROL, TREATMENT, ATTRIBUTES)
+
+
 def _aa_users(spark, tables_dir) -> DataFrame:
     return ex.user_ctr(plans.feed(spark, tables_dir), AA_START, AA_END, AA_GROUPS)
 

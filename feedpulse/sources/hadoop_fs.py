@@ -50,23 +50,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Write ``name`` whole or not at all: a hidden temporary file renamed into place.
-
-        Returns False when ``name`` already exists; the temporary file is then
-        left hidden (readers skip names starting with a dot).
-        """
-        folder, _, leaf = name.rpartition("/")
-        tmp = f"{folder}/.{leaf}.{self.fresh_name()}" if folder else f".{leaf}.{self.fresh_name()}"
-        self.write_text(tmp, text)
-        return bool(self._fs.rename(self._path(tmp), self._path(name)))
-
     @staticmethod
     def fresh_name() -> str:
         return uuid.uuid4().hex
-
-    def list_names(self, folder: str) -> list[str]:
-        path = self._path(folder)
-        if not self._fs.exists(path):
-            return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(path))

@@ -1,15 +1,14 @@
-"""Streaming 15-minute slot metrics.
-
-Events are read as a stream in arrival order. A stateful aggregation keeps
-running counters per (slot, user) under an event-time watermark, in update
-mode, and every micro-batch commits the updated keys through an exactly-once
-folder sink. Running counters only grow, so the current state of a key is
-the largest committed version, and a slot's metrics are a plain aggregation
-over its keys: distinct users are exact and nothing is counted twice, also
-after a restart from the checkpoint.
-
-State is keyed by (slot, user), so even the busiest account spreads over
-slots and state partitions; the RocksDB state store keeps it off the heap.
+"""15-minute slot metrics from a stream of events, each slot emitted once when it closes.
+
+Two aggregations follow each other: counters per (slot, user), then per slot. Both run
+under the same event-time watermark in append mode, so a slot appears when no event may
+reach it any more, with exact distinct users, and its state is dropped. State is keyed by
+(slot, user) first, so even the busiest account spreads over slots; the RocksDB state
+store keeps it off the heap.
+
+Slots are appended to a Parquet folder by Spark's own file sink, whose log makes every
+micro-batch count exactly once, also after a restart. ``lateness`` is how long a slot
+waits for late events: later ones are dropped, and the batch operators recover them.
 """
 
 from __future__ import annotations
@@ -22,13 +21,15 @@ from pyspark.sql import types as T
 
 from feedpulse.functions.columns import as_instant, ratio, round_half_even
 from feedpulse.operators.metrics import is_like, is_view
-from feedpulse.streaming.sink import CommittedFolders
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-SERVICES = ("feed", "messenger")
+
+#: Columns of the slot tables.
+SLOTS = {"feed": "ts timestamp, users long, views long, likes long, ctr double",
+         "messenger": "ts timestamp, users_mes long, sent_messages long"}
 
 
-def read_event_stream(spark: SparkSession, folder: str, schema: T.StructType,
+def read_event_stream(spark: SparkSession, folder: str, schema: T.StructType | str,
                       files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream, oldest first, under a declared schema."""
     reader = spark.readStream.schema(schema)
@@ -38,61 +39,37 @@ def read_event_stream(spark: SparkSession, folder: str, schema: T.StructType,
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Choose the RocksDB state store unless the session already names a provider."""
+    """Choose the RocksDB state store unless the session already names another provider of its own."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB)
 
 
-def slot_user_counts(events: DataFrame, service: str = "feed", lateness: str = "5 days",
-                     min_time: dt.datetime | None = None, minutes: int = 15) -> DataFrame:
-    """Running counters per (slot, user) of a streaming event table.
+def closed_slots(events: DataFrame, service: str = "feed", lateness: str = "5 days",
+                 min_time: dt.datetime | None = None, minutes: int = 15) -> DataFrame:
+    """The metrics of every slot that has closed, from a streaming event table.
 
-    Rows older than ``min_time`` (device clock resets) are ignored; rows behind
-    the watermark (``lateness`` after the latest event time) are dropped.
+    Rows older than ``min_time`` (device clock resets) are ignored. A row without a user
+    only tells the time: where no events follow, it closes the slots before it.
     """
-    if service not in SERVICES:
-        raise ValueError(f"service must be one of {SERVICES}")
+    if service not in SLOTS:
+        raise ValueError(f"service must be one of {tuple(SLOTS)}")
     rows = events if min_time is None else events.where(F.col("time") >= F.lit(as_instant(min_time)))
-    keyed = rows.withWatermark("time", lateness).groupBy(
-        F.window("time", f"{minutes} minutes").alias("slot"), "user_id")
-    if service == "feed":
-        agg = keyed.agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
-        counters = ["views", "likes"]
-    else:
-        agg = keyed.agg(F.count("receiver_id").alias("sent"))
-        counters = ["sent"]
-    return agg.select(F.col("slot.start").alias("ts"), "user_id", *counters)
-
-
-def start_slot_stream(counts: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                      name: str | None = None):
-    """Run the per-(slot, user) stream into ``output`` through the exactly-once sink."""
-    spark = counts.sparkSession
-    sink = CommittedFolders(spark, output)
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch_id, {"updates": batch})
-
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(commit))
+    counters = ([F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")] if service == "feed"
+                else [F.count("receiver_id").alias("sent_messages")])
+    per_user = rows.withWatermark("time", lateness).groupBy(F.window("time", f"{minutes} minutes").alias("slot"), "user_id").agg(*counters)
+    users = "users" if service == "feed" else "users_mes"
+    names = ["views", "likes"] if service == "feed" else ["sent_messages"]
+    slots = per_user.groupBy("slot").agg(F.count("user_id").alias(users), *[F.sum(n).alias(n) for n in names])
+    out = slots.where(F.col(users) > 0).select(F.col("slot.start").alias("ts"), users, *names)
+    return out.withColumn("ctr", round_half_even(ratio("likes", "views"), 4)) if service == "feed" else out
+
+
+def append_to_folder(rows: DataFrame, output: str, checkpoint: str, available_now: bool = True, name: str | None = None):
+    """Append the rows of a stream to a Parquet folder, each exactly once; returns the running query."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def slot_metrics(spark: SparkSession, output: str, service: str = "feed") -> DataFrame:
-    """The latest version of every slot from the committed (slot, user) counters."""
-    sink = CommittedFolders(spark, output)
-    if service == "feed":
-        keys = sink.read("updates", "ts timestamp, user_id long, views long, likes long")
-        per_user = keys.groupBy("ts", "user_id").agg(F.max("views").alias("views"), F.max("likes").alias("likes"))
-        slots = per_user.groupBy("ts").agg(F.count("*").alias("users"), F.sum("views").alias("views"),
-                                           F.sum("likes").alias("likes"))
-        return slots.select("ts", "users", "views", "likes",
-                            round_half_even(ratio("likes", "views"), 4).alias("ctr"))
-    keys = sink.read("updates", "ts timestamp, user_id long, sent long")
-    per_user = keys.groupBy("ts", "user_id").agg(F.max("sent").alias("sent"))
-    return per_user.groupBy("ts").agg(F.count("*").alias("users_mes"), F.sum("sent").alias("sent_messages"))
+    return writer.start(output)

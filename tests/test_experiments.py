@@ -33,11 +33,23 @@ def test_bootstrap_is_reproducible_and_centred(users):
         assert r["m"] == pytest.approx(g[r["exp_group"]], rel=0.05)
 
 
-def test_bootstrap_weights_are_poisson(spark):
-    from feedpulse.functions.columns import poisson1_weight, unit_hash
-    w = spark.range(200_000).select(poisson1_weight(unit_hash(F.lit(1), F.col("id"))).alias("w"))
-    r = w.agg(F.avg("w").alias("m"), F.var_samp("w").alias("v")).first()
-    assert r["m"] == pytest.approx(1.0, abs=0.01) and r["v"] == pytest.approx(1.0, abs=0.02)
+def test_bootstrap_spreads_as_independent_users_do(spark):
+    users = made_up_users(spark, 5_000, 0.25, seed=9)
+    found = ex.poisson_bootstrap(users, replicates=4000, seed=2).groupBy("exp_group").agg(
+        F.count("*").alias("n"), F.avg("ctr").alias("mean"), F.stddev("ctr").alias("spread"))
+    pdf = users.toPandas()
+    for r in found.collect():
+        own = pdf[pdf["exp_group"] == r["exp_group"]]
+        ctr = own["likes"].sum() / own["views"].sum()
+        error = (own["likes"] - ctr * own["views"]).std() / own["views"].mean() / len(own) ** 0.5
+        assert r["n"] == 4000 and r["mean"] == pytest.approx(ctr, abs=0.1 * error)
+        assert r["spread"] == pytest.approx(error, rel=0.05)
+
+
+def test_bootstrap_without_views_has_no_ctr(spark):
+    rows = [(1, 1, 0, 0), (1, 2, 3, 0), (None, 3, 1, 1)]
+    found = ex.poisson_bootstrap(spark.createDataFrame(rows, "exp_group int, user_id long, likes long, views long"), replicates=3)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, None), (1, 2, None), (1, 3, None)]
 
 
 def test_aa_resample_draws(spark, sf001):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -85,6 +86,51 @@ def test_backfill_resumes_to_the_same_table(spark, sf001, monkeypatch):
         loads.backfill_cube(spark, feed, messages, first, dt.date(2026, 2, 12), loc_b, state, table_b)
 
 
+def partition_files(location):
+    """{date folder: its data files with their times}, which change whenever a partition is written."""
+    return {p.name: sorted((f.name, f.stat().st_mtime_ns) for f in p.glob("*.parquet")) for p in Path(location).glob("event_date=*")}
+
+
+RUN, LAST_RUN = (dt.datetime(2026, 2, day, 23, tzinfo=dt.timezone.utc) for day in (14, 13))
+
+
+def test_refresh_rewrites_only_touched_dates_and_resumes(spark, sf001, monkeypatch):
+    feed, messages = plans.feed(spark, sf001), plans.messages(spark, sf001)
+    run, location, table = fresh_table(spark, sf001)
+    before = partition_files(location)
+    straight = spark_rows(loads.refresh_cube(spark, feed, messages, RUN, LAST_RUN, "2026-01-05", location, table))
+    after = partition_files(location)
+    written = {name.removeprefix("event_date=") for name in after if after[name] != before.get(name)}
+    known = feed.select("time", "received_at").union(messages.select("time", "received_at")).where(F.col("received_at") < RUN).toPandas()
+    late = known[known["received_at"] >= LAST_RUN.replace(tzinfo=None)]["time"].dt.date
+    touched = {d for d in late if dt.date(2026, 1, 5) <= d < DAY} | {DAY}
+    assert written == {d.isoformat() for d in touched} and len(touched) > 1 and set(before) <= set(after)
+
+    # The same run stopped after one date, then repeated, and repeated once more.
+    run, location, table = fresh_table(spark, sf001)
+    replace, done = cube_table.replace_day, []
+
+    def fail_on_second(spark, table, day, rows):
+        if done:
+            raise OSError("made up for the test")
+        done.append(day)
+        replace(spark, table, day, rows)
+
+    monkeypatch.setattr(cube_table, "replace_day", fail_on_second)
+    with pytest.raises(OSError):
+        loads.refresh_cube(spark, feed, messages, RUN, LAST_RUN, "2026-01-05", location, table)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert spark_rows(loads.refresh_cube(spark, feed, messages, RUN, LAST_RUN, "2026-01-05", location, table)) == straight
+
+
+def test_refresh_without_news_loads_yesterday_alone(spark, sf001):
+    run, location, table = fresh_table(spark, sf001)
+    before = spark_rows(plans.activity_cube(spark, sf001))
+    feed, messages = (t.limit(0) for t in (plans.feed(spark, sf001), plans.messages(spark, sf001)))
+    assert spark_rows(loads.refresh_cube(spark, feed, messages, RUN, LAST_RUN, "2026-01-05", location, table)) == before
+
+
 def test_tsv_export_round_trip(spark, sf001):
     from feedpulse.plans import cube
     text = cube.cube_tsv_export(spark, sf001)

@@ -1,12 +1,12 @@
-"""Streaming slot metrics equal the batch slots, also across a restart from the checkpoint.
-
-The event rows are made up for the test.
-"""
+"""Streamed slots and verdicts equal the batch ones, also across restarts. The event rows are made up for the test."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from feedpulse import schemas
 from feedpulse.operators import anomaly
 from feedpulse.session import new_run_dir
@@ -14,64 +14,62 @@ from feedpulse.streaming import alerts, slots
 from tests.conftest import spark_rows
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+DAY = (T0, T0 + dt.timedelta(days=1))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def rocksdb(spark):
+    slots.use_rocksdb_state(spark)
 
 
-def feed_batch(spark, rows):
-    full = [(u, 1, a, T0 + dt.timedelta(minutes=m), 0, 30, "X", "Y", "iOS", "ads", 1,
-             T0 + dt.timedelta(minutes=m + late)) for u, a, m, late in rows]
-    return spark.createDataFrame(full, schemas.FEED_ACTIONS)
+def events(spark, schema, rows):
+    """Rows of (user, what they did or wrote to, minute)."""
+    names = ("user_id", "action" if schema is schemas.FEED_ACTIONS else "receiver_id")
+    made = [dict(zip(names, row, strict=False)) | {"time": T0 + dt.timedelta(minutes=row[2])} for row in rows]
+    return spark.createDataFrame(made, schema)
 
 
-def test_stream_equals_batch_after_restart(spark):
-    run = new_run_dir(spark, "stream-test")
-    arrivals, output, ckpt = f"{run}/in", f"{run}/out", f"{run}/ckpt"
-    first = feed_batch(spark, [(1, "view", 0, 0), (1, "like", 1, 0), (2, "view", 15, 0), (3, "view", 14.9, 0)])
-    # The second batch holds a repeat, a row on a slot boundary and a row two hours late.
-    second = feed_batch(spark, [(1, "view", 0, 0), (4, "view", 30, 0), (2, "view", 16, 120), (5, "like", 45, 0)])
-    everything = first.unionByName(second)
-    for part in (first, second):
-        part.coalesce(1).write.mode("append").parquet(arrivals)
-        counts = slots.slot_user_counts(slots.read_event_stream(spark, arrivals, schemas.FEED_ACTIONS, 1))
-        slots.start_slot_stream(counts, output, ckpt).awaitTermination()
-    got = slots.slot_metrics(spark, output, "feed")
-    lo, hi = T0, T0 + dt.timedelta(days=1)
-    assert spark_rows(got) == spark_rows(anomaly.feed_slots(everything, lo, hi))
+def stream_slots(spark, run, service, schema, rows, lateness="1 hour"):
+    rows.coalesce(1).write.mode("append").parquet(f"{run}/{service}-in")
+    closed = slots.closed_slots(slots.read_event_stream(spark, f"{run}/{service}-in", schema), service, lateness)
+    slots.append_to_folder(closed, f"{run}/{service}", f"{run}/{service}-ckpt").awaitTermination()
+    return spark.read.schema(slots.SLOTS[service]).parquet(f"{run}/{service}")
 
 
-def test_each_closed_slot_is_judged_once_by_its_own_service(spark):
+def test_each_slot_is_emitted_once_when_it_closes(spark):
+    run, schema = new_run_dir(spark, "stream-test"), schemas.FEED_ACTIONS
+    first = events(spark, schema, [(1, "view", 0), (1, "like", 1), (2, "view", 15), (3, "view", 14.9), (4, "view", 100)])
+    # A repeat, a row on a slot boundary, one that is late but in time, and one too late for its slot.
+    second = events(spark, schema, [(4, "view", 100), (2, "view", 45), (5, "like", 46), (9, "view", 2)])
+    last = events(spark, schema, [(None, None, 600)])
+    found = stream_slots(spark, run, "feed", schema, first)
+    assert [r["ts"] for r in found.orderBy("ts").select(F.unix_timestamp("ts").alias("ts")).collect()] == [
+        int((T0 + dt.timedelta(minutes=m)).timestamp()) for m in (0, 15)]  # 100 minutes less an hour: two slots have closed
+    stream_slots(spark, run, "feed", schema, second)
+    found = stream_slots(spark, run, "feed", schema, last)
+    in_time = first.unionByName(second.where("user_id != 9"))
+    assert spark_rows(found) == spark_rows(anomaly.feed_slots(in_time, *DAY))
+
+
+def test_verdicts_equal_the_batch_ones_across_restarts(spark):
     run = new_run_dir(spark, "alert-test")
-    feed = feed_batch(spark, [(u, "view", 15 * s + u % 10, 0) for s in range(12) for u in range(1, 4 + s % 3)])
-    # The messenger runs ten hours ahead of the feed.
-    sent = [(u, u + 1, T0 + dt.timedelta(minutes=15 * s), 0, 30, "X", "Y", "iOS", "ads", 1, T0) for s in range(52) for u in range(1, 4)]
-    names = ["user_id", "receiver_id", "time", "gender", "age", "country", "city", "os", "source", "exp_group", "received_at"]
-    kinds = {f.name: f for f in schemas.MESSAGE_ACTIONS.fields}
-    messages = spark.createDataFrame(sent, type(schemas.MESSAGE_ACTIONS)([kinds[n] for n in names])).select(*kinds)
-    for late in (False, True):  # half of each service's rows, then the rest after a restart
-        for service, rows, schema in (("feed", feed, schemas.FEED_ACTIONS), ("messenger", messages, schemas.MESSAGE_ACTIONS)):
-            half = rows.where((rows.time >= T0 + dt.timedelta(minutes=90)) == late)
-            half.write.mode("append").parquet(f"{run}/{service}-in")
-            counts = slots.slot_user_counts(slots.read_event_stream(spark, f"{run}/{service}-in", schema), service)
-            slots.start_slot_stream(counts, f"{run}/{service}", f"{run}/{service}-ckpt").awaitTermination()
-        alerts.judge_closed_slots(spark, f"{run}/feed", f"{run}/messenger", f"{run}/verdicts")
-    lo, hi = T0, T0 + dt.timedelta(days=1)
-    assert spark_rows(slots.slot_metrics(spark, f"{run}/messenger", "messenger")) == spark_rows(anomaly.messenger_slots(messages, lo, hi))
-    keys = [(r["metric"], r["ts"]) for r in alerts.verdicts(spark, f"{run}/verdicts").collect()]
-    assert len(keys) == len(set(keys)) == 4 * 11 + 2 * 51
-
-
-def test_folder_sink_is_exactly_once(spark):
-    from feedpulse.sources.hadoop_fs import FileSystem
-    from feedpulse.streaming.sink import CommittedFolders
-
-    root = new_run_dir(spark, "sink-test")
-    sink = CommittedFolders(spark, root)
-    assert sink.read("rows", "v long").count() == 0
-    sink.write(0, {"rows": spark.range(3).withColumnRenamed("id", "v")})
-    sink.write(0, {"rows": spark.range(100).withColumnRenamed("id", "v")})
-    # An attempt that was written but never committed, and a marker whose rename never happened.
-    spark.range(5).withColumnRenamed("id", "v").write.parquet(f"{root}/rows/batch_id=1/attempt=lost")
-    FileSystem(spark, root).write_text("_commits/.1.unfinished", "lost")
-    sink.write(2, {"rows": spark.range(10, 12).withColumnRenamed("id", "v")})
-    got = sorted((r["v"], r["batch_id"]) for r in sink.read("rows", "v long").collect())
-    assert got == [(0, 0), (1, 0), (2, 0), (10, 2), (11, 2)]
-    assert sorted(r["batch_id"] for r in sink.commits().collect()) == [0, 2]
+    # Users vary by slot, slot 20 has a spike, slots 30 to 32 only likes and so no CTR; the messenger runs ahead.
+    feed = [(u, "like" if s in (30, 31, 32) or u % 4 == s % 3 else "view", 15 * s + u % 15) for s in range(48) for u in range(1, 60 if s == 20 else 5 + s % 4)]
+    sent = [(u, u + 1 if u % 5 else None, 15 * s) for s in range(60) for u in range(1, 4 + s * s % 7)]
+    services = {"feed": (schemas.FEED_ACTIONS, feed), "messenger": (schemas.MESSAGE_ACTIONS, sent)}
+    for low, high in ((0, 50), (50, 400), (400, 2000), (2000, 3000)):
+        for service, (schema, rows) in services.items():
+            part = [r for r in rows if low <= r[2] < high] or [(None, None, high)]
+            stream_slots(spark, run, service, schema, events(spark, schema, part), lateness="0 minutes")
+        streams = [slots.read_event_stream(spark, f"{run}/{service}", schema) for service, schema in slots.SLOTS.items()]
+        slots.append_to_folder(alerts.judged_slots(*streams), f"{run}/verdicts", f"{run}/verdicts-ckpt").awaitTermination()
+    found = spark_rows(spark.read.schema(alerts.VERDICTS).parquet(f"{run}/verdicts"))
+    series = anomaly.metric_long(anomaly.feed_slots(events(spark, schemas.FEED_ACTIONS, feed), *DAY),
+                                 anomaly.messenger_slots(events(spark, schemas.MESSAGE_ACTIONS, sent), *DAY))
+    expected = spark_rows(anomaly.judged_series(series).select("metric", "ts", "value", "top", "bottom", "is_alert"))
+    assert found == expected and any(r[-1] for r in found) and len(found) == 4 * 48 + 2 * 60
+
+
+def test_unknown_service_is_refused(spark):
+    with pytest.raises(ValueError):
+        slots.closed_slots(events(spark, schemas.FEED_ACTIONS, [(1, "view", 0)]), "mail")

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from feedpulse import plans
 from feedpulse.plans import experiments, retention
 
 CONTROL, TREATMENT = experiments.CONTROL, experiments.TREATMENT
@@ -156,3 +157,39 @@ def test_retention_source_study(spark, sf001):
         a, b = split(cells, r["metric"], group="source", a="ads", b="organic")
         assert (r["n_ads"], r["n_organic"]) == (len(a), len(b))
         check_mann_whitney(r, a, b, statistic="u_ads")
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_effect_segments_equal_a_plain_computation(spark, request, tables):
+    tables = request.getfixturevalue(tables)
+    feed = plans.feed(spark, tables).toPandas()
+    feed = feed[(feed["time"] >= "2026-01-19") & (feed["time"] < "2026-01-26") & feed["exp_group"].isin([CONTROL, TREATMENT])]
+    expected = {}
+    for dimension in experiments.ATTRIBUTES:
+        ctrs = {}
+        for (group, _), rows in feed.groupby(["exp_group", "user_id"]):
+            views = (rows["action"] == "view").sum()
+            if not views:
+                continue
+            known = rows[rows[dimension].notna()]
+            latest = known[known["time"] == known["time"].max()][dimension]
+            value = "unknown" if latest.empty else latest.min()
+            value = str(int(value)) if isinstance(value, float | np.floating | np.integer) else value
+            ctrs.setdefault(value, {CONTROL: [], TREATMENT: []})[group].append((rows["action"] == "like").sum() / views)
+        for value, groups in ctrs.items():
+            expected[dimension, value] = groups[CONTROL], groups[TREATMENT]
+    found = {(r["dimension"], r["dimension_value"]): r for r in experiments.ab_effect_segments(spark, tables).collect()}
+    assert found.keys() == expected.keys()
+    tested = sum(r["p_value"] is not None for r in found.values())
+    for key, (a, b) in expected.items():
+        r = found[key]
+        assert (r["n_control"], r["n_treatment"]) == (len(a), len(b))
+        assert r["ctr_control"] == (pytest.approx(np.mean(a)) if a else None) and r["ctr_treatment"] == (pytest.approx(np.mean(b)) if b else None)
+        assert r["effect"] == (pytest.approx(np.mean(b) - np.mean(a), abs=1e-12) if a and b else None)
+        if len(a) < 2 or len(b) < 2 or np.var(a) + np.var(b) == 0:
+            assert r["p_value"] is None and r["p_adjusted"] is None
+        else:
+            assert r["p_value"] == pytest.approx(welch(a, b)[2], abs=1e-6)
+            assert r["p_adjusted"] == pytest.approx(min(1, r["p_value"] * tested))
+    for side in ("n_control", "n_treatment"):
+        assert len({sum(r[side] for key, r in found.items() if key[0] == d) for d in experiments.ATTRIBUTES}) == 1
