@@ -36,6 +36,12 @@ def as_date(value: str | dt.date | dt.datetime) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def dates_between(first, last) -> list[dt.date]:
+    """Every date of an inclusive range."""
+    first, last = as_date(first), as_date(last)
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def as_instant(value: str | dt.date | dt.datetime) -> dt.datetime:
     """A timezone-aware UTC datetime; naive input is read as UTC."""
     if isinstance(value, dt.datetime):

@@ -80,6 +80,17 @@ def welch_test(df: DataFrame, value: str, group: str, a, b, by: Sequence[str] =
     return welch_from_moments(moments)
 
 
+def mixture_p(effect: Column, variance: Column, tau: float) -> Column:
+    """Inverse likelihood ratio, at most 1, of an effect against none, mixed over normal effects of spread ``tau``.
+
+    Its smallest value over any number of looks at growing data is a valid p-value (the
+    mixture sequential probability ratio test). Without a positive variance it is 1.
+    """
+    both = variance + tau * tau
+    inverse = F.sqrt(both / variance) * F.exp(-effect * effect * tau * tau / (2 * variance * both))
+    return F.when(variance > 0, F.least(F.lit(1.0), inverse)).otherwise(1.0)
+
+
 def mann_whitney_u(df: DataFrame, value: str, group: str, a, b, by: Sequence[str] = ()) -> DataFrame:
     """Two-sided Mann-Whitney U test with tie and continuity correction.
 

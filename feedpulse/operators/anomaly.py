@@ -172,3 +172,35 @@ def day_ago_deviation(series: DataFrame, threshold: float = 0.3) -> DataFrame:
     dev = F.try_divide(F.col("value"), F.col("day_ago_value")) - 1.0
     return joined.select("metric", "ts", "value", "day_ago_value", dev.alias("deviation")).withColumn(
         "is_alert", F.coalesce(F.abs(F.col("deviation")) > threshold, F.lit(False)))
+
+
+def seasonal_drops(series: DataFrame, week: int = 672, near: int = 4, fewest: int = 18, allowance: float = 0.5, alarm: float = 10.0) -> DataFrame:
+    """Slow drops: each slot against the same time of earlier weeks, with what is missing added up.
+
+    ``series`` has every slot of its span, without gaps. A value's share of the mean of the
+    week before it takes growth out. Its peers are the slots up to ``near`` places from the
+    same time one, two or more weeks earlier; their median and spread tell what share is
+    usual. Shortfalls beyond ``allowance`` spreads add up to ``drop_sum`` and surpluses take
+    off again (a cumulative sum), so a small drop that lasts raises an alarm although no
+    single slot stands out, and although bands of the last slots would follow it down.
+    """
+    by_time = Window.partitionBy("metric").orderBy("ts")
+    before = by_time.rowsBetween(-week, -1)
+    level = F.when(F.count("*").over(before) == week, F.nullif(F.avg("value").over(before), F.lit(0.0)))
+    slots = (series.withColumn("level", level).withColumn("share", F.col("value") / F.col("level"))
+                   .withColumn("at", F.row_number().over(by_time)).withColumn("last", F.count("*").over(Window.partitionBy("metric"))))
+    # Each slot is a peer of the same time in every later week of the series.
+    later = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.ceil((F.col("last") - F.col("at") + near) / week).cast("int"))))
+    peers = (slots.where("share is not null").select("metric", "share", "at", later.alias("weeks"))
+                  .select("metric", "share", (F.col("at") + F.col("weeks") * week).alias("middle"))
+                  .select("metric", "share", F.explode(F.sequence(F.col("middle") - near, F.col("middle") + near)).alias("at")))
+    usual = peers.groupBy("metric", "at").agg(F.count("*").alias("peers"), F.percentile("share", [0.25, 0.5, 0.75]).alias("q")).where(F.col("peers") >= fewest)
+    known = slots.join(usual.select("metric", "at", F.col("q")[1].alias("m"), ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias("s")), ["metric", "at"], "left")
+    score = F.when(F.col("s") > 0, (F.col("share") - F.col("m")) / F.col("s"))
+    scored = known.withColumn("score", F.when(score.isNotNull(), F.greatest(F.lit(-3.0), F.least(F.lit(3.0), score))))
+    # max(0, previous + step) is the running sum of the steps less its lowest point so far.
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    total = scored.withColumn("total", F.sum(F.coalesce(-F.col("score") - allowance, F.lit(0.0))).over(so_far))
+    drop = F.col("total") - F.least(F.lit(0.0), F.min("total").over(so_far))
+    return total.select("metric", "ts", "value", (F.col("m") * F.col("level")).alias("expected"), "score", drop.alias("drop_sum")).withColumn(
+        "is_alert", F.col("drop_sum") > alarm)

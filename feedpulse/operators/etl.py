@@ -18,7 +18,7 @@ final one. The heaviest accounts collapse in map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_text, time_in_days, utc_date
@@ -72,6 +72,18 @@ def _sent_per_user(messages: DataFrame, start, end) -> DataFrame:
                  F.count_distinct("receiver_id").alias("users_sent")))
 
 
+def _sent_with_profile(messages: DataFrame, start, end) -> DataFrame:
+    """Per (user, date): messages sent, distinct receivers and the latest profile, from one scan.
+
+    Rows first meet by profile and receiver, with fixed-width buffers only.
+    """
+    to_each = _in_days(messages, start, end).groupBy("user_id", "event_date", *PROFILE, "receiver_id").agg(
+        F.count("receiver_id").alias("sent"), F.max(F.unix_micros("time")).alias("last_micros"))
+    return to_each.groupBy("user_id", "event_date").agg(
+        F.sum("sent").alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent"),
+        F.min(F.struct((-F.col("last_micros")).alias("neg_time"), *PROFILE)).alias("profile"))
+
+
 def user_message_daily(messages: DataFrame, day, end=None) -> DataFrame:
     """Sent and received counters side by side per (user, date); a missing side is 0."""
     end = end or day
@@ -87,8 +99,8 @@ def user_activity_daily(feed: DataFrame, messages: DataFrame, day, end=None) ->
     gender, age and os come from the user's latest own row of the day (feed,
     or message as sender); users who only received messages get NULLs.
 
-    The parts (feed profiles, message profiles, sent and received counters)
-    are each aggregated with map-side combining, then stacked and folded by
+    The parts (feed counters, sent and received messages, the first two with
+    profiles) are each aggregated with map-side combining, then stacked and folded by
     one aggregation on (user_id, event_date): a single shuffle of per-user
     rows instead of a chain of outer joins that would each shuffle again.
     """
@@ -96,19 +108,16 @@ def user_activity_daily(feed: DataFrame, messages: DataFrame, day, end=None) ->
     keys = ["user_id", "event_date"]
     parts = ["views", "likes", "messages_sent", "users_sent", "messages_received", "users_received"]
 
-    def stacked(df: DataFrame, present: list[str], with_profile: bool) -> DataFrame:
-        profile = (F.struct((-F.col("last_micros")).alias("neg_time"), *PROFILE) if with_profile
-                   else F.lit(None).cast("struct<neg_time:bigint,gender:int,age:int,os:string>"))
+    def stacked(df: DataFrame, present: list[str], profile: Column) -> DataFrame:
         return df.select(*keys, *[F.col(c) if c in present else F.lit(None).cast("long").alias(c) for c in parts],
                          profile.alias("profile"))
 
     feed_profiles = _profile_rows(feed, day, end, [F.count_if(is_view()).alias("views"),
                                                    F.count_if(is_like()).alias("likes")])
-    rows = (stacked(feed_profiles, ["views", "likes"], True)
-            .unionByName(stacked(_profile_rows(messages, day, end), [], True))
-            .unionByName(stacked(_sent_per_user(messages, day, end), ["messages_sent", "users_sent"], False))
-            .unionByName(stacked(user_messages_received(messages, day, end),
-                                 ["messages_received", "users_received"], False)))
+    rows = (stacked(feed_profiles, ["views", "likes"], F.struct((-F.col("last_micros")).alias("neg_time"), *PROFILE))
+            .unionByName(stacked(_sent_with_profile(messages, day, end), ["messages_sent", "users_sent"], F.col("profile")))
+            .unionByName(stacked(user_messages_received(messages, day, end), ["messages_received", "users_received"],
+                                 F.lit(None).cast("struct<neg_time:bigint,gender:int,age:int,os:string>"))))
     users = rows.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in parts],
                                     F.min("profile").alias("profile"))
     return users.select(*keys, F.col("profile.gender").alias("gender"), F.col("profile.age").alias("age"),

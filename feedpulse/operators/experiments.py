@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions import stats
-from feedpulse.functions.columns import as_text, portable_hash, ratio, round_half_even, time_in_days, utc_date
+from feedpulse.functions.columns import as_text, dates_between, portable_hash, ratio, round_half_even, time_in_days, utc_date
 from feedpulse.functions.ranks import dense_index, ranges_for
 from feedpulse.session import checkpoint_root
 from feedpulse.operators.metrics import is_like, is_view
@@ -100,6 +100,71 @@ def effect_by_segment(users: DataFrame, control: int, treatment: int, attributes
                         F.when(F.col("p_value").isNotNull(), F.least(F.lit(1.0), F.col("p_value") * tested)).alias("p_adjusted"))
 
 
+def daily_decisions(feed: DataFrame, start, end, control: int, treatment: int, tau: float = 0.02, level: float = 0.05) -> DataFrame:
+    """Per date: the effect on CTR so far, an always-valid p-value, and whether to stop.
+
+    Looking at an ordinary test every day raises false alarms far above its level. Here the
+    evidence of each look is a likelihood ratio mixed over effects of about ``tau``, and the
+    p-value is the smallest inverse ratio so far, which falls to ``level`` by chance in at most
+    that share of tests, however often one looks. Each user's counts up to every date come from one pass over the events.
+    """
+    dates = dates_between(start, end)
+    during = feed.where(time_in_days("time", start, end) & F.col("exp_group").isin(control, treatment)).withColumn("on", utc_date("time"))
+    users = during.groupBy("exp_group", "user_id").agg(*[
+        ratio(F.count_if(is_like() & (F.col("on") <= F.lit(d))), F.count_if(is_view() & (F.col("on") <= F.lit(d)))).alias(d.isoformat()) for d in dates])
+    looks = users.unpivot(["exp_group"], [F.col(f"`{d.isoformat()}`") for d in dates], "date", "ctr").withColumn("date", F.to_date("date"))
+    every = feed.sparkSession.createDataFrame([(d,) for d in dates], "date date")
+    tests = every.join(stats.welch_test(looks, "ctr", "exp_group", control, treatment, by=["date"]), "date", "left")
+    v = F.when((F.col("n_a") >= 2) & (F.col("n_b") >= 2), F.col("var_a") / F.col("n_a") + F.col("var_b") / F.col("n_b"))
+    found = tests.select("date", *(F.coalesce(n, F.lit(0)).alias(name) for n, name in (("n_a", "n_control"), ("n_b", "n_treatment"))),
+                         (F.col("mean_b") - F.col("mean_a")).alias("effect"), v.alias("v"))
+    so_far = Window.partitionBy().orderBy("date").rowsBetween(Window.unboundedPreceding, 0)  # one row for each date
+    valid = F.min(stats.mixture_p(F.col("effect"), F.col("v"), tau)).over(so_far)
+    winner = F.when(F.col("valid_p_value") <= level, F.when(F.col("effect") > 0, "treatment").otherwise("control"))
+    return found.withColumn("valid_p_value", valid).select(
+        "date", "n_control", "n_treatment", "effect", F.sqrt("v").alias("std_error"), "valid_p_value",
+        F.coalesce(F.first(winner, ignorenulls=True).over(so_far), F.lit("continue")).alias("decision"))
+
+
+METRICS = {"ctr": ("likes", "views"), "views": ("views", "one"), "likes": ("likes", "one"), "messages": ("messages", "one"), "active_days": ("active_days", "one")}
+
+
+def user_totals(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
+    """Per (exp_group, user): views, likes, messages sent and days with a row in either table."""
+    parts = [(feed, F.count_if(is_view()), F.count_if(is_like()), F.lit(0)), (messages, F.lit(0), F.lit(0), F.count("receiver_id"))]
+    days = reduce(DataFrame.unionByName, [
+        events.where(time_in_days("time", start, end)).groupBy("exp_group", "user_id", utc_date("time").alias("date")).agg(
+            *(count.cast("long").alias(name) for count, name in zip(counts, ("views", "likes", "messages"), strict=True))) for events, *counts in parts])
+    return days.groupBy("exp_group", "user_id").agg(*(F.sum(c).alias(c) for c in ("views", "likes", "messages")), F.count_distinct("date").alias("active_days"))
+
+
+def scorecard(users: DataFrame, pairs: Sequence[tuple[int, int]], metrics: dict[str, tuple[str, str]] = METRICS) -> DataFrame:
+    """Per pair of groups and metric: both values, the effect, its standard error, p-value and 95% interval.
+
+    A metric is sum(x) / sum(y) over a group's users; with y = 1 for each user it is a mean.
+    Users, not events, are independent, so the error of a ratio follows from the variances and
+    the covariance of x and y over users (the delta method), all sums of one aggregation.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+                               for m, (x, y) in metrics.items()]))
+    sums = users.withColumn("one", F.lit(1)).select("exp_group", each.alias("m")).groupBy("exp_group", "m.metric").agg(
+        F.count("*").alias("n"), ratio(F.sum("m.x"), F.sum("m.y")).alias("value"), F.avg("m.y").alias("mean_y"),
+        F.var_samp("m.x").alias("var_x"), F.var_samp("m.y").alias("var_y"), F.covar_samp("m.x", "m.y").alias("covar"))
+    value = F.col("value")
+    spread = F.greatest(F.lit(0.0), F.col("var_x") - 2 * value * F.col("covar") + value * value * F.col("var_y"))
+    # Without a spread of its own, as for one user, ``greatest`` would turn NULL into 0.
+    error = F.when((F.col("n") >= 2) & value.isNotNull(), spread / (F.col("n") * F.col("mean_y") ** 2))
+    groups = sums.select("exp_group", "metric", "value", error.alias("v"))
+    wanted = users.sparkSession.createDataFrame([(c, t, m) for c, t in pairs for m in metrics], "control int, treatment int, metric string")
+    for side in ("control", "treatment"):
+        wanted = wanted.join(groups.toDF(side, "metric", f"value_{side}", f"v_{side}"), [side, "metric"], "left")
+    effect, std_error = F.col("value_treatment") - F.col("value_control"), F.sqrt(F.col("v_control") + F.col("v_treatment"))
+    judged = wanted.withColumn("effect", effect).withColumn("std_error", std_error)
+    p = F.when(F.col("std_error") > 0, stats.erfc(F.abs(F.col("effect")) / F.col("std_error") / 2 ** 0.5))
+    return judged.select("control", "treatment", "metric", "value_control", "value_treatment", "effect", "std_error", p.alias("p_value"),
+                         (F.col("effect") - 1.96 * F.col("std_error")).alias("ci_low"), (F.col("effect") + 1.96 * F.col("std_error")).alias("ci_high"))
+
+
 def split_health(*events: DataFrame) -> DataFrame:
     """Per experiment group: users who are in it alone, users seen in others too, and a chi-square test for equal sizes.
 

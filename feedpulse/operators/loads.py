@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, as_instant, time_in_days, utc_date
+from feedpulse.functions.columns import as_date, as_instant, dates_between, time_in_days, utc_date
 from feedpulse.operators import etl
 from feedpulse.session import new_run_dir
 from feedpulse.sources import cube_table
@@ -61,7 +61,7 @@ def backfill_cube(spark: SparkSession, feed: DataFrame, messages: DataFrame, fir
     rows = spark.read.schema("dimension string, dimension_value string, views long, likes long, "
                              "messages_received long, messages_sent long, users_received long, "
                              "users_sent long, event_date date").parquet(staged)
-    for day in cube_table.dates_between(first, last):
+    for day in dates_between(first, last):
         marker = f"done/{day.isoformat()}"
         if fs.exists(marker):
             continue

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import as_date, as_instant, ratio, round_half_even, utc_date
+from feedpulse.functions.stats import chi_square_p
 
 SOURCES = ("ads", "organic")
 
@@ -205,3 +206,40 @@ def second_day_churn(retention: DataFrame, as_of) -> DataFrame:
     return pooled.select("source", F.col("cohort_users").cast("long").alias("cohort_users"),
                          F.col("returned_users").cast("long").alias("returned_users"),
                          (1.0 - ratio("returned_users", "cohort_users")).alias("second_day_churn"))
+
+
+def survival_curves(feed: DataFrame, as_of, cut, days: int = 30) -> DataFrame:
+    """Per (source, age_days) from 0: users at risk, those who left at that age, and the share still there after it (Kaplan-Meier).
+
+    Users are those of ``first_seen_cohorts`` who started by ``cut``. Whoever has no activity
+    after ``cut`` has left, on the day of their last one. All others are still active: they
+    count as at risk up to ``cut`` and then drop out of the counts without having left, so
+    young cohorts don't make their source look better or worse. One pass over the events;
+    what follows has one row for each source and day.
+    """
+    end = F.lit(as_date(cut))
+    users = activity_days(feed, as_of).groupBy("source", "user_id").agg(F.min("date").alias("start"), F.max("date").alias("last"))
+    users = users.where((F.col("start") >= F.lit(cohort_cutoff(as_of, days))) & (F.col("start") <= end))
+    ended = users.groupBy("source", F.datediff(F.least("last", end), "start").alias("age_days")).agg(
+        F.count("*").alias("users"), F.count_if(F.col("last") <= end).alias("left_users"))
+    ages = ended.groupBy("source").agg(F.explode(F.sequence(F.lit(0), F.max("age_days"))).alias("age_days"))
+    by_age = Window.partitionBy("source").orderBy("age_days")
+    return (ages.join(ended, ["source", "age_days"], "left").fillna(0, ["users", "left_users"])
+                .withColumn("at_risk", F.sum("users").over(by_age.rowsBetween(0, Window.unboundedFollowing)))
+                .withColumn("survival", F.product(1 - F.col("left_users") / F.col("at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, 0)))
+                .select("source", "age_days", "at_risk", "left_users", "survival"))
+
+
+def log_rank(curves: DataFrame, a: str = "ads", b: str = "organic") -> DataFrame:
+    """One row: chi_square and p_value of the hypothesis that users of both sources leave alike at every age."""
+    def of(source: str, column: str):
+        return F.max(F.when(F.col("source") == source, F.col(column)))
+
+    ages = curves.groupBy("age_days").agg(of(a, "at_risk").alias("a"), of(b, "at_risk").alias("b"), of(a, "left_users").alias("left_a"),
+                                          of(b, "left_users").alias("left_b")).where("a is not null and b is not null")
+    n, left = F.col("a") + F.col("b"), F.col("left_a") + F.col("left_b")
+    share = F.col("a") / n
+    sums = ages.agg(F.sum(F.col("left_a") - left * share).alias("more"),
+                    F.sum(F.try_divide(left * share * (1 - share) * (n - left), (n - 1).cast("double"))).alias("variance"))
+    return sums.select(F.try_divide(F.col("more") ** 2, F.col("variance")).alias("chi_square")).select(
+        "chi_square", chi_square_p(F.col("chi_square"), F.lit(1)).alias("p_value"))

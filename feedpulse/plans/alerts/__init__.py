@@ -32,10 +32,10 @@ def _series(spark, tables_dir) -> DataFrame:
     return anomaly.metric_long(feed_metrics_15m(spark, tables_dir), messenger_metrics_15m(spark, tables_dir))
 
 
-def _history(spark, tables_dir) -> DataFrame:
+def _history(spark, tables_dir, fill_gaps: bool = False) -> DataFrame:
     lo, hi = HISTORY
-    return anomaly.metric_long(anomaly.feed_slots(plans.feed(spark, tables_dir), lo, hi),
-                               anomaly.messenger_slots(plans.messages(spark, tables_dir), lo, hi))
+    return anomaly.metric_long(anomaly.feed_slots(plans.feed(spark, tables_dir), lo, hi, fill_gaps=fill_gaps),
+                               anomaly.messenger_slots(plans.messages(spark, tables_dir), lo, hi, fill_gaps=fill_gaps))
 
 
 def rolling_iqr_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +71,9 @@ def anomaly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_ago_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each slot against the same slot a day earlier."""
     return anomaly.day_ago_deviation(_history(spark, tables_dir), DAY_AGO_THRESHOLD)
+
+
+def seasonal_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quarter hour of the six metrics against the same time in earlier weeks, for drops too slow for the bands."""
+    series = plans.RunTables(spark, "seasonal_drop_alerts").save("series", _history(spark, tables_dir, fill_gaps=True))
+    return anomaly.seasonal_drops(series)

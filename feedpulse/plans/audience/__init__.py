@@ -66,3 +66,10 @@ def approx_weekly_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate weekly users of each service, merged from daily sketches."""
     sketches = audience.daily_audience_sketches(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir))
     return audience.approx_weekly_audience(sketches)
+
+
+def audience_overlap_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of both services in every period of the span, estimated from daily summaries that the run stores."""
+    sets = plans.RunTables(spark, "audience_overlap_periods").save(
+        "daily_user_sets", audience.daily_user_sets(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), START, END))
+    return audience.audience_overlap_periods(sets, START, END)

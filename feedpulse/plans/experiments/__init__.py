@@ -169,6 +169,17 @@ def ab_effect_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ex.effect_by_segment(users, CONTROL, TREATMENT, ATTRIBUTES)
 
 
+def ab_daily_decision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The A/B test looked at every day, stopped as soon as the evidence allows."""
+    return ex.daily_decisions(plans.feed(spark, tables_dir), AB_START, AB_END, CONTROL, TREATMENT)
+
+
+def experiment_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both experiments judged on CTR, views, likes, messages and active days at once."""
+    users = ex.user_totals(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), AB_START, AB_END)
+    return ex.scorecard(users, ((1, 2), (0, 3)))
+
+
 def _aa_users(spark, tables_dir) -> DataFrame:
     return ex.user_ctr(plans.feed(spark, tables_dir), AA_START, AA_END, AA_GROUPS)
 

@@ -16,6 +16,9 @@ AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 COHORT_DAYS = 30
 MAX_AGE = 7
 
+#: Users without activity after this date have left for good.
+LEFT_BY = dt.date(2026, 2, 7)
+
 
 def first_seen_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's first day within each source, kept when in the last thirty days."""
@@ -97,3 +100,10 @@ def retention_rate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and source, active users and users first seen that day, over the whole history."""
     return rt.new_users_daily(plans.feed(spark, tables_dir), AS_OF)
+
+
+def source_survival_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long users from ads and from organic channels stay, with a log-rank test of the difference on every row."""
+    curves = plans.RunTables(spark, "source_survival_study").save(
+        "survival_curves", rt.survival_curves(plans.feed(spark, tables_dir), AS_OF, LEFT_BY, COHORT_DAYS))
+    return curves.crossJoin(F.broadcast(rt.log_rank(curves)))  # the test is one row

@@ -9,7 +9,6 @@ that older loads left behind.
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 import uuid
 
@@ -91,8 +90,3 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported files back using the header, every column as text."""
     return (spark.read.option("sep", "\t").option("header", True).option("inferSchema", False)
                  .option("multiLine", True).csv(path))
-
-
-def dates_between(first, last) -> list[dt.date]:
-    first, last = as_date(first), as_date(last)
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
