@@ -41,12 +41,21 @@ CONTAINERS = frozenset("html body main article section div header td".split()) |
 BLOCKS = frozenset(("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table thead tbody tfoot tr th caption figure "
                     "figcaption hr address details summary fieldset hgroup").split())
 
+#: Elements that their names never make furniture: headings, and what is left out or has no content anyway.
+KEPT = frozenset("h1 h2 h3 h4 h5 h6 br hr img input link meta option".split()) | RAW | HIDDEN
+
 #: Words of class, id and role attributes that mark page furniture.
 FURNITURE = frozenset(("ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice "
                        "notices alert popup modal overlay sidebar menu nav navbar navigation breadcrumb breadcrumbs "
                        "header masthead footer comment comments disqus reply replies respond share sharing social "
                        "related recommended newsletter subscribe signup login search pagination pager").split())
 
+#: Endings that are written together with such a word ("cookiebar", "commentlist").
+ENDINGS = ("area", "banner", "bar", "block", "box", "buttons", "container", "links", "list", "section", "widget", "wrap", "wrapper")
+
+#: Words that mark furniture on containers only; a heading or a line of text named so belongs to the article.
+CONTAINER_WORDS = frozenset("header masthead banner".split())
+
 #: Words that make a name tell a state of the page ("no-sidebar", "comments-open") rather than what the element is.
 STATES = frozenset("no not has have with without open closed enabled disabled free".split())
 
@@ -62,6 +71,8 @@ LEAST_RUNNING = 20
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+_MAIN_PART = re.compile(r"<(?:h1|article|main)[\s>]", re.IGNORECASE)
+_BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(sorted(BLOCKS | CONTAINERS))})[\s/>]", re.IGNORECASE)
 
 
 class Marked:
@@ -83,12 +94,25 @@ class Block:
         self.paths, self.marked, self.text, self.links, self.heading = paths, marked, text, links, heading
 
 
-def _step(tag: str, attributes: str) -> tuple[str, int, int]:
+def _without_ending(word: str) -> str:
+    """The furniture word that ``word`` starts with, if only a known ending follows; else the word itself."""
+    return next((word[: -len(e)] for e in ENDINGS if word.endswith(e) and word[: -len(e)] in FURNITURE), word)
+
+
+def _step(tag: str, attributes: str, known: frozenset[str] = FURNITURE) -> tuple[str, int, int]:
     """The path step of an element, how many names it has, and how many of them say that it is page furniture."""
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
-    names = [set(_WORD.findall(name)) for v in found.values() for name in v.split()]
+    names = [set(map(_without_ending, _WORD.findall(name))) for v in found.values() for name in v.split()]
     classes = sorted(set(re.sub(r"\d+", "", found.get("class", "")).split()))
-    return ".".join([tag, *classes]), len(names), sum(not words.isdisjoint(FURNITURE) and words.isdisjoint(STATES) for words in names)
+    return ".".join([tag, *classes]), len(names), sum(not words.isdisjoint(known) and words.isdisjoint(STATES) for words in names)
+
+
+def _is_furniture(tag: str, attributes: str) -> bool:
+    """Whether all names of an element inside a container, such as a paragraph, list or span, say that it is furniture."""
+    if not attributes or tag in KEPT or tag in CONTAINERS:
+        return False
+    _, names, marks = _step(tag, attributes, FURNITURE - CONTAINER_WORDS)
+    return 0 < names == marks
 
 
 def _ends(html: str, tag: str) -> dict[int, int]:
@@ -145,6 +169,15 @@ def blocks(html: str) -> list[Block]:
             if m:
                 m.holds_main = True
 
+    def furniture_end(tag: str, at: int) -> int | None:
+        """Where an element ends, by the place after its start tag; a paragraph ends where the next block starts or ends."""
+        if tag == "p":
+            after = _BLOCK_TAG.search(html, at)
+            return after.start() if after else len(html)
+        if tag not in ends:
+            ends[tag] = _ends(html, tag)
+        return ends[tag].get(at)
+
     while True:
         m = _TOKEN.search(html, at)
         text = html[at : m.start() if m else len(html)]
@@ -168,6 +201,10 @@ def blocks(html: str) -> list[Block]:
                 close()
             elif tag == "a":
                 in_link = False
+        elif _is_furniture(tag, m[3]) and (end := furniture_end(tag, at)) and not _MAIN_PART.search(html, at, end):
+            if tag in BLOCKS:
+                close()
+            at = end
         elif tag in RAW:
             if not m[0].endswith("/>") and tag not in endless:
                 end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, at)

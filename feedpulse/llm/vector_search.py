@@ -13,7 +13,8 @@ bounded size. The best k of all blocks are ranked at the end.
 Components are taken as ``floor(scale * x)``, so scores are whole numbers. Vectors
 that are null, or hold a null or non-finite component, take no part; nor do vectors
 of another length than the query's. Repeated ids are separate candidates, but no
-row with the query's own id is one of its answers.
+row with the query's own id is one of its answers. Equal query rows are one query;
+different vectors under one id are queries of their own, each with its k answers.
 """
 
 from __future__ import annotations
@@ -77,6 +78,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
           id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Per query, its k best candidates: query_id, rank (from 1), vec_id, score."""
     vectors, queries = (quantised(v, scale, id_col, vector_col) for v in (vectors, queries))
+    queries = queries.dropDuplicates(["id", "x"]).withColumn("query", F.xxhash64("x"))
     n, m = (max(1, -(-v.count() // size)) for v, size in ((vectors, BLOCK), (queries, QUERY_BLOCK)))
     mine = lambda blocks: F.pmod(F.xxhash64("id", F.lit(7)), F.lit(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -87,12 +89,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
         out = []
         if len(candidates) and len(asked):
             lists = SortedLists(candidates["id"].to_numpy(), np.stack(candidates["x"].to_numpy()))
-            for own_id, query in zip(asked["id"], asked["x"], strict=True):
+            for own_id, query, key in zip(asked["id"], asked["x"], asked["query"], strict=True):
                 ids, scores = lists.top(np.asarray(query), own_id, k)
-                out.append(pd.DataFrame({"query_id": own_id, "vec_id": ids, "score": scores}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                out.append(pd.DataFrame({"query_id": own_id, "query": key, "vec_id": ids, "score": scores}))
+        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "query": [], "vec_id": [], "score": []}, dtype="int64")
 
     keys = ["block", "queries", "dims"]
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, query long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -174,6 +174,18 @@ def test_top_k_is_exact(spark):
     assert got == {q: sorted((-int(whole[q] @ whole[k]), k) for k in range(300) if k != q)[:5] for q in range(0, 300, 50)}
 
 
+def test_repeated_queries_are_answered_once(spark):
+    rows = [(k, [float(k), 1.0]) for k in range(8)] + [(3, [3.0, 1.0])] * 2 + [(7, [-7.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = vector_search.top_k(table, table.where("vec_id in (3, 7)"), k=3, scale=1).collect()
+    found = defaultdict(list)
+    for r in asked:
+        found[r.query_id].append((r.rank, r.vec_id, r.score))
+    assert sorted(found[3]) == [(1, 7, 22), (2, 6, 19), (3, 5, 16)]
+    assert sorted(found[7]) == sorted([(1, 6, 43), (2, 5, 36), (3, 4, 29), (1, 0, 1), (2, 1, -6), (3, 2, -13)])
+    assert vector_search.top_k(table.limit(0), table.limit(0)).collect() == []
+
+
 def test_items_are_found_inside_long_documents(spark):
     rng = random.Random(4)
     items = [words(rng, n) for n in (16, 30, 60, 3)]
@@ -229,6 +241,21 @@ def test_furniture_words_and_open_elements_do_not_take_the_article():
         assert main_text.main_text(f"<body>{page.format(text)}{comments}<div class='ad'>Buy this now, it is cheap.</div></body>") == kept
 
 
+def test_furniture_is_left_out_on_any_element():
+    text = "<h1>Title</h1><p>The first paragraph of the article.</p>{}<p class=header>And <span class=note>the</span> second.</p>"
+    kept = "Title\n\nThe first paragraph of the article.\n\nAnd the second."
+    for extra in ("<p class='advert'>Buy this now.</p>", "<p class=ad>Buy this <b>now</b>", "<ul class='share'><li>Send<li>Print</ul>",
+                  "<ol class='commentlist comments'><li><p>A reader writes.</p></li></ol>", "<div class='cookiebar'>We use cookies.</div>",
+                  "<table id=sponsored><tr><td>Cheap</td></tr></table>", "<blockquote class='newsletter-signup'>Subscribe</blockquote>"):
+        assert main_text.main_text(f"<body><article>{text.format(extra)}</article></body>") == kept, extra
+        assert main_text.main_text(f"<body><article>{text.format('')}</article>{extra}</body>") == kept, extra
+        assert main_text.main_text(f"<body><div class=post>{text.format('')}{extra}</div></body>") == kept, extra
+    inline = "<p>The text <span class='ad'>buy now</span>goes <a class='share' href='/s'>send</a>on.</p>"
+    assert main_text.main_text(f"<article>{inline}</article>") == "The text goes on."
+    whole = "<table class='related'><tr><td><h1>Title</h1><p>An article in a badly named table.</p></td></tr></table>"
+    assert main_text.main_text(whole) == "Title\n\nAn article in a badly named table."
+
+
 def test_an_article_in_unequal_sections_is_whole(spark):
     lead, body = "<p>The lead says what happened. " * 3, "<p>The body tells the rest at length. " * 9
     pages = ("<body><div>Tags</div><article><section class=lead>{}</section><section class=body>{}</section></article></body>",
