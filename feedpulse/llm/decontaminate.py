@@ -12,9 +12,12 @@ A document that contains ``threshold`` of an item's shingles misses all of k
 independent minima with a chance of at most ``(1 - threshold) ** k``; k is at
 least 24, or the whole item.
 
-Items without words match nothing, and an item shorter than a shingle matches only
-a document made of exactly those words. Null texts are empty. Repeated items or
-documents each give their own pairs.
+Words are runs of letters and digits, so quotation marks and brackets around an item
+don't hide it. An item of three or four words, shorter than a shingle, is found wherever
+its words stand one after another. One or two words say too little to tell a leak from
+ordinary prose: such an item matches only a document made of exactly those words. Items
+without words match nothing. Null texts are empty. Repeated items or documents each give
+their own pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +35,9 @@ from feedpulse.llm.shingles import mix, text_shingles
 #: (largest number of shingles, minima kept) of each size partition.
 SIZE_PARTITIONS = ((24, 24), (256, 32), (1 << 62, 48))
 
+#: Fewest words that are looked for inside documents.
+FEWEST_WORDS = 3
+
 #: Items held by a task at a time; a larger benchmark takes one pass over the documents for each block.
 ITEMS_PER_BLOCK = 50_000
 
@@ -44,31 +51,52 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.unique([shingles[np.argmin(mix(shingles ^ s))] for s in seeds])
 
 
-class ItemIndex:
-    """The items of one block: signatures to find candidates, shingle sets to verify them."""
+def plain_words(column: pa.Array) -> pa.Array:
+    """The texts' letters and digits, with single spaces for all that stands between them."""
+    return pc.utf8_trim_whitespace(pc.replace_substring_regex(column.fill_null(""), r"[^\pL\pM\pN]+", " "))
 
-    def __init__(self, ids: list, texts: list[str | None], width: int):
-        self.ids, self.width = ids, width
-        self.sets = list(text_shingles(pa.array(texts, type=pa.string()), width))
-        marks = [signature(s) for s in self.sets]
-        keys = np.concatenate([*marks, np.zeros(0, dtype=np.uint64)])
-        owner = np.repeat(np.arange(len(marks)), [len(m) for m in marks])
-        order = np.argsort(keys, kind="stable")
-        self._keys, self._owner = keys[order], owner[order]
 
-    def matches(self, column: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """(row, item, containment) of each item that a text of the column contains."""
-        if not len(self._keys):
-            return
-        for row, have in enumerate(text_shingles(column, self.width)):
-            at = np.searchsorted(have, self._keys)
-            found = have[np.minimum(at, len(have) - 1)] == self._keys if len(have) else np.zeros(0, dtype=bool)
-            for item in np.unique(self._owner[found]) if found.any() else ():
+class Signatures:
+    """Items that are compared by shingles of one width: signatures to find candidates, shingle sets to verify them."""
+
+    def __init__(self, items: np.ndarray, texts: pa.Array, width: int):
+        self.items, self.width = items, width
+        self.sets = list(text_shingles(texts, width))
+        marks = [signature(s) for s in self.sets]
+        keys, owner = np.concatenate(marks), np.repeat(np.arange(len(marks)), [len(m) for m in marks])
+        self._owner = owner[np.argsort(keys, kind="stable")]
+        self._keys, first = np.unique(np.sort(keys), return_index=True)
+        self._bounds = np.append(first, len(keys))
+
+    def matches(self, texts: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
+        for row, have in enumerate(text_shingles(texts, self.width)):
+            at = np.minimum(np.searchsorted(self._keys, have), len(self._keys) - 1)
+            hits = at[self._keys[at] == have]
+            if not len(hits):
+                continue
+            for item in np.unique(np.concatenate([self._owner[self._bounds[k] : self._bounds[k + 1]] for k in hits])):
                 want = self.sets[item]
                 at = np.minimum(np.searchsorted(have, want), len(have) - 1)
                 share = float((have[at] == want).mean())
                 if share >= threshold:
-                    yield row, int(item), share
+                    yield row, int(self.items[item]), share
+
+
+class ItemIndex:
+    """The items of one block, by the width of the shingles that they are compared by."""
+
+    def __init__(self, texts: list[str | None], width: int):
+        plain = plain_words(pa.array(texts, type=pa.string()))
+        words = np.array([len(t.split()) for t in plain.to_pylist()], dtype=np.int64)
+        widths = np.where((words >= FEWEST_WORDS) & (words < width), words, width)
+        self._parts = [Signatures(own, plain.take(pa.array(own)), int(w)) for w in np.unique(widths[words > 0])
+                       if len(own := np.flatnonzero((widths == w) & (words > 0)))]
+
+    def matches(self, column: pa.Array, threshold: float) -> Iterator[tuple[int, int, float]]:
+        """(row, item, containment) of each item that a text of the column contains."""
+        texts = plain_words(column)
+        for part in self._parts:
+            yield from part.matches(texts, threshold)
 
 
 def _blocks(items: DataFrame) -> Iterator[tuple[list, list]]:
@@ -88,7 +116,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width:
     out = None
     for ids, texts in _blocks(items):
         def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(ids, texts, width)
+            index = ItemIndex(texts, width)
             item_ids = pa.array(ids, type=_arrow_type(kinds[1]))
             for batch in batches:
                 found = list(index.matches(batch.column(1), threshold))
@@ -111,9 +139,9 @@ def drop_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width:
     """The documents, with all their columns, that contain no item."""
     items = items.select("item_id", F.col("text").cast("string").alias("text"))
     at = docs.columns.index("text")
-    for ids, texts in _blocks(items):
-        def run(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(ids, texts, width)
+    for _, texts in _blocks(items):
+        def run(batches: Iterator[pa.RecordBatch], texts=texts) -> Iterator[pa.RecordBatch]:
+            index = ItemIndex(texts, width)
             for batch in batches:
                 keep = np.ones(batch.num_rows, dtype=bool)
                 keep[[row for row, _, _ in index.matches(batch.column(at), threshold)]] = False

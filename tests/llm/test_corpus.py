@@ -192,8 +192,37 @@ def test_items_are_found_inside_long_documents(spark):
     texts = [f"{words(rng, 3000)} {items[0]} {words(rng, 10)}", f"{words(rng, 9)}\n{items[2]}", items[3], f"{items[3]} and more words here", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, "")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 2), (2, 3)}
-    assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()) == [3, 4, 5]
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 2), (2, 3), (3, 3)}
+    assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, benchmark).collect()) == [4, 5]
+
+
+def test_leaks_equal_a_plain_containment_search(spark):
+    rng = random.Random(12)
+    items = [words(rng, n) for n in (1, 2, 3, 4, 5, 6, 7, 9, 20, 40, 300)] + ["?!", None, "", "Is it \"quoted\", or (not) at all?"]
+    texts = [None, "", "?!", items[0], items[1].upper(), f"{items[1]} and more", "Well: «Is it quoted, or not at all»."]
+    for item in items[2:11]:
+        inside = item.split()
+        for edits in range(4):  # some edits keep four fifths of the shingles, others don't
+            for _ in range(edits):
+                inside[rng.randrange(len(inside))] = words(rng, 1)
+            texts.append(f"{words(rng, rng.randint(0, 200))} \"{' '.join(inside)}\" {words(rng, 3)}")
+    plain = [re.findall(r"[^\W_]+", (t or "").lower()) for t in texts]
+
+    def shingles(w, n):
+        return {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} or ({tuple(w)} if w else set())
+
+    expected = {}
+    for k, item in enumerate(items):
+        w = re.findall(r"[^\W_]+", (item or "").lower())
+        width = len(w) if len(w) in (3, 4) else 5
+        for d, text in enumerate(plain):
+            if w and (share := len(shingles(w, width) & shingles(text, width)) / len(shingles(w, width))) >= 0.8:
+                expected[d, k] = share
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = decontaminate.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.containment for r in found} == pytest.approx(expected) and len(expected) > 12
+    nothing = spark.createDataFrame([], "item_id long, text string")
+    assert decontaminate.find_leaks(docs, nothing).collect() == [] and decontaminate.drop_leaks(docs, nothing).count() == len(texts)
 
 
 def test_license_phrases_and_edited_notices(spark):
