@@ -160,7 +160,9 @@ def train(labelled: DataFrame, pieces: list[str], docs_per_language: int = 500,
     docs = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     docs = docs.where("text is not null and lang is not null")
     share = docs.groupBy("lang").agg((F.lit(float(docs_per_language)) / F.count("*")).alias("share"))
-    sample = docs.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    # ``share`` has one row for each language, so texts stay where they are read.
+    sample = docs.join(F.broadcast(share), "lang").where(
+        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x09-\x0D\x20]+")).alias("word"))
     counts = words.groupBy("lang", "word").count()
     best = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
@@ -211,7 +213,7 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id") -> DataFrame
 
 
 def keep_identified(docs: DataFrame, model: Model) -> DataFrame:
-    """The documents, with all their columns, whose text is in one of the learned languages."""
+    """The documents, with all their columns, that have a language: all but those without a letter."""
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

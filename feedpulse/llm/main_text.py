@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.session import checkpoint_root
+
 #: Elements whose content is neither markup nor running text; the first end tag ends them.
 RAW = frozenset("script style title noscript iframe textarea".split())
 
@@ -59,6 +61,9 @@ CONTAINER_WORDS = frozenset("header masthead banner".split())
 #: Words that make a name tell a state of the page ("no-sidebar", "comments-open") rather than what the element is.
 STATES = frozenset("no not has have with without open closed enabled disabled free".split())
 
+#: Most hosts whose paths are sent to every task; beyond that, pages are shuffled to them.
+SENT_HOSTS = 20_000
+
 #: A host's path needs this share of its pages' votes.
 LEAST_SHARE = 0.05
 
@@ -289,7 +294,9 @@ def host_paths(pages: DataFrame) -> DataFrame:
 def extract(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url, its main text and the text's length in characters."""
     pages = with_host(pages)
-    placed = pages.join(host_paths(pages), "host", "left")
+    checkpoint_root(pages.sparkSession)
+    paths = host_paths(pages).checkpoint()
+    placed = pages.join(F.broadcast(paths) if paths.count() <= SENT_HOSTS else paths, "host", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

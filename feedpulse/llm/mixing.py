@@ -7,7 +7,7 @@ shortage reaches the next level up only when all siblings are exhausted. A leaf
 repeat its documents up to ``max_epochs`` times. Its budget is spent on whole epochs
 first and then on the first documents of a seeded order of the next epoch.
 
-That order is a hash of the seed, the epoch and the row, so a leaf's choice is one
+That order is a hash of the seed and the row, so a leaf's choice is one
 bound on the hash: bounds are found from sums over ranges of the hash and an exact
 running sum within the one range that holds the bound. Documents themselves are not
 shuffled, and a leaf with most of the corpus is spread like any other.
@@ -62,6 +62,10 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     return leaves.join(out, levels)
 
 
+#: Most leaves whose bounds are sent to every task; beyond that, documents are shuffled to them.
+SENT_LEAVES = 100_000
+
+
 class Mixture:
     """A choice of documents that meets the target weights.
 
@@ -82,6 +86,8 @@ class Mixture:
         epochs = F.floor(F.col("budget") / F.col("held") + 1e-9)
         shared = shared.select(*names, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("held")).alias("rest")).checkpoint()
         self._bounds = shared.join(self._find_bounds(rows, shared), names, "left").select(*names, "epochs", "bound").checkpoint()
+        if self._bounds.count() <= SENT_LEAVES:  # so that documents stay where they are read
+            self._bounds = F.broadcast(self._bounds)
 
     def _keys(self) -> list[Column]:
         """Level values, tokens and place in the seeded order of a row."""
