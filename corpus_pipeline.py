@@ -4,7 +4,7 @@ Each stage is a function of (spark, docs, tables_dir) that works on every docume
 its predecessor kept. ``run`` writes each stage's result as Parquet to the shared
 folder and reads it back for the next one, so a lost executor costs one stage at most.
 
-1. language: drops documents in none of the languages learned from the labelled ones.
+1. language: drops documents whose text has no letter, and so no language.
 2. near copies: keeps one document of each group linked by similar word shingles.
 3. benchmark: drops documents that contain a benchmark item.
 4. mixture: takes documents of each source up to its target weight.

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from feedpulse.sources.hadoop_fs import FileSystem
+
 
 def get_session(app_name: str = "feedpulse", master: str | None = None,
                 shuffle_partitions: int | None = None) -> SparkSession:
@@ -59,6 +60,5 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder for one run of a job, unique per call, under the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    FileSystem(spark, path).create()
     return path
