@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.session import new_run_dir
 
-#: Characters encoded at a time, and bytes of text whose words are encoded together.
-PART, TOGETHER = 1 << 17, 8 << 20
+#: Characters encoded at a time, bytes of text that share their words' results, and words measured at a time.
+PART, TOGETHER, WORDS = 1 << 17, 8 << 20, 16_000
 
 #: Most pairs of ids that are sent to every task; a longer table is joined by shuffling.
 SENT_PAIRS = 2_000_000
@@ -196,9 +196,11 @@ class Aligner:
         loose = np.array([_WORD.fullmatch(word) is None for word in words], dtype=np.int64)
         apart = np.diff(np.append(0, np.cumsum(loose[codes]))[bounds]) == 0
         used = np.unique(codes[np.repeat(apart, np.diff(bounds))])
-        counts, groups, pairs = np.zeros((len(words), 4), dtype=np.int64), np.full(len(words), "", dtype=object), np.zeros(0, dtype=np.int64)
-        if len(used):
-            counts[used], groups[used], pairs = self.words([words[k] for k in used.tolist()])
+        counts, groups, pairs = np.zeros((len(words), 4), dtype=np.int64), np.full(len(words), "", dtype=object), [np.zeros(0, dtype=np.int64)]
+        for some in np.split(used, range(WORDS, len(used), WORDS)) if len(used) else ():
+            counts[some], groups[some], links = self.words([words[k] for k in some.tolist()])
+            pairs.append(links)
+        pairs = np.concatenate(pairs)
         first = np.cumsum(counts[:, 3]) - counts[:, 3]
         out = []
         for k, (lo, hi) in enumerate(pairwise(bounds.tolist())):
