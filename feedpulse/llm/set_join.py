@@ -25,11 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import components
-from feedpulse.llm.shingles import mix, text_shingles
+from feedpulse.llm.shingles import mix, text_portions, text_shingles
 from feedpulse.session import checkpoint_root
 
 WIDTH, PERCENT = 5, 80
@@ -38,7 +38,13 @@ WIDTH, PERCENT = 5, 80
 FILTER_BITS = 24
 
 #: Most shingles of a leader's group that are put last for being common in it.
-TYPICAL = 64
+TYPICAL = 256
+
+#: Part of a leader's group in which a shingle must differ from the leader to count as common.
+COMMON = 1 / 50
+
+#: Members of a leader's group that are compared with one copy of the leader's set.
+MEMBERS = 1000
 
 
 def least_overlap(n: int, percent: int) -> int:
@@ -60,7 +66,7 @@ def _documents(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n and the key of its set (null if empty)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_portions(batches, 1):
             rows = [(len(s), set_key(s) if len(s) else None) for s in text_shingles(batch.column(1), width)]
             n, keys = zip(*rows, strict=True) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), pa.array(keys, pa.int64())], names=["doc_id", "n", "node"])
@@ -73,9 +79,9 @@ def _marks(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in text_portions(batches, 0):
             marks, nodes, sizes = [], [], []
-            for s in text_shingles(batch.column(1), width):
+            for s in text_shingles(batch.column(0), width):
                 if len(s) and (key := set_key(s)) not in seen:
                     seen.add(key)
                     marks.append(s[: len(s) - least_overlap(len(s), percent) + spare(len(s))])
@@ -87,7 +93,7 @@ def _marks(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     [pa.array(np.concatenate(marks).view(np.int64)), pa.array(np.repeat(np.array(nodes), counts)),
                      pa.array(np.repeat(np.array(sizes, dtype=np.int32), counts))], names=["mark", "node", "n"])
 
-    return docs.mapInArrow(run, "mark long, node long, n int")
+    return docs.select("text").mapInArrow(run, "mark long, node long, n int")
 
 
 def _lists(marks: DataFrame, percent: int) -> DataFrame:
@@ -95,8 +101,9 @@ def _lists(marks: DataFrame, percent: int) -> DataFrame:
 
     A set is ``central`` when its marks are common ones, as the original of a group of near copies is.
     """
-    shared = marks.groupBy("mark").agg(F.count("*").alias("df")).where("df > 1")
-    sets = marks.join(shared, "mark").groupBy("node", "n").agg(
+    holders = Window.partitionBy("mark")
+    shared = marks.select("*", F.count("*").over(holders).alias("df"), F.min("node").over(holders).alias("low"), F.max("node").over(holders).alias("high"))
+    sets = shared.where("low < high").groupBy("node", "n").agg(
         F.sort_array(F.collect_set(F.struct("df", "mark"))).alias("marks"), F.avg("df").alias("df"))
     smallest = F.ceil(F.col("n") * percent / 100)
     fewest = F.greatest(F.lit(1), F.floor(smallest / 10)).cast("int")
@@ -107,7 +114,7 @@ def _lists(marks: DataFrame, percent: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, shingles): the whole sets of ``nodes``, packed as 8-byte numbers."""
+    """(node, shingles): the whole sets of ``nodes``, packed as 8-byte numbers. A task sends repeated sets once."""
     slot = F.shiftrightunsigned("node", 64 - FILTER_BITS)
     words = nodes.select((slot / 64).cast("int").alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(node, {64 - FILTER_BITS}) % 64 as int))").alias("bit"))
     wanted = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
@@ -115,18 +122,19 @@ def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         wanted[word] = bits
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        seen: set[int] = set()
+        for batch in text_portions(batches, 0):
             keys, packed = [], []
-            for s in text_shingles(batch.column(1), width):
-                if len(s):
-                    key = set_key(s)
+            for s in text_shingles(batch.column(0), width):
+                if len(s) and (key := set_key(s)) not in seen:
                     at = (key & 0xFFFFFFFFFFFFFFFF) >> (64 - FILTER_BITS)
                     if int(wanted[at >> 6]) >> (at & 63) & 1:
+                        seen.add(key)
                         keys.append(key)
                         packed.append(s.tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(packed, pa.binary())], names=["node", "shingles"])
 
-    found = docs.mapInArrow(run, "node long, shingles binary").join(nodes, "node", "left_semi")
+    found = docs.select("text").mapInArrow(run, "node long, shingles binary").join(nodes, "node", "left_semi")
     return found.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
@@ -163,14 +171,20 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     difference. So each needs to list only some of its differing shingles: ``seeks`` for a
     set that does not link to its leader, ``offers`` for any. Shingles that the leader lacks
     come first, as few sets share them.
+
+    A leader's set travels once for every ``MEMBERS`` members, ahead of them.
     """
     q, widest = (100 - percent) / (100 + percent), (100 - percent) / percent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        b = np.zeros(0, dtype=np.uint64)
         for batch in batches:
             rows = []
-            for x, b in zip(batch.column(2), batch.column(3), strict=True):
-                x, b = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, b))
+            for leader, node, shingles in zip(*batch.columns, strict=True):
+                x = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+                if not node.is_valid:
+                    b = x.copy()
+                    continue
                 at = np.minimum(np.searchsorted(b, x), len(b) - 1)
                 common = b[at] == x
                 gone = np.ones(len(b), dtype=bool)
@@ -180,27 +194,34 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked = 100 * both >= percent * (len(x) + len(b) - both)
                 least = max(1, int(np.ceil(differ - widest * len(x) - 1e-9)))
                 half = max(least, int(np.floor((differ + (len(b) - len(x)) * q) / 2 + 1e-9)) + 1)
-                rows.append((len(x), differ, int(gone.sum()), linked, 0 if linked else differ - least + 1, max(0, differ - half + 1), marks[: differ - least + 1 + TYPICAL]))
-            n, differ, lacks, linked, seeks, offers, marks = zip(*rows, strict=True) if rows else ((),) * 7
+                rows.append((node.as_py(), leader.as_py(), len(x), differ, int(gone.sum()), linked, 0 if linked else differ - least + 1, max(0, differ - half + 1), marks[: differ - least + 1 + TYPICAL]))
+            node, leader, n, differ, lacks, linked, seeks, offers, marks = zip(*rows, strict=True) if rows else ((),) * 9
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n, pa.int64()), pa.array(differ, pa.int64()), pa.array(lacks, pa.int64()), pa.array(linked, pa.bool_()),
+                [pa.array(node, pa.int64()), pa.array(leader, pa.int64()), pa.array(n, pa.int64()), pa.array(differ, pa.int64()), pa.array(lacks, pa.int64()), pa.array(linked, pa.bool_()),
                  pa.array(seeks, pa.int64()), pa.array(offers, pa.int64()), pa.array(marks, pa.list_(pa.int64()))],
                 names=["node", "leader", "n", "differ", "lacks", "linked", "seeks", "offers", "marks"])
 
-    both = pairs.join(sets.toDF("node", "own"), "node").join(sets.toDF("leader", "lead"), "leader").select("node", "leader", "own", "lead")
-    return both.mapInArrow(run, "node long, leader long, n long, differ long, lacks long, linked boolean, seeks long, offers long, marks array<long>")
+    parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
+    members = pairs.join(parts, "leader").withColumn("part", F.pmod("node", "parts")).join(sets, "node")
+    leaders = parts.select("leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")).join(
+        sets.withColumnRenamed("node", "leader"), "leader").withColumn("node", F.lit(None).cast("long"))
+    columns = "leader", "part", "node", "shingles"
+    both = members.select(*columns).unionByName(leaders.select(*columns)).repartition("leader", "part").sortWithinPartitions(
+        "leader", "part", F.asc_nulls_first("node"))
+    return both.select("leader", "node", "shingles").mapInArrow(run, "node long, leader long, n long, differ long, lacks long, linked boolean, seeks long, offers long, marks array<long>")
 
 
 def _rarest_first(compared: DataFrame) -> DataFrame:
-    """``compared`` with the shingles in which much of a leader's group differs from it moved to the end of ``marks``.
+    """``compared`` with the shingles in which many of a leader's group differ from it moved to the end of ``marks``.
 
     ``usual`` is the number of those that the leader lacks.
-    Where the leader itself was edited, all others differ from it by the same shingles.
+    Where the leader itself was edited, all others differ from it by the same shingles, and
+    where some members share a passage that it lacks, they differ from it by that passage.
     """
     close = compared.where("differ <= n")
-    group = close.groupBy("leader").agg((F.count("*") / 2).alias("half")).where("half >= 2")
-    counts = close.join(group, "leader").select("leader", "half", F.explode("marks").alias("mark")).groupBy("leader", "half", "mark").count()
-    usual = counts.where("count >= half / 4").groupBy("leader").agg(
+    group = close.groupBy("leader").agg(F.count("*").alias("members")).where("members >= 4")
+    counts = close.join(group, "leader").select("leader", "members", F.explode("marks").alias("mark")).groupBy("leader", "members", "mark").count()
+    usual = counts.where((F.col("count") > 1) & (F.col("count") >= COMMON * F.col("members"))).groupBy("leader").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("count", "mark")), asc=False), 1, TYPICAL).getField("mark").alias("usual"))
     usual_first = F.coalesce("usual", F.expr("array()").cast("array<long>"))
     late = F.concat(F.array_except("marks", usual_first), F.reverse(F.array_intersect(usual_first, "marks")))
@@ -218,16 +239,14 @@ def _meeting_places(compared: DataFrame) -> DataFrame:
     entries = compared.select(*(c for c in compared.columns if c != "marks"), F.posexplode(listed).alias("at", "mark"))
     member = F.xxhash64("node", F.col("at") < F.col("seeks"), F.col("at") < F.col("offers")).cast("decimal(20,0)")
     holders = entries.groupBy("leader", "mark").agg(
-        F.count("*").alias("many"), F.sum(member).alias("holders"), F.min("at").alias("first")).where("many > 1")
-    chosen = holders.groupBy("leader", "many", "holders", (F.col("mark") % 2).alias("kind")).agg(F.min_by("mark", "first").alias("mark"))
+        F.count("*").alias("many"), F.count_if(F.col("at") < F.col("seeks")).alias("seekers"), F.sum(member).alias("holders"), F.min("at").alias("first")).where("many > 1")
+    chosen = holders.where("seekers > 0").groupBy("leader", "many", "holders", (F.col("mark") % 2).alias("kind")).agg(
+        F.min_by("mark", "first").alias("mark"))
     return entries.join(chosen.select("leader", "mark"), ["leader", "mark"], "left_semi")
 
 
-def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(u, v): enough links between sets to connect every component."""
-    compared = _rarest_first(_differences(_leaders(lists), sets, percent).checkpoint()).checkpoint()
-
-    entries = _meeting_places(compared).checkpoint()
+def _meetings(entries: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) of sets that meet at one of ``entries`` and may link."""
 
     def side(name: str, role: str) -> DataFrame:
         return entries.where(F.col("at") < F.col(role)).select("leader", "mark", *(
@@ -243,9 +262,14 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sizes = F.least("n_x", "n_y") * 100 >= F.greatest("n_x", "n_y") * percent
     once = (F.col("node_x") < F.col("node_y")) | (F.col("linked_y") & (F.col("node_x") != F.col("node_y")))
     found = side("x", "seeks").join(side("y", "offers"), ["leader", "mark"]).where(once & sizes & enough)
-    pairs = found.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
-    more = _compare(pairs, sets, percent).where("linked").select(F.col("a").alias("u"), F.col("b").alias("v"))
-    return compared.where("linked").select(F.col("node").alias("u"), F.col("leader").alias("v")).unionByName(more)
+    return found.select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct()
+
+
+def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(u, v): enough links between sets to connect every component."""
+    compared = _rarest_first(_differences(_leaders(lists), sets, percent).checkpoint()).checkpoint()
+    more = _compare(_meetings(_meeting_places(compared).checkpoint(), percent), sets, percent).where("linked")
+    return compared.where("linked").selectExpr("node as u", "leader as v").unionByName(more.selectExpr("a as u", "b as v"))
 
 
 def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:

@@ -115,15 +115,28 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def text_shingles(column: pa.Array, width: int, limit: int = 4 << 20) -> Iterator[np.ndarray]:
-    """shingle_hashes() of every text, with about ``limit`` bytes of text in work at a time."""
+def _portions(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
+    """Row ranges with about ``limit`` bytes of text, or one longer text."""
     offsets, at = text_buffers(column)[1], 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, side="right")) - 1)
-        yield from shingle_hashes(*word_hashes(column.slice(at, to - at)), width)
+        yield at, to
         at = to
 
 
+def text_portions(batches: Iterator[pa.RecordBatch], text: int, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with about ``limit`` bytes in column ``text``, or one longer text."""
+    for batch in batches:
+        for at, to in _portions(batch.column(text), limit):
+            yield batch.slice(at, to - at)
+
+
+def text_shingles(column: pa.Array, width: int, limit: int = 4 << 20) -> Iterator[np.ndarray]:
+    """shingle_hashes() of every text, with about ``limit`` bytes of text in work at a time."""
+    for at, to in _portions(column, limit):
+        yield from shingle_hashes(*word_hashes(column.slice(at, to - at)), width)
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> Iterator[np.ndarray]:
     """For each text, the sorted distinct hashes of its ``width``-word shingles.
 
