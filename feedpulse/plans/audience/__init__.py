@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse import plans
-from feedpulse.operators import audience
+from feedpulse.operators import audience, visits
 
 START, END = dt.date(2026, 1, 5), dt.date(2026, 2, 15)
 AS_OF = dt.datetime(2026, 2, 10, 14, 30, tzinfo=dt.timezone.utc)
@@ -73,3 +73,13 @@ def audience_overlap_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     sets = plans.RunTables(spark, "audience_overlap_periods").save(
         "daily_user_sets", audience.daily_user_sets(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), START, END))
     return audience.audience_overlap_periods(sets, START, END)
+
+
+def service_visits_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and order of services, visits that use the feed, the messenger or both."""
+    return visits.service_visits_daily(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), START, END)
+
+
+def user_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, each version of their attributes and the dates it held."""
+    return visits.user_profile_history(plans.feed(spark, tables_dir), plans.messages(spark, tables_dir), START, END)
