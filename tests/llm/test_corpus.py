@@ -42,7 +42,9 @@ def docs(spark, texts):
     return spark.createDataFrame([*rows, (None, "no id at all", None, None, None)], SCHEMA).repartition(3)
 
 
-def test_components_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize("members", [2, 1000])
+def test_components_equal_all_pairs(docs, texts, members, monkeypatch):
+    monkeypatch.setattr(set_join, "MEMBERS", members)  # with 2, a leader's group is spread over several parts
     sets = []
     for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -61,6 +63,10 @@ def test_components_equal_all_pairs(docs, texts):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group))
 
 
+def test_no_documents_have_no_near_copies(docs):
+    assert set_join.link_documents(docs.where("false")).isEmpty()
+
+
 def test_run_index_finds_the_longest_string_that_stands_twice():
     for seed in range(60):
         rng = random.Random(seed)
