@@ -1,10 +1,11 @@
 """15-minute slot metrics from a stream of events, each slot emitted once when it closes.
 
-Two aggregations follow each other: counters per (slot, user), then per slot. Both run
-under the same event-time watermark in append mode, so a slot appears when no event may
-reach it any more, with exact distinct users, and its state is dropped. State is keyed by
-(slot, user) first, so even the busiest account spreads over slots; the RocksDB state
-store keeps it off the heap.
+Two aggregations follow each other: counters and the set of users per slot and user bucket,
+then counters per slot. Both run under the same event-time watermark in append mode, so a
+slot appears when no event may reach it any more, with exact distinct users, and its state
+is dropped. A state row holds the users of one bucket, 8 bytes each, since a row for each
+user would cost far more time to store and drop than to count. The RocksDB state store
+keeps them off the heap.
 
 Slots are appended to a Parquet folder by Spark's own file sink, whose log makes every
 micro-batch count exactly once, also after a restart. ``lateness`` is how long a slot
@@ -24,6 +25,9 @@ from feedpulse.operators.metrics import is_like, is_view
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Sets into which the users of a slot are dealt; running streams keep their number in the state.
+USER_BUCKETS = 64
+
 #: Columns of the slot tables.
 SLOTS = {"feed": "ts timestamp, users long, views long, likes long, ctr double",
          "messenger": "ts timestamp, users_mes long, sent_messages long"}
@@ -58,10 +62,12 @@ def closed_slots(events: DataFrame, service: str = "feed", lateness: str = "5 da
     rows = events if min_time is None else events.where(F.col("time") >= F.lit(as_instant(min_time)))
     counters = ([F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")] if service == "feed"
                 else [F.count("receiver_id").alias("sent_messages")])
-    per_user = rows.withWatermark("time", lateness).groupBy(F.window("time", f"{minutes} minutes").alias("slot"), "user_id").agg(*counters)
+    bucket = F.pmod(F.hash("user_id"), F.lit(USER_BUCKETS)).alias("bucket")
+    per_bucket = (rows.withWatermark("time", lateness).groupBy(F.window("time", f"{minutes} minutes").alias("slot"), bucket)
+                  .agg(F.collect_set("user_id").alias("user_ids"), *counters))
     users = "users" if service == "feed" else "users_mes"
     names = ["views", "likes"] if service == "feed" else ["sent_messages"]
-    slots = per_user.groupBy("slot").agg(F.count("user_id").alias(users), *[F.sum(n).alias(n) for n in names])
+    slots = per_bucket.groupBy("slot").agg(F.sum(F.size("user_ids").cast("long")).alias(users), *[F.sum(n).alias(n) for n in names])
     out = slots.where(F.col(users) > 0).select(F.col("slot.start").alias("ts"), users, *names)
     return out.withColumn("ctr", round_half_even(ratio("likes", "views"), 4)) if service == "feed" else out
 

@@ -51,6 +51,20 @@ def test_each_slot_is_emitted_once_when_it_closes(spark):
     assert spark_rows(found) == spark_rows(anomaly.feed_slots(in_time, *DAY))
 
 
+@pytest.mark.parametrize("service,schema,did", [("feed", schemas.FEED_ACTIONS, "view"), ("messenger", schemas.MESSAGE_ACTIONS, 7)])
+def test_state_grows_with_slots_and_not_with_users(spark, service, schema, did):
+    run, users = new_run_dir(spark, "state-test"), 20 * slots.USER_BUCKETS
+    rows = events(spark, schema, [(u, did, 0) for u in range(users)])
+    for part in (rows, rows, events(spark, schema, [(None, None, 600)])):  # the same users come again after a restart
+        part.coalesce(1).write.mode("append").parquet(f"{run}/in")
+        closed = slots.closed_slots(slots.read_event_stream(spark, f"{run}/in", schema), service, "1 hour")
+        query = slots.append_to_folder(closed, f"{run}/out", f"{run}/ckpt")
+        query.awaitTermination()
+        assert max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) <= slots.USER_BUCKETS + 1
+    found = spark.read.schema(slots.SLOTS[service]).parquet(f"{run}/out").collect()
+    assert [(r[1], r[2]) for r in found] == [(users, 2 * users)]
+
+
 def test_verdicts_equal_the_batch_ones_across_restarts(spark):
     run = new_run_dir(spark, "alert-test")
     # Users vary by slot, slot 20 has a spike, slots 30 to 32 only likes and so no CTR; the messenger runs ahead.
