@@ -100,9 +100,10 @@ def user_activity_daily(feed: DataFrame, messages: DataFrame, day, end=None) ->
     or message as sender); users who only received messages get NULLs.
 
     The parts (feed counters, sent and received messages, the first two with
-    profiles) are each aggregated with map-side combining, then stacked and folded by
-    one aggregation on (user_id, event_date): a single shuffle of per-user
-    rows instead of a chain of outer joins that would each shuffle again.
+    profiles) are each aggregated with map-side combining and dealt by (user_id,
+    event_date), so that stacking them keeps a user's rows together and one
+    aggregation folds them without another shuffle. A task so holds its share of
+    every part, never a whole part at once.
     """
     end = end or day
     keys = ["user_id", "event_date"]
@@ -110,7 +111,7 @@ def user_activity_daily(feed: DataFrame, messages: DataFrame, day, end=None) ->
 
     def stacked(df: DataFrame, present: list[str], profile: Column) -> DataFrame:
         return df.select(*keys, *[F.col(c) if c in present else F.lit(None).cast("long").alias(c) for c in parts],
-                         profile.alias("profile"))
+                         profile.alias("profile")).repartition(*keys)
 
     feed_profiles = _profile_rows(feed, day, end, [F.count_if(is_view()).alias("views"),
                                                    F.count_if(is_like()).alias("likes")])

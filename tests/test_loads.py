@@ -27,6 +27,13 @@ def fresh_table(spark, sf001):
     return run, location, f"cube_{uuid.uuid4().hex[:10]}"
 
 
+def test_users_are_folded_without_another_shuffle(spark, sf001):
+    """Each part is dealt by user and date on its own, so no task sorts a whole part."""
+    users = etl.user_activity_daily(plans.feed(spark, sf001), plans.messages(spark, sf001), DAY)
+    above, parts = users._jdf.queryExecution().executedPlan().toString().split("Union", 1)
+    assert "SortAggregate" in above and "Exchange" not in above and "Exchange" in parts
+
+
 def test_load_replaces_only_its_day_and_is_idempotent(spark, sf001):
     run, location, table = fresh_table(spark, sf001)
     before = plans.activity_cube(spark, sf001)
