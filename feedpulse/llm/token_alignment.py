@@ -10,15 +10,17 @@ each pair of token ids is linked in the whole corpus.
 
 A text is encoded with a space before it, which the second tokenizer adds by itself. A
 null or empty text, and one that either tokenizer doesn't give back byte by byte, has no
-tokens. Neither tokenizer has a token across a single space between two words, so each
-distinct word of many texts is encoded once, and the words' links and groups make up the
-texts' own. Repeated rows are texts of their own. Other columns are ignored.
+tokens. Neither tokenizer has a token across a single space between two words, so words
+are encoded apart from their texts, and their links and groups make up the texts' own. A
+process keeps those of the words it met most, also from one task to the next. Repeated
+rows are texts of their own. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate, chain, pairwise
 
 import numpy as np
@@ -30,16 +32,19 @@ from pyspark.sql import functions as F
 
 from feedpulse.session import new_run_dir
 
-#: Characters encoded at a time, bytes of text that share their words' results, and words measured at a time.
-PART, TOGETHER, WORDS = 1 << 17, 8 << 20, 16_000
+#: Characters encoded at a time, bytes of text put together at a time, and words measured at a time.
+PART, TOGETHER, WORDS = 1 << 14, 2 << 20, 16_000
+
+#: Words whose results a process keeps; beyond them, the half that it met least is forgotten.
+KEPT_WORDS = 320_000
 
 #: Most pairs of ids that are sent to every task; a longer table is joined by shuffling.
 SENT_PAIRS = 2_000_000
 
 #: Both tokenizers start a token at a single space between two of these characters.
-_SOLID = r"[!-~\p{L}--\p{Lm}]"
-_GAP = regex.compile(f"(?<={_SOLID}) (?={_SOLID})", regex.V1)
-_WORD = regex.compile(f"{_SOLID}(?:.*{_SOLID})?", regex.V1 | regex.DOTALL)
+_SOLID = r"[!-~\p{Lu}\p{Ll}\p{Lt}\p{Lo}]"
+_GAP = regex.compile(f"(?<={_SOLID}) (?={_SOLID})")
+_WORD = rf"(?s)^{_SOLID}(?:.*{_SOLID})?\z"
 
 Tokens = tuple[np.ndarray, np.ndarray]
 
@@ -145,12 +150,46 @@ class Groups:
         return "".join([text[k] for k in out.tolist()])[:-1]
 
 
+class KnownWords:
+    """What was measured of words: n_a, n_b, n_groups and n_links, their groups, and the pairs of all links in order."""
+
+    def __init__(self) -> None:
+        self._places: dict[str, int] = {}
+        self._met = np.zeros(0, dtype=np.int64)
+        self.counts, self.groups, self.pairs = np.zeros((0, 4), dtype=np.int32), np.zeros(0, dtype=object), np.zeros(0, dtype=np.int32)
+
+    def places(self, words: list[str], measure: Callable[[list[str]], Aligned]) -> np.ndarray:
+        """Where each of these distinct words stands; those not known yet are measured. Places hold until the next call."""
+        if len(self._places) > KEPT_WORDS:
+            self._forget()
+        new = [word for word in words if word not in self._places]
+        found = [measure(new[k : k + WORDS]) for k in range(0, len(new), WORDS)]
+        if found:
+            counts, groups, pairs = zip(*found, strict=True)
+            self._places.update(zip(new, range(len(self._places), len(self._places) + len(new)), strict=True))
+            self._met = np.append(self._met, np.zeros(len(new), dtype=np.int64))
+            self.counts = np.concatenate([self.counts, *counts], dtype=np.int32)
+            self.groups = np.concatenate([self.groups, *(np.array(some, dtype=object) for some in groups)])
+            self.pairs = np.concatenate([self.pairs, *pairs], dtype=np.int32, casting="same_kind")
+        places = np.fromiter(map(self._places.__getitem__, words), dtype=np.int64, count=len(words))
+        self._met[places] += 1
+        return places
+
+    def _forget(self) -> None:
+        stay = np.zeros(len(self._met), dtype=bool)
+        stay[np.argsort(-self._met, kind="stable")[: KEPT_WORDS // 2]] = True
+        self.pairs = self.pairs[np.repeat(stay, self.counts[:, 3])]
+        self._met, self.counts, self.groups = self._met[stay], self.counts[stay], self.groups[stay]
+        self._places = {word: k for k, word in enumerate(word for word, kept in zip(self._places, stay.tolist(), strict=True) if kept)}
+
+
 class Aligner:
     """Aligns the tokens of many texts at a time."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
         self.one, self.other = ByteLevelTokens(byte_level_file), PieceTokens(piece_file)
         self._write, self.width = Groups(len(self.one.bytes), len(self.other.bytes)), len(self.other.bytes)
+        self._known = KnownWords()
 
     def _both_sides(self, text: str) -> tuple[Tokens, Tokens] | None:
         """The tokens of both sides over a whole text, or None if it has none."""
@@ -193,21 +232,19 @@ class Aligner:
         parts = pc.split_pattern(column, " ")
         coded, bounds = parts.flatten().dictionary_encode(), np.asarray(parts.offsets, dtype=np.int64)
         codes, bounds, words = coded.indices.to_numpy(), bounds - bounds[0], coded.dictionary.to_pylist()
-        loose = np.array([_WORD.fullmatch(word) is None for word in words], dtype=np.int64)
+        loose = ~pc.match_substring_regex(coded.dictionary, _WORD).to_numpy(zero_copy_only=False)
         apart = np.diff(np.append(0, np.cumsum(loose[codes]))[bounds]) == 0
         used = np.unique(codes[np.repeat(apart, np.diff(bounds))])
-        counts, groups, pairs = np.zeros((len(words), 4), dtype=np.int64), np.full(len(words), "", dtype=object), [np.zeros(0, dtype=np.int64)]
-        for some in np.split(used, range(WORDS, len(used), WORDS)) if len(used) else ():
-            counts[some], groups[some], links = self.words([words[k] for k in some.tolist()])
-            pairs.append(links)
-        pairs = np.concatenate(pairs)
+        places = np.zeros(len(words), dtype=np.int64)
+        places[used] = self._known.places([words[k] for k in used.tolist()], self.words)
+        counts, groups, pairs = self._known.counts, self._known.groups, self._known.pairs
         first = np.cumsum(counts[:, 3]) - counts[:, 3]
         out = []
         for k, (lo, hi) in enumerate(pairwise(bounds.tolist())):
             if not apart[k]:
                 out.append(self.whole(column[k].as_py()))
                 continue
-            own = codes[lo:hi]
+            own = places[codes[lo:hi]]
             n = counts[own]
             if not n[:, 0].all():  # a word that has no tokens leaves the text without any
                 out.append(self.whole(""))
@@ -219,6 +256,12 @@ class Aligner:
         return np.concatenate(totals), [text for own in texts for text in own], np.concatenate(links)
 
 
+@lru_cache(maxsize=1)
+def process_aligner(byte_level_file: str, piece_file: str) -> Aligner:
+    """The aligner that the tasks of one process share, with the words it knows."""
+    return Aligner(byte_level_file, piece_file)
+
+
 def align(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id, n_a, n_b, n_groups, n_links, groups, and links as (a, b, times) for each pair of ids."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -226,7 +269,7 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, id_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        aligner = Aligner(byte_level_file, piece_file)
+        aligner = process_aligner(byte_level_file, piece_file)
         for batch in batches:
             texts, at = batch.column(1).fill_null(""), 0
             sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +73,21 @@ def test_long_pair_tables_are_joined_by_shuffling(spark, files, monkeypatch):
     monkeypatch.setattr(token_alignment, "SENT_PAIRS", 0)
     assert sorted(map(tuple, token_alignment.with_link_counts(token_alignment.align(table, *files)).collect())) == sent
     assert token_alignment.with_link_counts(token_alignment.align(table.where(F.lit(False)), *files)).collect() == []
+
+
+def test_words_met_before_are_not_encoded_again(files, monkeypatch):
+    aligner, encoded = token_alignment.Aligner(*files), []
+    encode = aligner.one
+    monkeypatch.setattr(aligner, "one", lambda text: encoded.append(text) or encode(text))
+    aligner.texts(pa.array(["some plain words"]))
+    aligner.texts(pa.array(["plain old words", "some words"]))
+    assert encoded == [" some plain words", " old"]
+
+
+def test_forgotten_words_are_measured_again(files, monkeypatch):
+    monkeypatch.setattr(token_alignment, "KEPT_WORDS", 4)
+    aligner = token_alignment.Aligner(*files)
+    for text in ("one two three", "two four five six", "six two one", "seven two", "  loose six", "Über two don't three"):
+        counts, groups, pairs = aligner.texts(pa.array([text]))
+        expected = aligner.whole(text)
+        assert (counts.tolist(), groups, pairs.tolist()) == (expected[0].tolist(), expected[1], expected[2].tolist())
