@@ -10,12 +10,16 @@ strings mostly share one; together these form a run.
 
 1. Runs whose anchor occurs once hold no repeat and are dropped. An anchor whose runs are
    all equal needs no search: all their strings are repeats.
-2. Of the other anchors, each different run is fetched once. The runs of an anchor go to
+2. Of the other anchors, each different run is read once. The runs of an anchor go to
    one task, which builds a run-length index over them and marks the strings whose
    matching statistics reach ``length``.
 3. An anchor with more than ``GROUP`` different runs, as at the edge of a passage that very
    many texts share, is not gathered: its strings are compared by 64-bit hashes instead.
 
+Runs are many, so they are found twice rather than saved, and only those with a repeated
+anchor are kept. Whole texts are shuffled once: the runs are read from the same shuffle
+files as the texts that the repeats are cut from.
+
 Null texts are empty, and texts shorter than ``length`` keep everything. Repeated rows are
 repeats of each other.
 """
@@ -26,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,16 +141,18 @@ def _all_runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _fetch(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """The bytes of the runs at ``places``, each from one of the texts with its key.
+    """The bytes of the runs at ``places``, each from one of the texts with its key, with the runs of an anchor together.
 
     The merge join delivers equal texts one after another, and only the first is read.
+    All columns of ``docs`` are kept up to there, so that Spark can reuse its shuffle. The
+    runs of large anchors are spread.
     """
     wanted = places.groupBy("key").agg(F.collect_list(F.struct("anchor", "run", "first", "last", "large")).alias("runs"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous = None
         for batch in batches:
-            for key, text, found in zip(*batch.columns, strict=True):
+            for key, text, found in zip(*(batch.column(c) for c in ("key", "text", "runs")), strict=True):
                 if key == previous:
                     continue
                 previous, data, found = key, memoryview(text.as_buffer()), found.values
@@ -153,8 +160,8 @@ def _fetch(docs: DataFrame, places: DataFrame, length: int) -> DataFrame:
                 data = pa.array([data[a : b + length].tobytes() for a, b in spans], pa.binary())
                 yield pa.RecordBatch.from_arrays([found.field("anchor"), found.field("run"), found.field("large"), data], names=["anchor", "run", "large", "data"])
 
-    return docs.select("key", "text").join(wanted.hint("merge"), "key").select("key", "text", "runs").mapInArrow(
-        read, "anchor long, run long, large boolean, data binary")
+    data = docs.join(wanted.hint("merge"), "key").mapInArrow(read, "anchor long, run long, large boolean, data binary")
+    return data.repartition("anchor", F.when(F.col("large"), F.col("run")))
 
 
 def _search(rows: pa.Table, length: int) -> pa.RecordBatch:
@@ -177,11 +184,14 @@ def _search(rows: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def _indexed(data: DataFrame, length: int) -> DataFrame:
-    """Repeated strings of the runs of ``data``, with one index for about every ``INDEX`` bytes."""
+    """Repeated strings of the runs of anchors that are not large, with one index for about every ``INDEX`` bytes."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
+            batch = batch.filter(pc.invert(batch.column("large")))
+            if not batch.num_rows:
+                continue
             waiting.append(batch)
             size += batch.nbytes
             if size >= INDEX:
@@ -195,41 +205,39 @@ def _indexed(data: DataFrame, length: int) -> DataFrame:
         if waiting:
             yield _search(pa.Table.from_batches(waiting), length)
 
-    return data.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "run", "data").mapInArrow(
-        search, "anchor long, run long, from int, to int")
+    return data.sortWithinPartitions("anchor").mapInArrow(search, "anchor long, run long, from int, to int")
 
 
 def _compared(data: DataFrame, length: int) -> DataFrame:
-    """Repeated strings of the runs of ``data``, by a hash of every string."""
+    """Repeated strings of the runs of large anchors, by a hash of every string."""
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, run, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            batch = batch.filter(batch.column("large"))
+            for anchor, run, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "run", "data")), strict=True):
                 n = len(text) - length + 1
                 hashes = mix(Piece(np.frombuffer(text, dtype=np.uint8)).hashes(slice(0, n), slice(length, len(text) + 1)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, anchor)), pa.array(np.full(n, run)), pa.array(np.arange(n, dtype=np.int32)), pa.array(hashes.view(np.int64))],
                     names=["anchor", "run", "from", "string"])
 
-    each = data.select("anchor", "run", "data").mapInArrow(strings, "anchor long, run long, from int, string long")
+    each = data.mapInArrow(strings, "anchor long, run long, from int, string long")
     again = each.groupBy("string").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a < b").select("string")
     return each.join(again, "string").select("anchor", "run", "from", F.col("from").alias("to"))
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
-    """(key, first, last): where strings that occur again start in the texts of ``docs`` (key, text)."""
-    found = _all_runs(docs.select("key", "text"), length).checkpoint()
-    again = found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("differ")).where("n > 1")
-    shared = found.join(again.select("anchor", "differ"), "anchor").checkpoint()
-    mixed = shared.where("differ")
-    kinds = mixed.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("at"))
-    sizes = kinds.groupBy("anchor").agg((F.count("*") > GROUP).alias("large"))
-    data = _fetch(docs, kinds.join(sizes, "anchor").select("anchor", "run", "large", "at.*"), length).checkpoint()
+    """(key, first, last): where strings that occur again start in the texts of ``docs``, which has a key and a text."""
+    found = _all_runs(docs.select("key", "text"), length)
+    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = found.join(again, "anchor").checkpoint()
+    kinds = shared.groupBy("anchor", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "last")).alias("at"))
+    sizes = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor", (F.col("kinds") > GROUP).alias("large"))
+    data = _fetch(docs, kinds.join(sizes, "anchor").select("anchor", "run", "large", "at.*"), length)
     marks = (kinds.where("n > 1").selectExpr("anchor", "run", "0 as from", "at.last - at.first as to")
-             .unionByName(_indexed(data.where("not large"), length))
-             .unionByName(_compared(data.where("large"), length)))
-    partly = mixed.join(marks, ["anchor", "run"]).selectExpr("key", "first + from as first", "first + to as last")
-    return shared.where("not differ").select("key", "first", "last").unionByName(partly)
+             .unionByName(_indexed(data, length))
+             .unionByName(_compared(data, length)))
+    return shared.join(marks, ["anchor", "run"]).selectExpr("key", "first + from as first", "first + to as last")
 
 
 def cut(text: bytes, first: np.ndarray, last: np.ndarray, length: int) -> tuple[bytes, int]:
@@ -246,7 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id") -
     checkpoint_root(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("key"))
-    found = repeated_strings(docs.select("key", "text"), length)
+    found = repeated_strings(docs, length)
     places = found.groupBy("key").agg(F.collect_set(F.struct("first", "last")).alias("at")).select("key", "at.first", "at.last")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

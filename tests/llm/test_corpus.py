@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import os
 import random
@@ -12,6 +13,7 @@ import numpy as np
 import pytest
 
 from feedpulse.llm import decontaminate, language_id, licenses, main_text, mixing, repeats, run_index, set_join, sharding, token_counts, vector_search
+from feedpulse.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 ODD = [None, "", "  \n ", "one", "one two three", "É ß 日本語 text", "word " * 3000, "same old text of six words", "same old text of six words"]
@@ -98,6 +100,29 @@ def test_repeats_equal_all_windows(docs, texts, group, monkeypatch):
         assert (got[k].n_bytes, got[k].n_removed) == (len(data), int(gone.sum()))
 
 
+def working_files(spark):
+    """Paths and sizes of the files that shuffles and checkpoints hold at present."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    sizes = {}
+    for root in [*blocks.localDirsString(), checkpoint_root(spark).removeprefix("file://")]:
+        for folder, _, names in os.walk(root):
+            for path in (os.path.join(folder, name) for name in names):
+                with contextlib.suppress(FileNotFoundError):  # Spark clears old files at any time
+                    sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+def test_repeats_are_removed_with_few_working_files(spark):
+    rng = random.Random(3)
+    passage = rng.randbytes(300).hex()
+    texts = [rng.randbytes(1000).hex() + passage * (k % 10 == 0) + rng.randbytes(1000).hex() for k in range(600)]
+    before = working_files(spark)
+    got = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    written = sum(size for path, size in working_files(spark).items() if path not in before)
+    assert sum(r.n_removed >= len(passage) for r in got) == 60
+    assert written < 2 * sum(map(len, texts))  # whole texts are shuffled only once
+
+
 def test_shards_are_the_best_cut_of_whole_groups(spark, docs):
     rng = random.Random(2)
     sizes = {rng.getrandbits(64) - 2**63: int(rng.paretovariate(1.1) * 10) for _ in range(2000)}
